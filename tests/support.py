@@ -1,7 +1,9 @@
 """Builders for small tables, and comparisons of whole results."""
 
 import math
-from collections.abc import Container, Iterable
+import os
+from collections.abc import Container, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime, time, timedelta
 from decimal import Decimal
 
@@ -22,6 +24,7 @@ FORECASTS = (
     "forecast_id bigint, model_name string, family string, branch string, cutoff date, yhat array<double>,"
     " issued_at timestamp_ntz"
 )
+WEIGHTS = "model_name string, tensor string, row_no bigint, col_no bigint, weight double"
 
 EXPORT_HEADER = "Ticket,Fecha,Sucursal,Familia,Articulo,Cantidad,Venta neta s/IVA"
 
@@ -33,8 +36,8 @@ AWKWARD_SERIES = [
     ("", " padded "),
     ('32" screens', "wine, spirits"),
     ("100% NA", "back\\slash:*?"),
-    ("Café", "NULL"),
-    ("Café", "NULL"),
+    ("Caf\u00e9", "NULL"),
+    ("Cafe\u0301", "NULL"),
     ("#long " * 80, "x"),
 ]
 
@@ -59,6 +62,16 @@ def store(spark: SparkSession, rows: Iterable[tuple], schema: str, location) ->
     return str(location)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def sales_on(family: str, branch: str, days: Iterable[int], amount: str = "1", delay: int = 1) -> list[tuple]:
     return [(family, branch, moment(d, 12), Decimal(amount), moment(d + delay, 2)) for d in days]
 
@@ -80,7 +93,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB session with the standard tables as views."""
     connection = duckdb.connect()
     for name in STANDARD_TABLES:
-        connection.read_parquet(table_location(data_dir, name)).create_view(name)
+        location = table_location(data_dir, name)
+        connection.read_parquet(f"{location}/*.parquet" if os.path.isdir(location) else location).create_view(name)
     return connection
 
 

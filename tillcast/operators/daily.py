@@ -5,13 +5,14 @@ series that holds a third of all sales costs no more than any other. Afterwards
 row per calendar day, which bounds every per-series window and group in this package.
 """
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tillcast.columns import SERIES
+from tillcast.columns import MONEY, SERIES
 
 # A series is modelled once it has more days than this.
 ELIGIBLE_AFTER_DAYS = 100
@@ -47,6 +48,12 @@ def daily_totals(
     return days.agg(F.sum("y").alias("y"), F.count("*").alias("n_lines"))
 
 
+def combine_daily(*sources: DataFrame) -> DataFrame:
+    """Stack daily tables by column name, adding up the days that several of them hold."""
+    stacked = functools.reduce(DataFrame.unionByName, (source.select(*SERIES, "ds", "y") for source in sources))
+    return stacked.groupBy(*SERIES, "ds").agg(F.sum("y").cast(MONEY).alias("y"))
+
+
 def series_coverage(
     dated: DataFrame, more_than: int = ELIGIBLE_AFTER_DAYS, keys: Sequence[str] = SERIES
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from tillcast.columns import MONEY, SERIES
 from tillcast.functions.calendar import is_late
 from tillcast.models.linear import LinearModel
 from tillcast.operators import forecasts, fragments
-from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, daily_totals, dated_sales, latest_days
+from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, combine_daily, daily_totals, dated_sales, latest_days
 from tillcast.operators.evaluation import errors_by
 from tillcast.operators.fragments import FragmentRule
 from tillcast.sources.stored_table import Load, StoredTable, by_month, by_series
@@ -156,8 +156,7 @@ class NextDayForecasts(DerivedTable):
         return latest_days(daily_totals(rows).drop("n_lines"), self.model.features.lookback)
 
     def combine(self, state: DataFrame) -> DataFrame:
-        days = state.groupBy(*SERIES, "ds").agg(F.sum("y").cast(MONEY).alias("y"))
-        return latest_days(days, self.model.features.lookback)
+        return latest_days(combine_daily(state), self.model.features.lookback)
 
     def publish(self, state: DataFrame) -> DataFrame:
         return self.model.forecast(state, horizon=1).selectExpr(*SERIES, "ds AS forecast_ds", "yhat")

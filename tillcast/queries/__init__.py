@@ -3,3 +3,22 @@
 A ``*_sql`` module beside each group states the same results in DuckDB SQL, and the tests compare the two.
 Reports that run a storing job put its output in a fresh folder under ``spark.checkpoint.dir``.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+GROUPS = ("preparation", "splitting", "model_inputs", "regression", "networks", "accuracy", "upkeep")
+
+
+def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All reports by name: the public functions of the modules in ``GROUPS``."""
+    modules = [importlib.import_module(f"{__name__}.{group}") for group in GROUPS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

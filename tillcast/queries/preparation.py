@@ -64,6 +64,12 @@ def fragment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return fragments.fragment_catalog(standard_table(spark, data_dir, "daily_history"))
 
 
+def fragments_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fragments of the stored history and the raw sales together, which can bridge the change of tills."""
+    recent = daily.daily_totals(standard_table(spark, data_dir, "till_lines"))
+    return fragments.fragment_catalog(daily.combine_daily(standard_table(spark, data_dir, "daily_history"), recent))
+
+
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows, series, runs and sales survive each preparation stage."""
     return audits.stage_counts(standard_table(spark, data_dir, "till_lines"))

@@ -122,6 +122,14 @@ DAY_GAPS_AND_RUNS = f"""
 
 FRAGMENT_CATALOG = f"SELECT * FROM {catalog('daily_history')}"
 
+FRAGMENTS_ACROSS_SOURCES = f"""
+    WITH combined AS (
+        SELECT family, branch, ds, sum(y) AS y
+        FROM (SELECT * FROM daily_history UNION ALL BY NAME SELECT * FROM {daily_totals()}) GROUP BY ALL
+    )
+    SELECT * FROM {catalog("combined")}
+"""
+
 STAGE_COUNTS = f"""
     WITH days AS {labelled_days(daily_totals())},
     stages (stage, least_series_days, least_run_days) AS (
@@ -172,7 +180,7 @@ SERIES_GAP_REPORT = f"""
     FROM gaps WHERE gap_end >= gap_start
 """
 
-HEAVY_SERIES = f"""
+APPROX_HEAVY_SERIES = f"""
     SELECT family, branch, sum(n_lines)::BIGINT AS n_lines, sum(sum(n_lines)) OVER ()::BIGINT AS total_lines
     FROM {daily_totals()} days GROUP BY family, branch
     QUALIFY 500 * sum(days.n_lines) >= total_lines

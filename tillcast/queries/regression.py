@@ -131,3 +131,9 @@ def additive_backtest_per_series(spark: SparkSession, data_dir: str) -> DataFram
 def additive_prior_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored series, the changepoint prior scale with the lowest backtest MAE."""
     return additive.search_priors(_histories(spark, data_dir), ObservedDaysBacktest())
+
+
+def additive_tuned_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The next 90 days of each stored series under its best prior scale, with the three parts of the curve."""
+    source, output = table_location(data_dir, "daily_history"), scratch_folder(spark, "additive-tuned")
+    return regression.forecast_additive(spark, source, output, tune=True).table

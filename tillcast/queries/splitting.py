@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.columns import SERIES
 from tillcast.operators import audits, profiles
-from tillcast.plans import splitting
+from tillcast.plans import preparation, splitting
 from tillcast.sources import fragment_files
 from tillcast.sources.filesystem import scratch_folder
 from tillcast.sources.tables import standard_table, table_location
@@ -40,6 +40,14 @@ def raw_to_split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.select(*SERIES, "start_ds", "end_ds", "n_days", "total_sales", "split")
 
 
+def raw_to_split_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Go from raw sales to train, val and test folders of CSV files, and read all their rows back."""
+    output = scratch_folder(spark, "split-folders")
+    preparation.export_fragment_files(spark, table_location(data_dir, "till_lines"), output)
+    splitting.split_fragment_files(spark, f"{output}/files", f"{output}/splits")
+    return splitting.read_split_folders(spark, f"{output}/splits").table
+
+
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each split's size in files, series, rows and the windows that each model would get."""
     return audits.split_counts(standard_table(spark, data_dir, "split_rows"))

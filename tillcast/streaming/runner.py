@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from tillcast.session import local_table
 from tillcast.sources import filesystem, tables
 from tillcast.sources.stored_table import Load
 from tillcast.sources.versions import current_path
@@ -59,4 +60,7 @@ def run_stream(stream: DataFrame, output: str, apply: Callable[[DataFrame, Load]
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{output}/checkpoint")
     writer.trigger(**trigger).start().awaitTermination()
+    if not applied:
+        # This creates the tables, empty, if no file has ever arrived. Otherwise it is ignored.
+        apply(local_table(stream.sparkSession, [], stream.schema), Load("stream", -1))
     return applied
