@@ -35,8 +35,9 @@ def test_pooled_order_sorts_by_date_then_code_points(spark, keys):
 
 
 def test_a_hot_date_is_spread_over_many_ranges(spark):
-    ranged = ordering.with_key_ranges(crowded(spark, 30_000), ["ds", "file_name"])
+    ranged = ordering.with_pooled_ranges(crowded(spark, 300_000))
     assert ranged.groupBy(ordering.RANGE).count().agg(F.max("count")).first()[0] < 3000
+    assert ordering.pooled_order(crowded(spark, 300_000)).where("pos = y").count() == 300_000
 
 
 def test_pooled_features_cross_block_borders(spark):
@@ -53,7 +54,7 @@ def test_pooled_windows_cross_block_borders(spark):
 
 
 def test_block_number_cuts_at_exact_positions(spark):
-    ranged = ordering.with_key_ranges(crowded(spark, 5000), ["ds", "file_name"])
+    ranged = ordering.with_pooled_ranges(crowded(spark, 5000), max_day_rows=500)
     block = ordering.block_number(ranged, ["ds", "file_name"], lambda n: [0, 17, 17, 2600, n - 1, n])
     assert rows_of(ranged.groupBy(block).agg(F.min("y"))) == [(1, 0), (3, 17), (4, 2600), (5, 4999)]
 

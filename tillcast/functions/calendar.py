@@ -1,5 +1,7 @@
 """Calendar terms: weekday flags, Fourier seasonality and lateness."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,10 +14,15 @@ def weekday_flags(ds: Column) -> dict[str, Column]:
     return {name: (weekday == day).cast("int") for day, name in enumerate(WEEKDAY_FLAGS, start=1)}
 
 
-def fourier_terms(period: float, order: int, day: str = "ds") -> Column:
-    """An array of the sine and the cosine of each harmonic of ``period`` days, counted from 1970-01-01."""
-    angles = [f"2 * pi() * {harmonic} * unix_date(`{day}`) / {period}D" for harmonic in range(1, order + 1)]
-    return F.expr(f"array({', '.join(f'sin({angle}), cos({angle})' for angle in angles)})")
+def fourier_terms(day: str, period: float, order: int) -> list[str]:
+    """SQL for the sine and the cosine of each harmonic of ``period`` days, at the day number in column ``day``."""
+    speeds = [2 * math.pi * harmonic / period for harmonic in range(1, order + 1)]
+    return [f"{wave}({day} * {speed!r}D)" for speed in speeds for wave in ("sin", "cos")]
+
+
+def day_number(ds: Column) -> Column:
+    """Days since 1970-01-01, as a double that needs no null checks in the many terms that use it."""
+    return F.coalesce(F.unix_date(ds), F.lit(0)).cast("double")
 
 
 def month_number(ds: Column) -> Column:

@@ -1,20 +1,37 @@
-"""Arithmetic on doubles and arrays of doubles."""
+"""Arithmetic on doubles and arrays."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# 2**22 days are more than the calendar has between the years 1 and 9999.
+_CALENDAR_BITS = 22
+
 
 def is_finite(value: Column) -> Column:
     """Whether a double is neither NaN nor infinite. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The inner product of two arrays of equal length."""
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+def count_at_most(ascending: Column, value: Column, bits: int = _CALENDAR_BITS) -> Column:
+    """How many elements of a sorted array, shorter than ``2**bits``, do not exceed ``value``. A binary search."""
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+
+    steps = F.expr(f"array({', '.join(str(1 << bit) for bit in reversed(range(bits)))})")
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def weighted_sum(weights: str, terms: Sequence[str]) -> Column:
+    """The sum of SQL ``terms``, each times its element of the array column ``weights``.
+
+    It is written out term by term because Spark compiles that, unlike a higher-order function.
+    """
+    return F.expr(" + ".join(f"get({weights}, {place}) * {term}" for place, term in enumerate(terms)))
 
 
-def rounded(values: Column, decimals: int) -> Column:
-    """An array of small doubles cut to ``decimals`` places, without a detour through decimal objects."""
-    factor = 10.0**decimals
-    return F.transform(values, lambda value: F.floor(value * factor + 0.5) / factor)
+def rounded_array(terms: Sequence[str], decimals: int) -> Column:
+    """An array of small SQL ``terms`` at ``decimals`` places, without a detour through decimal objects."""
+    return F.expr(f"array({', '.join(f'floor({term} * 1e{decimals} + 0.5D) / 1e{decimals}' for term in terms)})")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import FILE, MONEY, SERIES, TRAIN
 from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, is_keyed, summable
-from tillcast.operators.fragments import FragmentRule, label_runs, run_extent, select_fragments
+from tillcast.operators.fragments import FragmentRule, find_runs, label_runs, run_extent, select_fragments
 from tillcast.operators.splits import in_split
 
 
@@ -16,10 +16,6 @@ def _total(value: Column, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0))
 
 
-def _runs(days: DataFrame, keys: tuple[str, ...] = SERIES) -> DataFrame:
-    return label_runs(days, keys=keys).groupBy(*keys, "fragment_id").agg(*run_extent())
-
-
 def stage_counts(sales: DataFrame, rule: FragmentRule = FragmentRule()) -> DataFrame:
     """Rows, series, runs and sales left after each preparation stage, from one scan of the raw sales."""
     # Rows without a key travel along as a single extra series, so the raw totals need no second scan.
@@ -68,12 +64,12 @@ def threshold_sweep(
     min_lens: Sequence[int] = (35, 51, 100, 200, 456),
     more_than: int = ELIGIBLE_AFTER_DAYS,
 ) -> DataFrame:
-    """The fragments, series and days that each pair of thresholds would keep, given one row per series and day.
+    """The fragments, series and days that each pair of thresholds would keep.
 
     The days are cut into runs once. Only those runs, not the days, are repeated for each threshold.
     """
     each_gap, each_length = F.explode(F.lit(list(max_gaps))), F.explode(F.lit(list(min_lens)))
-    runs = select_fragments(_runs(days), FragmentRule(more_than, min_len=1))
+    runs = select_fragments(find_runs(days), FragmentRule(more_than, min_len=1))
     gap = F.datediff("start_ds", F.lag("end_ds").over(Window.partitionBy(*SERIES).orderBy("start_ds")))
     so_far = Window.partitionBy(*SERIES, "max_gap").orderBy("start_ds")
     per_series = (
@@ -94,7 +90,7 @@ def threshold_sweep(
 
 def _gaps(days: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("start_ds")
-    gaps = _runs(days, keys).select(
+    gaps = find_runs(days, keys).select(
         *keys,
         F.date_add("end_ds", 1).alias("gap_start"),
         F.date_sub(F.lead("start_ds").over(in_order), 1).alias("gap_end"),
@@ -111,7 +107,7 @@ def gap_report(daily: DataFrame) -> DataFrame:
     a gap with the same two ends, which makes the test an equi-join instead of a range join.
     """
     ends = ["branch", "gap_start", "gap_end"]
-    closures = _gaps(daily.select("branch", "ds").distinct(), ("branch",)).select(*ends, F.lit(True).alias("closed"))
+    closures = _gaps(daily, ("branch",)).select(*ends, F.lit(True).alias("closed"))
     return (
         _gaps(daily, SERIES)
         .join(closures, ends, "left")

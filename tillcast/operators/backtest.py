@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import SERIES
+from tillcast.functions.numeric import count_at_most
+from tillcast.operators.fragments import find_runs
 
 
 @dataclass(frozen=True)
@@ -31,17 +33,13 @@ class Backtest:
 
         def step_back(found: Column, _: Column) -> Column:
             candidate = F.date_sub(F.element_at(found, -1), self.period)
-            reached = F.array_max(F.filter(days, lambda day: day <= F.date_add(candidate, self.horizon)))
+            reached = F.get(days, count_at_most(days, F.date_add(candidate, self.horizon)) - 1)
             moved = F.date_sub(reached, self.horizon)
             return F.array_append(found, F.when(reached > candidate, candidate).otherwise(moved))
 
         steps = F.array_repeat(F.lit(0), F.floor(F.datediff(last, earliest) / self.period).cast("int"))
         return F.filter(F.aggregate(steps, F.array(last), step_back), lambda cutoff: cutoff >= earliest)
 
-    def is_held_out(self, day: Column, cutoff: Column) -> Column:
-        """Whether ``day`` is among those forecast from ``cutoff``."""
-        return F.datediff(day, cutoff).between(1, self.horizon)
-
 
 @dataclass(frozen=True)
 class ObservedDaysBacktest(Backtest):
@@ -57,11 +55,10 @@ class ObservedDaysBacktest(Backtest):
 
 def plan_backtest(dated: DataFrame, backtest: Backtest = Backtest(), keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per group and cutoff, with the number of days to fit on and to forecast."""
-    groups = dated.groupBy(*keys).agg(F.sort_array(F.collect_set("ds")).alias("days"))
-    cutoff = F.col("cutoff")
-    return groups.withColumn("cutoff", F.explode(backtest.cutoffs(F.col("days")))).select(
-        *keys,
-        cutoff,
-        F.size(F.filter("days", lambda day: day <= cutoff)).cast("long").alias("n_train"),
-        F.size(F.filter("days", lambda day: backtest.is_held_out(day, cutoff))).cast("long").alias("n_test"),
-    )
+    days, cutoff = F.col("days"), F.col("cutoff")
+    run_days = F.sort_array(F.collect_list(F.sequence("start_ds", "end_ds")))
+    groups = find_runs(dated, keys).groupBy(*keys).agg(F.flatten(run_days).alias("days"))
+    n_train = count_at_most(days, cutoff).cast("long")
+    n_test = count_at_most(days, F.date_add(cutoff, backtest.horizon)) - n_train
+    planned = groups.withColumn("cutoff", F.explode(backtest.cutoffs(days)))
+    return planned.select(*keys, cutoff, n_train.alias("n_train"), n_test.alias("n_test"))

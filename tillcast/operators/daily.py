@@ -8,7 +8,7 @@ row per calendar day, which bounds every per-series window and group in this pac
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -18,6 +18,16 @@ from tillcast.columns import MONEY, SERIES
 ELIGIBLE_AFTER_DAYS = 100
 
 
+def in_day_order(keys: Sequence[str] = SERIES) -> WindowSpec:
+    """The days of each group, oldest first."""
+    return Window.partitionBy(*keys).orderBy("ds")
+
+
+def all_days(keys: Sequence[str] = SERIES) -> WindowSpec:
+    """All days of each group as one frame. It shares its sort with :func:`in_day_order`."""
+    return in_day_order(keys).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
 def dated_sales(
     sales: DataFrame, keys: Sequence[str] = SERIES, time: str = "sold_at", value: str = "amount"
 ) -> DataFrame:
@@ -54,19 +64,22 @@ def combine_daily(*sources: DataFrame) -> DataFrame:
     return stacked.groupBy(*SERIES, "ds").agg(F.sum("y").cast(MONEY).alias("y"))
 
 
-def series_coverage(
-    dated: DataFrame, more_than: int = ELIGIBLE_AFTER_DAYS, keys: Sequence[str] = SERIES
-) -> DataFrame:
-    """Per series: its exact number of distinct days, their span, and whether it is eligible.
+def day_masks(dated: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Which days occur in each group: bit i of ``mask`` stands for day ``base`` + i.
 
-    Days may repeat in ``dated``. They are packed 64 to a bit mask before the shuffle, which moves far
-    less than a distinct count would.
+    Days may repeat in ``dated``. Packing 64 into a row before the shuffle moves far less than ``distinct``.
     """
-    masks = dated.groupBy(*keys, F.expr("shiftright(unix_date(ds), 6)")).agg(
+    base = F.expr("date_from_unix_date(unix_date(ds) & -64)").alias("base")
+    return dated.groupBy(*keys, base).agg(
         F.expr("bit_or(shiftleft(1L, unix_date(ds) & 63))").alias("mask"),
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),
     )
+
+
+def series_coverage(dated: DataFrame, more_than: int = ELIGIBLE_AFTER_DAYS, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Per series: its exact number of distinct days, their span, and whether it is eligible."""
+    masks = day_masks(dated, keys)
     series = masks.groupBy(*keys).agg(
         F.sum(F.bit_count("mask")).alias("data_points"),
         F.min("first_ds").alias("first_ds"),
@@ -80,19 +93,17 @@ def series_coverage(
     )
 
 
-def keep_eligible(
-    daily: DataFrame, more_than: int = ELIGIBLE_AFTER_DAYS, keys: Sequence[str] = SERIES
-) -> DataFrame:
+def keep_eligible(daily: DataFrame, more_than: int = ELIGIBLE_AFTER_DAYS, keys: Sequence[str] = SERIES) -> DataFrame:
     """The rows of series with more than ``more_than`` days, with that count as ``data_points``.
 
-    A window does the counting, the filter and the semi-join in the one shuffle that later per-series
-    steps need anyway.
+    A window does the counting, the filter and the semi-join, with the shuffle and the sort that later
+    per-series steps need anyway.
     """
-    counted = daily.withColumn("data_points", F.count("*").over(Window.partitionBy(*keys)))
+    counted = daily.withColumn("data_points", F.count("*").over(all_days(keys)))
     return counted.where(F.col("data_points") > more_than)
 
 
 def latest_days(daily: DataFrame, count: int) -> DataFrame:
     """The rows of each series' last ``count`` days with sales."""
-    recency = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.desc("ds")))
-    return daily.withColumn("recency", recency).where(F.col("recency") <= count).drop("recency")
+    later = daily.withColumn("later_ds", F.lead("ds", count).over(in_day_order()))
+    return later.where(F.isnull("later_ds")).drop("later_ds")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import FILE
 from tillcast.functions.calendar import WEEKDAY_FLAGS, weekday_flags
+from tillcast.operators.daily import in_day_order
 from tillcast.operators.ordering import pooled_blocks, pooled_order
 
 
@@ -59,11 +60,11 @@ class FeatureSet:
 
 def add_features(rows: DataFrame, features: FeatureSet = FeatureSet(), keys: Sequence[str] = FILE) -> DataFrame:
     """Add the features within each group of ``keys``, so that no value comes from another series."""
-    return rows.withColumns(features.over(Window.partitionBy(*keys).orderBy("ds")))
+    return rows.withColumns(features.over(in_day_order(keys)))
 
 
 def add_pooled_features(rows: DataFrame, features: FeatureSet = FeatureSet()) -> DataFrame:
     """Add ``pos`` and the features along each split's pooled sequence, in which lags cross files."""
     blocks = pooled_blocks(pooled_order(rows), before=features.lookback)
-    featured = blocks.withColumns(features.over(Window.partitionBy("split", "block").orderBy("pos")))
+    featured = blocks.withColumns(features.over(Window.partitionBy("block", "split").orderBy("pos")))
     return featured.where("is_own").drop("block", "is_own")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillcast.columns import SERIES
 from tillcast.functions.numeric import is_finite
 
-_PREDICTED_DAY = ("model_name", *SERIES, "ds")
+# The day comes first in keys because Spark sorts faster on a leading date than on text.
+_PREDICTED_DAY = ("ds", *SERIES, "model_name")
 
 
 def explode_predictions(forecasts: DataFrame) -> DataFrame:
@@ -23,7 +24,7 @@ def explode_predictions(forecasts: DataFrame) -> DataFrame:
 def with_actuals(predictions: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:
     """Add the actual ``y`` of each predicted day. The day is part of the key, which spreads a hot series."""
     actuals = daily.select(*SERIES, "ds", F.col("y").cast("double").alias("y"))
-    return predictions.join(actuals, [*SERIES, "ds"], how)
+    return predictions.join(actuals, ["ds", *SERIES], how)
 
 
 def forecast_pairs(forecasts: DataFrame, daily: DataFrame, how: str = "inner") -> DataFrame:

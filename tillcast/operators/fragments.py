@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillcast.columns import FRAGMENT, MONEY, SERIES
 from tillcast.functions.naming import fragment_label, storage_name
-from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, keep_eligible
+from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, day_masks, in_day_order, keep_eligible
 
 
 @dataclass(frozen=True)
@@ -32,19 +32,15 @@ class FragmentRule:
         return (series_days > self.more_than) & (run_days >= self.min_len)
 
 
-def label_runs(daily: DataFrame, max_gap: int = 1, keys: Sequence[str] = SERIES) -> DataFrame:
+def label_runs(daily: DataFrame, max_gap: int = 1) -> DataFrame:
     """Add ``pos`` (from 0), ``gap`` (days since the previous row), ``fragment_id`` and ``run_days``."""
-    in_order = Window.partitionBy(*keys).orderBy("ds")
+    in_order = in_day_order()
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.coalesce(F.datediff("ds", F.lag("ds").over(in_order)), F.lit(1))
     return (
-        daily.withColumns(
-            {
-                "pos": F.row_number().over(in_order).cast("long") - 1,
-                "gap": F.coalesce(F.datediff("ds", F.lag("ds").over(in_order)), F.lit(1)),
-            }
-        )
+        daily.withColumns({"pos": F.row_number().over(in_order).cast("long") - 1, "gap": gap})
         .withColumn("fragment_id", F.count_if(F.col("gap") > max_gap).over(so_far))
-        .withColumn("run_days", F.count("*").over(Window.partitionBy(*keys, "fragment_id")))
+        .withColumn("run_days", F.count("*").over(Window.partitionBy(*FRAGMENT)))
     )
 
 
@@ -64,9 +60,25 @@ def run_summary() -> list[Column]:
     return [*run_extent(), F.sum("y").cast(MONEY).alias("total_sales")]
 
 
-def list_runs(daily: DataFrame, max_gap: int = 1, keys: Sequence[str] = SERIES) -> DataFrame:
+def list_runs(daily: DataFrame, max_gap: int = 1) -> DataFrame:
     """One row per run, however short, with its ``fragment_id`` and :func:`run_summary`."""
-    return label_runs(daily, max_gap, keys).groupBy(*keys, "fragment_id").agg(*run_summary())
+    return label_runs(daily, max_gap).groupBy(*FRAGMENT).agg(*run_summary())
+
+
+def find_runs(dated: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The extent of each group's runs of consecutive days, for when their sales do not matter.
+
+    Runs are read off the edges in bit masks of days, so single days are neither shuffled nor sorted.
+    """
+
+    def days_at(bits: str) -> Column:
+        return F.expr(f"transform(filter(sequence(0, 63), i -> getbit({bits}, i) = 1), i -> date_add(base, i))")
+
+    edges = day_masks(dated, keys).withColumns(
+        {"starts": F.expr("mask & ~shiftleft(mask, 1)"), "ends": F.expr("mask & ~shiftrightunsigned(mask, 1)")}
+    )
+    pieces = F.inline(F.arrays_zip(days_at("starts"), days_at("ends"))).alias("start_ds", "end_ds")
+    return join_runs(edges.select(*keys, pieces), keys, totals=[])
 
 
 def select_fragments(runs: DataFrame, rule: FragmentRule = FragmentRule()) -> DataFrame:
@@ -109,17 +121,17 @@ def days_as_runs(daily: DataFrame) -> DataFrame:
     )
 
 
-def join_runs(runs: DataFrame, totals: Sequence[str] = ("total_sales",)) -> DataFrame:
+def join_runs(runs: DataFrame, keys: Sequence[str] = SERIES, totals: Sequence[str] = ("total_sales",)) -> DataFrame:
     """Unite the runs of a series that overlap or touch, adding up their ``totals``.
 
     This updates stored runs with new days exactly, without reading the daily rows behind them.
     """
-    in_order = Window.partitionBy(*SERIES).orderBy("start_ds")
+    in_order = Window.partitionBy(*keys).orderBy("start_ds")
     reach = F.max("end_ds").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     united = (
         runs.withColumn("opens", F.datediff("start_ds", reach) > 1)
         .withColumn("run_no", F.count_if("opens").over(in_order))
-        .groupBy(*SERIES, "run_no")
+        .groupBy(*keys, "run_no")
         .agg(
             F.min("start_ds").alias("start_ds"),
             F.max("end_ds").alias("end_ds"),
@@ -127,7 +139,7 @@ def join_runs(runs: DataFrame, totals: Sequence[str] = ("total_sales",)) -> Data
         )
     )
     n_days = (F.datediff("end_ds", "start_ds") + 1).cast("long").alias("n_days")
-    return united.select(*SERIES, "start_ds", "end_ds", n_days, *totals)
+    return united.select(*keys, "start_ds", "end_ds", n_days, *totals)
 
 
 def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:

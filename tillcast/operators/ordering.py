@@ -1,6 +1,6 @@
 """Exact positions in a total order, without sorting the table in one task.
 
-The order is cut into ranges of about equal size. A row's position is the number of rows in earlier
+The order is cut into ranges of limited size. A row's position is the number of rows in earlier
 ranges plus its rank inside its own. The range is a pure function of the row, so a retried task always
 produces the same positions, and a range may cut through a hot date or any other repeated value.
 """
@@ -13,18 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillcast.functions.numeric import count_at_most
 from tillcast.session import task_count
 
 RANGE = "range_no"
 SHUFFLE_KEY = "shuffle_key"
+POOLED_KEY = ("ds", "file_name")
 
 _RANGES_PER_TASK = 4
-_MAX_RANGE_BITS = 16
+_MIN_RANGE_BITS, _MAX_RANGE_BITS = 8, 16
 _SAMPLES_PER_RANGE = 16
 
 
 def _range_bits(spark: SparkSession) -> int:
-    return min((_RANGES_PER_TASK * task_count(spark) - 1).bit_length(), _MAX_RANGE_BITS)
+    wanted = (_RANGES_PER_TASK * task_count(spark) - 1).bit_length()
+    return min(max(wanted, _MIN_RANGE_BITS), _MAX_RANGE_BITS)
 
 
 def _key_array(keys: Sequence[str], key_type: StructType) -> Column:
@@ -32,26 +35,30 @@ def _key_array(keys: Sequence[str], key_type: StructType) -> Column:
     return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type))
 
 
-def with_key_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Add ``RANGE``, which never falls along ``order_by``.
+def with_pooled_ranges(rows: DataFrame, max_day_rows: int = 100_000) -> DataFrame:
+    """Add ``RANGE``, which never falls along ``POOLED_KEY``.
 
-    The bounds between ranges come from a sample of about a million keys at most. They decide only how
-    evenly the work is spread, never a result.
+    Each day is a range. If any has more than ``max_day_rows``, days are also cut by file name.
     """
-    bits = _range_bits(rows.sparkSession)
-    keys = rows.select(*order_by)
-    fraction = min(1.0, (_SAMPLES_PER_RANGE << bits) / max(keys.count(), 1))
-    sorted_keys = F.sort_array(F.collect_list(F.struct(*order_by)))
-    sample = keys.sample(fraction, seed=0).agg(F.transform(sorted_keys, lambda key: F.to_json(key))).first()[0]
-    rows = rows.withColumn(RANGE, F.lit(0))
-    if not sample:
-        return rows
-    # A binary search, unrolled so that it compiles: each level halves the range found so far.
-    for level in range(bits):
-        middles = [sample[(2 * i + 1) * len(sample) >> (level + 1)] for i in range(1 << level)]
-        is_upper = F.struct(*order_by) >= _key_array(middles, keys.schema)[F.col(RANGE)]
-        rows = rows.withColumn(RANGE, F.col(RANGE) * 2 + is_upper.cast("int"))
-    return rows
+    n_rows, largest_day = rows.groupBy("ds").count().agg(F.sum("count"), F.max("count")).first()
+    range_no = F.shiftleft(F.unix_date("ds").cast("long"), _MAX_RANGE_BITS)
+    if n_rows and largest_day > max_day_rows:
+        range_no += _quantile_number(rows.select(*POOLED_KEY), n_rows)
+    # Declaring the range non-null keeps joins from evaluating it again in a filter of their own.
+    return rows.withColumn(RANGE, F.coalesce(range_no, F.lit(0)))
+
+
+def _quantile_number(keys: DataFrame, n_rows: int) -> Column:
+    """Which of many equally full intervals a key lies in, by binary search among sampled bounds.
+
+    The sample has about a million keys at most. It decides how evenly work is spread, never a result.
+    """
+    bits = _range_bits(keys.sparkSession)
+    key = F.struct(*keys.columns)
+    sample = keys.sample(min(1.0, (_SAMPLES_PER_RANGE << bits) / n_rows), seed=0)
+    evenly_spaced = f"transform(sequence(1L, {(1 << bits) - 1}L), i -> to_json(keys[i * size(keys) div {1 << bits}]))"
+    bounds = sample.agg(F.sort_array(F.collect_list(key)).alias("keys")).selectExpr(evenly_spaced).first()[0]
+    return count_at_most(_key_array(bounds, keys.schema), key, bits)
 
 
 def with_shuffle_ranges(rows: DataFrame, identity: Sequence[str], seed: int) -> DataFrame:
@@ -68,7 +75,7 @@ def number_rows(ranged: DataFrame, within: Sequence[str], order_by: Sequence[str
 
     The rows are shuffled once: the ranking and the join to the range offsets share a partitioning.
     """
-    piece = [*within, RANGE]
+    piece = [RANGE, *within]
     earlier = Window.partitionBy(*within).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier).alias("offset"))
     ranked = ranged.withColumn("pos", F.row_number().over(Window.partitionBy(*piece).orderBy(*order_by)))
@@ -107,11 +114,10 @@ def block_number(ranged: DataFrame, order_by: Sequence[str], cuts: Callable[[int
 
 def pooled_order(rows: DataFrame) -> DataFrame:
     """Stack all files of each split into one sequence, by date and then file name, numbered as ``pos``."""
-    order_by = ("ds", "file_name")
-    return number_rows(with_key_ranges(rows, order_by), ["split"], order_by)
+    return number_rows(with_pooled_ranges(rows), ["split"], POOLED_KEY)
 
 
-def pooled_blocks(ordered: DataFrame, before: int, after: int = 0, size: int = 8192) -> DataFrame:
+def pooled_blocks(ordered: DataFrame, before: int, after: int = 0, size: int = 2048) -> DataFrame:
     """Cut pooled sequences into numbered ``block``s of ``size`` rows that overlap their neighbours.
 
     Each block also receives the ``before`` rows that precede it and the ``after`` rows that follow, so

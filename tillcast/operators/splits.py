@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.columns import FILE, FRAGMENT, SPLITS, TEST, TRAIN, VAL
 from tillcast.errors import NotEnoughDataError
 from tillcast.operators import ordering
+from tillcast.operators.daily import in_day_order
 from tillcast.operators.ordering import RANGE, SHUFFLE_KEY
 
 
@@ -89,9 +90,8 @@ def fold_block_by_position(n_rows: int, n_folds: int) -> Column:
 
 def fold_block_by_key(train: DataFrame, n_folds: int) -> Column:
     """The same blocks from ``ds`` and ``file_name`` alone, for rows that need no pooled position."""
-    order_by = ("ds", "file_name")
-    ranged = ordering.with_key_ranges(train, order_by)
-    return ordering.block_number(ranged, order_by, lambda n_rows: fold_starts(n_rows, n_folds))
+    ranged = ordering.with_pooled_ranges(train)
+    return ordering.block_number(ranged, ordering.POOLED_KEY, lambda n_rows: fold_starts(n_rows, n_folds))
 
 
 def expanding_folds(train: DataFrame, n_folds: int = 5) -> DataFrame:
@@ -105,7 +105,7 @@ def expanding_folds(train: DataFrame, n_folds: int = 5) -> DataFrame:
 
 def window_anchors(rows: DataFrame, lookback: int, horizon: int) -> DataFrame:
     """The rows on which a complete window's target starts, without the window's values."""
-    in_order = Window.partitionBy(*FILE).orderBy("ds")
+    in_order = in_day_order(FILE)
     first, last = F.lag("ds", lookback).over(in_order), F.lead("ds", horizon - 1).over(in_order)
     return rows.withColumn("whole", first.isNotNull() & last.isNotNull()).where("whole").drop("whole")
 

@@ -1,16 +1,17 @@
 """From raw sales to daily series, fragments and one file per fragment."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import FRAGMENT, SERIES
 from tillcast.errors import InvalidInputError
-from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, daily_totals, keep_eligible
+from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, daily_totals, in_day_order, keep_eligible
 from tillcast.operators.fragments import FragmentRule, fragment_rows
 from tillcast.plans.result import JobResult, finish
-from tillcast.session import spread
-from tillcast.sources import exports, filesystem, fragment_files
-from tillcast.sources.series_csv import FRAGMENT_COLUMNS, read_series_csv, write_series_csv
+from tillcast.sources import exports, fragment_files, tables
+from tillcast.sources.series_csv import DAILY_COLUMNS, FRAGMENT_COLUMNS, read_series_csv, write_series_csv
 from tillcast.sources.versions import new_version
 
 
@@ -28,21 +29,25 @@ def load_exports(
     a series or date, and ``outcome=quarantine`` for bad ones. The last two keep the line's text. With
     ``strict``, an unreadable date fails the job and leaves the earlier output current.
     """
-    status = F.col("status")
+    status, counts = F.col("status"), Observation()
     outcome = F.when(status == exports.OK, "typed").when(status == exports.NULL_KEY, "unkeyed").otherwise("quarantine")
-    parsed = exports.parse_export_lines(spread(exports.read_export_lines(spark, source)), amount_type)
+    parsed = exports.parse_export_lines(exports.read_export_lines(spark, source), amount_type)
     routed = parsed.withColumns({"line": F.when(status != exports.OK, F.col("line")), "outcome": outcome})
+    counted = routed.observe(
+        counts,
+        F.min(F.when(status == exports.BAD_DATE, F.struct("file_name", "line_no"))).alias("first_bad_date"),
+        *(F.count_if(status == name).alias(name) for name in exports.STATUSES),
+    )
     with new_version(spark, output, schema=routed.schema.jsonValue()) as version:
-        routed.write.partitionBy("outcome").parquet(version.folder)
-        stored = spark.read.schema(routed.schema).parquet(filesystem.literal(version.folder))
-        lines = dict(sorted(stored.groupBy("status").count().collect()))
-        if strict and exports.BAD_DATE in lines:
-            first = stored.where(status == exports.BAD_DATE).orderBy("file_name", "line_no").first()
+        counted.write.partitionBy("outcome").parquet(version.folder)
+        lines = dict(counts.get)
+        first = lines.pop("first_bad_date")
+        if strict and first:
             raise InvalidInputError(
                 f"{lines[exports.BAD_DATE]} lines have an unreadable date,"
                 f" the first being line {first.line_no} of {first.file_name}"
             )
-    return finish("load exports", stored, lines=lines)
+    return finish("load exports", tables.read_table(spark, output), lines=lines)
 
 
 def prepare_daily_series(
@@ -54,8 +59,8 @@ def prepare_daily_series(
     """
     loaded = load_exports(spark, source, f"{output}/lines", strict)
     totals = daily_totals(loaded.table.where(F.col("outcome") == "typed"), time="ds")
-    daily = _store_daily(totals, output, more_than)
-    n_series, n_rows = _count_groups(daily, SERIES)
+    n_series, n_rows = _store_stage(keep_eligible(totals, more_than), SERIES, f"{output}/daily", DAILY_COLUMNS)
+    daily = read_series_csv(spark, f"{output}/daily")
     return finish("prepare daily series", daily, **loaded.report, series=n_series, daily_rows=n_rows)
 
 
@@ -64,10 +69,13 @@ def prepare_fragments(spark: SparkSession, source: str, output: str, rule: Fragm
 
     Stores headed CSV tables in ``<output>/daily`` and ``<output>/fragments``.
     """
-    daily, fragments = _store_stages(spark, source, output, rule)
-    (n_series, n_days), (n_fragments, n_rows) = _count_groups(daily, SERIES), _count_groups(fragments, FRAGMENT)
+    daily = keep_eligible(daily_totals(exports.read_sales(spark, source)), rule.more_than)
+    n_series, n_days = _store_stage(daily, SERIES, f"{output}/daily", DAILY_COLUMNS)
+    fragments = fragment_rows(read_series_csv(spark, f"{output}/daily"), rule)
+    n_fragments, n_rows = _store_stage(fragments, FRAGMENT, f"{output}/fragments", FRAGMENT_COLUMNS)
+    stored = read_series_csv(spark, f"{output}/fragments", FRAGMENT_COLUMNS).select(*FRAGMENT, "ds", "y")
     return finish(
-        "prepare fragments", fragments, series=n_series, daily_rows=n_days, fragments=n_fragments, fragment_rows=n_rows
+        "prepare fragments", stored, series=n_series, daily_rows=n_days, fragments=n_fragments, fragment_rows=n_rows
     )
 
 
@@ -78,26 +86,16 @@ def export_fragment_files(
 
     The files go to ``<output>/files``, next to the stages of :func:`prepare_fragments`.
     """
-    _, fragments = _store_stages(spark, source, output, rule)
+    rendered = fragment_files.render_fragment_files(prepare_fragments(spark, source, output, rule).table)
     with new_version(spark, f"{output}/files") as version:
-        filesystem.make_folder(spark, version.folder)
-        rendered = fragment_files.render_fragment_files(fragments)
         files = fragment_files.place_files(rendered, version.folder, F.col("stored_as"))
     return finish("export fragment files", files, files=files.count(), folder=version.folder)
 
 
-def _store_daily(totals: DataFrame, output: str, more_than: int) -> DataFrame:
-    in_order = keep_eligible(totals, more_than).sortWithinPartitions(*SERIES, "ds")
-    write_series_csv(in_order, f"{output}/daily")
-    return read_series_csv(totals.sparkSession, f"{output}/daily")
-
-
-def _store_stages(spark: SparkSession, source: str, output: str, rule: FragmentRule) -> tuple[DataFrame, DataFrame]:
-    daily = _store_daily(daily_totals(exports.read_sales(spark, source)), output, rule.more_than)
-    write_series_csv(fragment_rows(daily, rule), f"{output}/fragments", FRAGMENT_COLUMNS)
-    return daily, read_series_csv(spark, f"{output}/fragments", FRAGMENT_COLUMNS).select(*FRAGMENT, "ds", "y")
-
-
-def _count_groups(rows: DataFrame, keys: tuple[str, ...]) -> tuple[int, int]:
-    n_groups, n_rows = rows.groupBy(*keys).count().agg(F.count("*"), F.sum("count")).first()
-    return n_groups, n_rows or 0
+def _store_stage(rows: DataFrame, keys: Sequence[str], location: str, columns: Sequence[str]) -> tuple[int, int]:
+    """Write each group's days in order, counting the groups and the rows in the same pass."""
+    counts = Observation()
+    marked = rows.withColumn("opens", F.row_number().over(in_day_order(keys)) == 1)
+    counted = marked.observe(counts, F.count_if("opens").alias("groups"), F.count("*").alias("rows"))
+    write_series_csv(counted, location, columns)
+    return counts.get["groups"], counts.get["rows"]

@@ -14,7 +14,6 @@ from tillcast.operators.daily import daily_totals
 from tillcast.operators.fragments import FragmentRule
 from tillcast.operators.splits import SplitRule
 from tillcast.plans.result import JobResult, finish
-from tillcast.session import spread
 from tillcast.sources import exports, filesystem, fragment_files, tables
 from tillcast.sources.split_rows import measure_splits
 from tillcast.sources.stored_table import StoredTable
@@ -28,7 +27,7 @@ def split_fragment_files(spark: SparkSession, source: str, output: str, rule: Sp
     """
     waiting = fragment_files.read_fragment_files(spark, source).where(F.col("folder") == "").drop("folder")
     name = F.col("file_name")
-    dealt = spread(splits.assign_splits(waiting, ["file_name"], rule))
+    dealt = splits.assign_splits(waiting, ["file_name"], rule)
     named = dealt.withColumn("stored_as", storage_name(name, identity=name, shared=F.lit(False)))
     with new_version(spark, output) as version:
         for split in SPLITS:

@@ -77,7 +77,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fragment_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much training data other gap and length thresholds would keep."""
-    return audits.threshold_sweep(daily.daily_totals(standard_table(spark, data_dir, "till_lines")))
+    return audits.threshold_sweep(daily.dated_sales(standard_table(spark, data_dir, "till_lines")))
 
 
 def series_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:

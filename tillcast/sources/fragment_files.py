@@ -14,7 +14,7 @@ from tillcast.columns import FRAGMENT, MONEY, SERIES
 from tillcast.functions import csv_text
 from tillcast.functions.naming import is_csv_name
 from tillcast.operators.fragments import FragmentRule, name_fragments, renumber_fragments, run_summary
-from tillcast.session import spread
+from tillcast.session import spread, task_count
 from tillcast.sources import filesystem, tables
 from tillcast.sources.exports import CSV_FILES
 from tillcast.sources.series_csv import CSV_COLUMNS, DAILY_COLUMNS
@@ -51,18 +51,12 @@ def read_fragment_files(spark: SparkSession, location: str) -> DataFrame:
 
 def _with_lines(files: DataFrame) -> DataFrame:
     """Replace ``body`` by its data ``lines`` and the ``places`` of the known columns in its header."""
+    lines = F.when(F.col("body").contains("\r"), F.split("body", "\r?\n")).otherwise(F.split("body", "\n"))
     header = csv_text.split_fields(csv_text.without_byte_order_mark(F.col("lines")[0]))
     places = [(F.array_position("header", CSV_COLUMNS[c][0]) - 1).cast("int").alias(c) for c in _CONVERSIONS]
-    return (
-        files.select("folder", "file_name", F.split("body", r"\r?\n").alias("lines"))
-        .withColumn("header", header)
-        .select(
-            "folder",
-            "file_name",
-            F.struct(*places).alias("places"),
-            F.array_remove(F.slice("lines", 2, F.size("lines")), "").alias("lines"),
-        )
-    )
+    data_lines = F.array_remove(F.slice("lines", 2, F.size("lines")), "")
+    headed = files.withColumn("lines", lines).withColumn("header", header)
+    return headed.select("folder", "file_name", F.struct(*places).alias("places"), data_lines.alias("lines"))
 
 
 def _values(fields: Column) -> list[Column]:
@@ -145,7 +139,9 @@ def place_files(files: DataFrame, root: str, path: Column) -> DataFrame:
             yield batch.select(listed).append_column("n_bytes", pa.array(sizes, pa.int64()))
 
     to_write = files.withColumns({"path": path, "body": F.col("body").cast("binary")})
-    to_write.mapInArrow(write, schema).write.parquet(f"{root}/_index/files")
+    filesystem.make_folder(spark, root)
+    # The task count is explicit because creating a file costs far more than its few bytes suggest.
+    to_write.repartition(task_count(spark), "path").mapInArrow(write, schema).write.parquet(f"{root}/_index/files")
     return spark.read.schema(schema).parquet(filesystem.literal(f"{root}/_index/files"))
 
 
