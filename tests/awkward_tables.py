@@ -67,7 +67,7 @@ def till_lines() -> list[tuple]:
 def export_lines() -> list[tuple]:
     steady = [f"1,{day(d)}, 007,Milk,a,1,0.004" for d in range(101)] * 2
     files = {
-        "odd.csv": ["﻿" + EXPORT_HEADER, "", *EXPORT_RECORDS],
+        "odd.csv": ["\ufeff" + EXPORT_HEADER, "", *EXPORT_RECORDS],
         "steady.csv": [EXPORT_HEADER, *steady, *(f"1,{day(d)},B,Short,a,1,1" for d in range(100))],
         "bad only.csv": [EXPORT_HEADER, "", "nonsense"],
         "header only.csv": [EXPORT_HEADER],

@@ -36,8 +36,8 @@ def test_pooled_fit_and_its_parts(spark, any_dir):
 
 
 def test_pooled_backtest_and_its_metrics(spark, data_dir, output):
-    result, train = regression.train_additive(spark, table_location(data_dir, "split_rows"), output), train_rows(data_dir)
-    pairs = read_table(spark, f"{output}/backtest").toPandas()
+    result = regression.train_additive(spark, table_location(data_dir, "split_rows"), output)
+    pairs, train = read_table(spark, f"{output}/backtest").toPandas(), train_rows(data_dir)
     assert pairs.cutoff.nunique() == ((train.ds.max() - train.ds.min()).days - 365) // 90
     for cutoff, found in pairs.groupby("cutoff"):
         assert len(found) == train.ds.between(cutoff + timedelta(1), cutoff + timedelta(90)).sum()
@@ -50,7 +50,8 @@ def test_pooled_backtest_and_its_metrics(spark, data_dir, output):
 
 
 def test_per_series_forecasts_and_backtests(spark, any_dir):
-    forecasts = dict(iter(reports.additive_forecast_per_series(spark, any_dir).toPandas().groupby(["family", "branch"])))
+    ahead = reports.additive_forecast_per_series(spark, any_dir).toPandas()
+    forecasts = dict(iter(ahead.groupby(["family", "branch"])))
     pairs = reports.additive_backtest_per_series(spark, any_dir).toPandas()
     backtests = dict(iter(pairs.groupby(["family", "branch", "cutoff"])))
     assert forecasts and backtests
@@ -81,7 +82,8 @@ def test_a_noiseless_bend_and_weekly_pattern_are_continued(spark):
 
 
 def test_values_after_a_cutoff_never_reach_its_forecast(spark):
-    rows = daily_on("a", "b", range(500), wavy) + daily_on("spiked", "b", range(500), lambda d: wavy(d) + 1e6 * (d > 409))
+    rows = daily_on("a", "b", range(500), wavy)
+    rows += daily_on("spiked", "b", range(500), lambda d: wavy(d) + 1e6 * (d > 409))
     days = additive.backtest_days(additive.series_histories(table(spark, rows, DAILY)))
     assert rows_of(days.where("family = 'a'"), "ds", "yhat") == rows_of(days.where("family = 'spiked'"), "ds", "yhat")
 

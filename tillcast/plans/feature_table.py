@@ -1,10 +1,10 @@
 """A stored table of lag features that late sales correct in place."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import FRAGMENT, MONEY, SERIES
-from tillcast.operators.daily import daily_totals
+from tillcast.operators.daily import daily_totals, in_day_order
 from tillcast.operators.features import FeatureSet, add_features
 from tillcast.operators.fragments import label_runs
 from tillcast.session import cached
@@ -63,7 +63,7 @@ class FeatureTable:
 
         days = nearby.select(*_KEY, F.struct(*self.values).alias("old")).join(added, list(_KEY), "full")
         y = (F.coalesce("old.y", F.lit(0)) + F.coalesce("added", F.lit(0))).cast(MONEY)
-        last_touched = F.max(F.when(F.isnotnull("added"), F.col("ds"))).over(Window.partitionBy(*FRAGMENT).orderBy("ds"))
+        last_touched = F.max(F.when(F.isnotnull("added"), F.col("ds"))).over(in_day_order(FRAGMENT))
         fresh = self._with_features(days.withColumn("y", y)).withColumn("last_touched", last_touched)
 
         is_new = F.isnull("old")

@@ -52,7 +52,8 @@ def extend_split_assignment(spark: SparkSession, source: str, output: str, rule:
 def read_split_folders(spark: SparkSession, source: str) -> JobResult:
     """Read the CSV files in the train, val and test folders of ``source`` as one typed table."""
     files = fragment_files.read_fragment_files(spark, source).where(F.col("folder").isin(*SPLITS))
-    sizes = {folder: {"files": n_files, "rows": n_rows} for folder, n_files, n_rows in fragment_files.folder_sizes(files).collect()}
+    counts = fragment_files.folder_sizes(files).collect()
+    sizes = {split: {"files": n_files, "rows": n_rows} for split, n_files, n_rows in sorted(counts)}
     for split in SPLITS:
         if split not in sizes:
             raise MissingInputError(f"No CSV file in the {split} folder of {source}")
@@ -95,7 +96,7 @@ def build_split_dataset(
     days = stage("fragments", lambda: fragments.fragment_rows(daily, fragment_rule))
     names = stage("names", lambda: _file_names(days))
     recipe |= asdict(split_rule)
-    rows = stage("splits", lambda: splits.attach_split(days, splits.assign_splits(names, FRAGMENT, split_rule)), "split")
+    rows = stage("splits", lambda: _dealt(days, names, split_rule), partition_by="split")
 
     catalog = rows.groupBy(*FILE, *SERIES).agg(*fragments.run_summary())
     return finish("build split dataset", catalog, splits=measure_splits(rows))
@@ -106,6 +107,10 @@ def _file_names(days: DataFrame) -> DataFrame:
     return named.select(*FRAGMENT, F.col("stored_as").alias("file_name"))
 
 
+def _dealt(days: DataFrame, names: DataFrame, rule: SplitRule) -> DataFrame:
+    return splits.attach_split(days, splits.assign_splits(names, FRAGMENT, rule))
+
+
 def _per_split(rows: DataFrame) -> dict[str, int]:
     counts = rows.agg(*(F.count_if(F.col("split") == split).alias(split) for split in SPLITS))
     return counts.first().asDict()

@@ -63,6 +63,10 @@ def _values(fields: Column) -> list[Column]:
     return [convert(F.get(fields, F.col("places")[name])).alias(name) for name, convert in _CONVERSIONS.items()]
 
 
+def _is_complete(record: Column) -> Column:
+    return record.family.isNotNull() & record.branch.isNotNull() & record.ds.isNotNull() & record.y.isNotNull()
+
+
 def folder_sizes(files: DataFrame) -> DataFrame:
     """The number of files and of data lines in each folder."""
     folders = _with_lines(files).groupBy("folder")
@@ -82,7 +86,7 @@ def validate_files(files: DataFrame, min_len: int = FragmentRule.min_len) -> Dat
     A file is one row, so it is checked where it is read and its lines are never shuffled.
     """
     records = F.transform(F.transform("lines", csv_text.split_fields), lambda fields: F.struct(*_values(fields)))
-    good = F.filter(records, lambda r: F.isnotnull(r.family) & F.isnotnull(r.branch) & F.isnotnull(r.ds) & F.isnotnull(r.y))
+    good = F.filter(records, _is_complete)
     # A line cannot hold a line break, so one keeps the two keys apart.
     series = F.transform("good", lambda r: F.concat_ws("\n", r.family, r.branch))
     days = F.col("good.ds")
