@@ -106,14 +106,14 @@ def test_a_stopped_build_resumes_and_stores_the_same(spark, tmp_path, output, mo
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(splits, "attach_split", lambda *_: 1 / 0)
         splitting.build_split_dataset(spark, source, output)
-    half_written = Path(output, "splits", "v000001", "split=train")
+    half_written = Path(output, "splits", "v00000001", "split=train")
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("cut off")
     with pytest.raises(MissingInputError, match="No run has finished"):
         read_split_rows(spark, f"{output}/splits")
 
     def runs() -> list[int]:
-        return [len(version_numbers(spark, f"{output}/{stage}")) for stage in ("daily", "fragments", "splits")]
+        return [max(version_numbers(spark, f"{output}/{stage}")) for stage in ("daily", "fragments", "splits")]
 
     splitting.build_split_dataset(spark, source, output)
     assert runs() == [1, 1, 2]

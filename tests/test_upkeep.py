@@ -1,5 +1,6 @@
 """Stored tables under repeated, shuffled and interrupted loads, in batch jobs and in streams."""
 
+import os
 import random
 from pathlib import Path
 
@@ -55,9 +56,9 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, output):
     before = stored.read()
     for mark in (1, 1, 2):
         stored.merge(table(spark, daily_on("a", "b", [40]), DAILY), lambda rows: rows.distinct(), Load("night", mark))
-    assert version_numbers(spark, output) == [1, 2, 3]
-    assert [path.name for path in Path(output, "v000003").glob("part=*")] == ["part=202402"]
-    assert stored.superseded_folders() == [f"{output}/v000002"]
+    assert list(version_numbers(spark, output)) == [3, 2, 1]
+    assert [path.name for path in Path(output, "v00000003").glob("part=*")] == ["part=202402"]
+    assert stored.superseded_folders() == [f"{output}/v00000002"]
     assert rows_of(read_table(spark, output)) == rows_of(before)
 
 
@@ -118,7 +119,7 @@ def test_upserting_forecasts_again_changes_nothing(spark, awkward_dir, output):
     current = incremental.upsert_forecasts(spark, source, output).table
     columns = ["model_name", "family", "branch", "ds", "forecast_id", "cutoff", "yhat"]
     assert_matches_sql(current.select(*columns), awkward_dir, upkeep_sql.UPSERT_CURRENT_FORECASTS)
-    assert len(version_numbers(spark, output)) == 4
+    assert max(version_numbers(spark, output)) == 4
 
 
 @pytest.mark.parametrize(
@@ -171,8 +172,9 @@ def test_csv_files_are_ingested_as_they_are_dropped_into_a_folder(spark, tmp_pat
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     assert jobs.ingest_exports(spark, str(inbox), output).table.count() == 0
-    for name in ("first one.csv", "50%+.CSV"):
+    for name, modified in (("first one.csv", 1.7e9), ("50%+.CSV", 1.6e9)):
         (inbox / name).write_text(f"{support.EXPORT_HEADER}\n1,2024-01-01,B,F,a,1,2.50\n\nbroken\n")
+        os.utime(inbox / name, (modified, modified))
         result = jobs.ingest_exports(spark, str(inbox), output)
     assert rows_of(result.table) == [("50%+.CSV", 1, 0, 1, 2.5), ("first one.csv", 1, 0, 1, 2.5)]
     assert rows_of(read_table(spark, f"{output}/quarantine"), "line_no", "reason") == [(4, "bad_shape")] * 2

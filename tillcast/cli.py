@@ -73,9 +73,9 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
 
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
-    """The parameters that become options: all but the session and the keyword-only ones."""
+    """The parameters that become options: all but the session."""
     parameters = inspect.signature(function).parameters.values()
-    return [p for p in parameters if p.annotation is not SparkSession and p.kind is not p.KEYWORD_ONLY]
+    return [p for p in parameters if p.annotation is not SparkSession]
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:

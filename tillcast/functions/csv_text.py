@@ -5,8 +5,6 @@ must account for every line check the text with these expressions first. The pat
 so a field of any length is matched in one pass.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,9 +52,9 @@ def quote(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
 
 
-def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
+def null_if_token(text: Column) -> Column:
     """Null where ``text`` is one of the spellings of a missing value."""
-    return F.when(~text.isin(*tokens), text)
+    return F.when(~text.isin(*NULL_TOKENS), text)
 
 
 def strict_date(text: Column, allow_time: bool = False) -> Column:

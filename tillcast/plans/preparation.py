@@ -11,6 +11,7 @@ from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, daily_totals, in_day_o
 from tillcast.operators.fragments import FragmentRule, fragment_rows
 from tillcast.plans.result import JobResult, finish
 from tillcast.sources import exports, fragment_files, tables
+from tillcast.sources.exports import SalesCsv
 from tillcast.sources.series_csv import DAILY_COLUMNS, FRAGMENT_COLUMNS, read_series_csv, write_series_csv
 from tillcast.sources.versions import new_version
 
@@ -29,10 +30,10 @@ def load_exports(
     a series or date, and ``outcome=quarantine`` for bad ones. The last two keep the line's text. With
     ``strict``, an unreadable date fails the job and leaves the earlier output current.
     """
-    status, counts = F.col("status"), Observation()
-    outcome = F.when(status == exports.OK, "typed").when(status == exports.NULL_KEY, "unkeyed").otherwise("quarantine")
-    parsed = exports.parse_export_lines(exports.read_export_lines(spark, source), amount_type)
-    routed = parsed.withColumns({"line": F.when(status != exports.OK, F.col("line")), "outcome": outcome})
+    status, headers, counts = F.col("status"), Observation(), Observation()
+    foreign_file = F.min(F.when(exports.is_foreign_header(), F.col("file_name"))).alias("foreign_file")
+    text = exports.read_export_lines(spark, source).observe(headers, foreign_file)
+    routed = exports.route_lines(exports.parse_export_lines(text, amount_type))
     counted = routed.observe(
         counts,
         F.min(F.when(status == exports.BAD_DATE, F.struct("file_name", "line_no"))).alias("first_bad_date"),
@@ -40,6 +41,8 @@ def load_exports(
     )
     with new_version(spark, output, schema=routed.schema.jsonValue()) as version:
         counted.write.partitionBy("outcome").parquet(version.folder)
+        if headers.get["foreign_file"]:
+            raise InvalidInputError(f"{headers.get['foreign_file']} does not start with {exports.EXPORT_HEADER}")
         lines = dict(counts.get)
         first = lines.pop("first_bad_date")
         if strict and first:
@@ -58,18 +61,20 @@ def prepare_daily_series(
     Stores the parsed lines with their quarantine in ``<output>/lines``, and headed CSV in ``<output>/daily``.
     """
     loaded = load_exports(spark, source, f"{output}/lines", strict)
-    totals = daily_totals(loaded.table.where(F.col("outcome") == "typed"), time="ds")
+    totals = daily_totals(exports.read_sales(spark, f"{output}/lines"))
     n_series, n_rows = _store_stage(keep_eligible(totals, more_than), SERIES, f"{output}/daily", DAILY_COLUMNS)
     daily = read_series_csv(spark, f"{output}/daily")
     return finish("prepare daily series", daily, **loaded.report, series=n_series, daily_rows=n_rows)
 
 
-def prepare_fragments(spark: SparkSession, source: str, output: str, rule: FragmentRule = FragmentRule()) -> JobResult:
+def prepare_fragments(
+    spark: SparkSession, source: str, output: str, rule: FragmentRule = FragmentRule(), csv: SalesCsv = SalesCsv()
+) -> JobResult:
     """Cut raw sales into the gap-free stretches that are long enough to model.
 
     Stores headed CSV tables in ``<output>/daily`` and ``<output>/fragments``.
     """
-    daily = keep_eligible(daily_totals(exports.read_sales(spark, source)), rule.more_than)
+    daily = keep_eligible(daily_totals(exports.read_sales(spark, source, csv)), rule.more_than)
     n_series, n_days = _store_stage(daily, SERIES, f"{output}/daily", DAILY_COLUMNS)
     fragments = fragment_rows(read_series_csv(spark, f"{output}/daily"), rule)
     n_fragments, n_rows = _store_stage(fragments, FRAGMENT, f"{output}/fragments", FRAGMENT_COLUMNS)
@@ -80,13 +85,13 @@ def prepare_fragments(spark: SparkSession, source: str, output: str, rule: Fragm
 
 
 def export_fragment_files(
-    spark: SparkSession, source: str, output: str, rule: FragmentRule = FragmentRule()
+    spark: SparkSession, source: str, output: str, rule: FragmentRule = FragmentRule(), csv: SalesCsv = SalesCsv()
 ) -> JobResult:
     """Write one date-ordered CSV file per fragment of the raw sales, and list the files.
 
     The files go to ``<output>/files``, next to the stages of :func:`prepare_fragments`.
     """
-    rendered = fragment_files.render_fragment_files(prepare_fragments(spark, source, output, rule).table)
+    rendered = fragment_files.render_fragment_files(prepare_fragments(spark, source, output, rule, csv).table)
     with new_version(spark, f"{output}/files") as version:
         files = fragment_files.place_files(rendered, version.folder, F.col("stored_as"))
     return finish("export fragment files", files, files=files.count(), folder=version.folder)

@@ -15,6 +15,7 @@ from tillcast.plans.result import JobResult, finish
 from tillcast.plans.splitting import build_split_dataset
 from tillcast.session import local_table
 from tillcast.sources import tables
+from tillcast.sources.exports import SalesCsv
 from tillcast.sources.series_csv import read_daily
 from tillcast.sources.split_rows import measure_splits, read_split_rows, require_splits
 from tillcast.sources.weights import tensors_table
@@ -54,9 +55,10 @@ def lasso_from_sales(
     output: str,
     fragment_rule: FragmentRule = FragmentRule(),
     split_rule: SplitRule = SplitRule(),
+    csv: SalesCsv = SalesCsv(),
 ) -> JobResult:
     """Go from raw sales to a trained Lasso, and set its error on each fragment against last week's value."""
-    sizes = build_split_dataset(spark, source, output, fragment_rule, split_rule).report["splits"]
+    sizes = build_split_dataset(spark, source, output, fragment_rule, split_rule, csv).report["splits"]
     require_splits(sizes, [TRAIN, VAL])
     rows = read_split_rows(spark, f"{output}/splits")
     fit = lasso.cross_validate(in_split(rows, TRAIN)).best

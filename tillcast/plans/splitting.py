@@ -15,6 +15,7 @@ from tillcast.operators.fragments import FragmentRule
 from tillcast.operators.splits import SplitRule
 from tillcast.plans.result import JobResult, finish
 from tillcast.sources import exports, filesystem, fragment_files, tables
+from tillcast.sources.exports import SalesCsv
 from tillcast.sources.split_rows import measure_splits
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.versions import current_path, latest_version, new_version
@@ -76,14 +77,15 @@ def build_split_dataset(
     output: str,
     fragment_rule: FragmentRule = FragmentRule(),
     split_rule: SplitRule = SplitRule(),
+    csv: SalesCsv = SalesCsv(),
 ) -> JobResult:
     """Go from raw sales to a train, val and test data set, which the model jobs read from ``<output>/splits``.
 
     Each stage is stored with the input and settings that produced it. A later run skips the stages for
     which those still hold, so it resumes after a stop and redoes only what a new setting affects.
     """
-    sales = exports.read_sales(spark, source)
-    recipe = {"input": filesystem.fingerprint(spark, current_path(spark, source))}
+    sales = exports.read_sales(spark, source, csv)
+    recipe = {"input": filesystem.fingerprint(spark, current_path(spark, source)), **asdict(csv)}
 
     def stage(name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         finished = latest_version(spark, f"{output}/{name}")

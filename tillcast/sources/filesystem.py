@@ -62,9 +62,9 @@ def any_matching(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_glob(spark, folder, pattern)) > 0
 
 
-def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """Names of the entries of ``folder`` that match a glob pattern."""
-    return [status.getPath().getName() for status in _glob(spark, folder, pattern)]
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names of the entries of ``folder`` that match a glob pattern, from the last in name order backwards."""
+    return (status.getPath().getName() for status in reversed(_glob(spark, folder, pattern)))
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:

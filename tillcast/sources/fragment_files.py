@@ -4,6 +4,7 @@ import os
 import posixpath
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -16,7 +17,6 @@ from tillcast.functions.naming import is_csv_name
 from tillcast.operators.fragments import FragmentRule, name_fragments, renumber_fragments, run_summary
 from tillcast.session import spread, task_count
 from tillcast.sources import filesystem, tables
-from tillcast.sources.exports import CSV_FILES
 from tillcast.sources.series_csv import CSV_COLUMNS, DAILY_COLUMNS
 from tillcast.sources.versions import current_path
 
@@ -40,7 +40,7 @@ def read_fragment_files(spark: SparkSession, location: str) -> DataFrame:
     if tables.holds_parquet(spark, location):
         return tables.read_table(spark, location, tables.FRAGMENT_FILES).where(is_csv_name(F.col("file_name")))
     root = filesystem.qualified(spark, current_path(spark, location))
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=CSV_FILES)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=tables.CSV_FILES)
     relative = F.substr("path", F.lit(len(root) + 2))
     return reader.load(filesystem.literal(root)).select(
         F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
@@ -153,7 +153,7 @@ def _arrow_filesystem(uri: str) -> tuple[FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     if scheme == "file":
         return LocalFileSystem(), os.path.normpath(rest)
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
 
 
 def _write_file(store: FileSystem, path: str, body: bytes) -> int:

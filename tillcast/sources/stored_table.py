@@ -12,7 +12,7 @@ from tillcast.errors import MissingInputError
 from tillcast.functions.calendar import month_number
 from tillcast.session import cached, local_table
 from tillcast.sources import filesystem
-from tillcast.sources.versions import latest_version, new_version, version_folder, version_numbers
+from tillcast.sources.versions import Version, latest_version, new_version, version_folder, version_numbers
 
 _PART = "part"
 _SERIES_BUCKETS = 16
@@ -42,21 +42,19 @@ class StoredTable:
     partitions. Its record names the version that holds each partition and the loads applied so far,
     so the rows and the knowledge that they were applied appear in one step.
 
-    ``partition`` is an integer expression over the table's key. Readers can leave it out.
+    An instance sees the table as it was when opened, plus its own writes. ``partition`` is an integer
+    expression over the table's key, which readers can leave out.
     """
 
     def __init__(self, spark: SparkSession, location: str, partition: Column | None = None):
         self.spark = spark
         self.location = location
         self.partition = F.lit(0) if partition is None else partition
-
-    def _record(self) -> dict:
-        version = latest_version(self.spark, self.location)
-        return version.record if version else {"schema": None, "partitions": {}, "loads": {}}
+        self._latest = latest_version(spark, location) or Version(location, 0, {"partitions": {}, "loads": {}})
 
     def _holders(self) -> dict[int, int]:
         """For each partition, the version that holds its current rows."""
-        return {int(partition): number for partition, number in self._record()["partitions"].items()}
+        return {int(partition): number for partition, number in self._latest.record["partitions"].items()}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -64,8 +62,7 @@ class StoredTable:
 
     def version(self) -> int:
         """A number that grows with every finished write, starting from 0."""
-        version = latest_version(self.spark, self.location)
-        return version.number if version else 0
+        return self._latest.number
 
     def changed_since(self, version: int) -> list[int]:
         """The partitions whose rows were written after ``version``."""
@@ -73,7 +70,7 @@ class StoredTable:
 
     def mark_of(self, source: str) -> int | None:
         """The mark of the last load applied from ``source``."""
-        return self._record()["loads"].get(source)
+        return self._latest.record["loads"].get(source)
 
     def has_applied(self, load: Load | None) -> bool:
         """Whether the table already holds the rows of ``load``."""
@@ -81,13 +78,11 @@ class StoredTable:
         return mark is not None and mark >= load.mark
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
-        """The table, or some of its partitions, as of now. Later writes do not affect the result."""
-        record = self._record()
-        if record["schema"] is None:
+        """The table, or some of its partitions. Later writes do not affect the result."""
+        if not self.exists():
             raise MissingInputError(f"No table has been stored at {self.location}")
-        holders = record["partitions"]
-        wanted = holders.keys() if partitions is None else holders.keys() & map(str, partitions)
-        schema = StructType.fromJson(record["schema"])
+        holders, schema = self._holders(), StructType.fromJson(self._latest.record["schema"])
+        wanted = holders.keys() if partitions is None else holders.keys() & partitions
         if not wanted:
             return local_table(self.spark, [], schema)
         folders = [f"{version_folder(self.location, holders[p])}/{_PART}={p}" for p in sorted(wanted)]
@@ -137,9 +132,10 @@ class StoredTable:
     def _write(self, rows: DataFrame, kept: dict[int, int], load: Load | None) -> None:
         if self.has_applied(load):
             return
-        loads = self._record()["loads"] | ({load.source: load.mark} if load else {})
+        loads = self._latest.record["loads"] | ({load.source: load.mark} if load else {})
         schema = rows.drop(_PART).schema.jsonValue()
         with new_version(self.spark, self.location, schema=schema, loads=loads) as version:
             rows.write.partitionBy(_PART).parquet(version.folder)
             written = filesystem.names_matching(self.spark, version.folder, f"{_PART}=*")
             version.record["partitions"] = kept | {int(name.split("=")[1]): version.number for name in written}
+        self._latest = version

@@ -11,6 +11,8 @@ from tillcast.sources import filesystem
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.versions import current_version, new_version
 
+CSV_FILES = "*.[cC][sS][vV]"
+
 _KINDS = {
     "text": T.StringType,
     "date": T.DateType,
@@ -73,7 +75,8 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
     version = current_version(spark, location)
     if "schema" in version.record or version.folder.rstrip("/").endswith(".parquet"):
         return True
-    return filesystem.any_matching(spark, version.folder, "{*.parquet,*=*/*}")
+    looks_like_table = filesystem.any_matching(spark, version.folder, "{*.parquet,*=*}")
+    return looks_like_table and not filesystem.any_matching(spark, version.folder, CSV_FILES)
 
 
 def read_table(spark: SparkSession, location: str, layout: Mapping[str, str] | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Outputs that a rerun replaces without ever deleting anything.
 
-Each run writes to a new folder ``<location>/v000001``, ``v000002``, ... and finishes by adding a small
+Each run writes to a new folder ``<location>/v00000001``, ``v00000002``, ... and finishes by adding a small
 record to it. The output of a location is its newest folder with a record. A stopped run leaves no
 record, so readers keep seeing the previous output, and a wrong ``--output`` cannot destroy data.
 A location takes one writer at a time.
@@ -18,6 +18,7 @@ from tillcast.errors import MissingInputError
 from tillcast.sources import filesystem
 
 _RECORD = "_finished.json"
+_DIGITS = 8
 
 
 @dataclass(frozen=True)
@@ -31,18 +32,17 @@ class Version:
 
 def version_folder(location: str, number: int) -> str:
     """The folder of a version."""
-    return f"{location}/v{number:06d}"
+    return f"{location}/v{number:0{_DIGITS}d}"
 
 
-def version_numbers(spark: SparkSession, location: str) -> list[int]:
-    """The numbers of all versions, finished or not, oldest first."""
-    names = filesystem.names_matching(spark, location, "v" + "[0-9]" * 6 + "*")
-    return sorted(int(name[1:]) for name in names if name[1:].isdigit())
+def version_numbers(spark: SparkSession, location: str) -> Iterator[int]:
+    """The numbers of all versions, finished or not, newest first."""
+    return (int(name[1:]) for name in filesystem.names_matching(spark, location, "v" + "[0-9]" * _DIGITS))
 
 
 def latest_version(spark: SparkSession, location: str) -> Version | None:
     """The newest finished version, if there is one."""
-    for number in reversed(version_numbers(spark, location)):
+    for number in version_numbers(spark, location):
         folder = version_folder(location, number)
         if filesystem.exists(spark, f"{folder}/{_RECORD}"):
             return Version(folder, number, json.loads(filesystem.read_bytes(spark, f"{folder}/{_RECORD}")))
@@ -52,7 +52,7 @@ def latest_version(spark: SparkSession, location: str) -> Version | None:
 @contextmanager
 def new_version(spark: SparkSession, location: str, **record: Any) -> Iterator[Version]:
     """Yield an unused version to write into. It becomes the output once the block ends without error."""
-    number = max(version_numbers(spark, location), default=0) + 1
+    number = next(version_numbers(spark, location), 0) + 1
     version = Version(version_folder(location, number), number, record)
     yield version
     content = json.dumps(version.record, indent=1).encode()
@@ -63,7 +63,7 @@ def current_version(spark: SparkSession, location: str) -> Version:
     """What to read at ``location``: its newest finished version, or the path itself if it has no versions."""
     if not filesystem.exists(spark, location):
         raise MissingInputError(f"Input not found: {location}")
-    if not filesystem.is_folder(spark, location) or not version_numbers(spark, location):
+    if not filesystem.is_folder(spark, location) or not any(version_numbers(spark, location)):
         return Version(location, 0, {})
     version = latest_version(spark, location)
     if version is None:

@@ -29,7 +29,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str, pace: Pace = P
     if is_numbered:
         stream = reader.schema(_EXPORT_LINES_SCHEMA).parquet(path)
     else:
-        stream = exports.locate_lines(reader.text(path, pathGlobFilter=exports.CSV_FILES))
+        stream = exports.locate_lines(reader.text(path, pathGlobFilter=tables.CSV_FILES))
 
     def apply(batch: DataFrame, load: Load) -> None:
         is_ok = F.col("status") == exports.OK

@@ -24,8 +24,8 @@ class Pace:
     every_seconds: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        """A stream reader with this pace."""
-        return spark.readStream.option("maxFilesPerTrigger", self.max_files)
+        """A stream reader with this pace. Unlike Spark's default, it also takes files with old timestamps."""
+        return spark.readStream.options(maxFilesPerTrigger=self.max_files, maxFileAge="36500d")
 
 
 def watched_path(spark: SparkSession, location: str) -> str:
