@@ -63,9 +63,9 @@ def strict_date(text: Column, allow_time: bool = False) -> Column:
     return F.when(_matches(text, pattern), text.substr(1, 10).try_cast("date"))
 
 
-def is_plain_number(text: Column) -> Column:
-    """Whether ``text`` is digits with at most a minus sign and a decimal point."""
-    return _matches(text, _PLAIN_NUMBER)
+def plain_number(text: Column, number_type: str) -> Column:
+    """The value of digits with at most a minus sign and a decimal point, if the type holds it; otherwise null."""
+    return F.when(_matches(text, _PLAIN_NUMBER), text.try_cast(number_type))
 
 
 def finite_number(text: Column) -> Column:

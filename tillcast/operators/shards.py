@@ -24,7 +24,7 @@ def sum_over_tasks(
     parameters: np.ndarray,
     fan_in: int,
 ) -> np.ndarray:
-    """Call ``work(chunks, task, parameters)`` on each of the ``n_tasks`` partitions, and add the results.
+    """Call ``work(chunks, task, parameters)`` on each of at most ``n_tasks`` partitions, and add the results.
 
     ``parameters`` are broadcast, so they must not grow with the data. Results are added in task order and
     in a tree: neither a task nor the application receives more than ``fan_in`` of them.

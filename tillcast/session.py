@@ -11,7 +11,6 @@ from pyspark.sql.types import StructType
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     # Daily rows compress to a few bytes each, so even a small shuffle holds enough work for every core.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
