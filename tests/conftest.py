@@ -9,7 +9,8 @@ from tillcast.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
-    session = build_session("tillcast tests", "local[*]", settings)
+    # Each task gets a second attempt, as it would on a cluster.
+    session = build_session("tillcast tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))

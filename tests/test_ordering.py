@@ -54,7 +54,7 @@ def test_pooled_windows_cross_block_borders(spark):
 
 
 def test_block_number_cuts_at_exact_positions(spark):
-    ranged = ordering.with_pooled_ranges(crowded(spark, 5000), max_day_rows=500)
+    ranged = ordering.with_pooled_ranges(crowded(spark, 5000))
     block = ordering.block_number(ranged, ["ds", "file_name"], lambda n: [0, 17, 17, 2600, n - 1, n])
     assert rows_of(ranged.groupBy(block).agg(F.min("y"))) == [(1, 0), (3, 17), (4, 2600), (5, 4999)]
 

@@ -10,6 +10,7 @@ from tests import awkward_tables
 from tests.support import FILES, SALES, connect, pandas_table, rows_of, sales_on, store
 from tillcast.errors import InvalidInputError, MissingInputError
 from tillcast.operators import splits
+from tillcast.operators.audits import file_catalog
 from tillcast.operators.splits import SplitRule, assign_splits
 from tillcast.plans import splitting
 from tillcast.queries import model_inputs, model_inputs_sql, preparation_sql, upkeep_sql
@@ -93,11 +94,13 @@ def test_the_split_data_set_holds_every_fragment_once(spark, data_dir):
     assert sizes(catalog)[:2] == [len(expected) // 2, len(expected) * 2 // 5]
 
 
-def test_rows_survive_the_way_through_split_folders(spark, data_dir):
+def test_split_folders_hold_the_same_rows_and_splits_as_the_data_set(spark, data_dir):
     rows = reports.raw_to_split_folders(spark, data_dir)
     expected = connect(data_dir).sql(f"SELECT family, branch, ds, y::DOUBLE FROM ({preparation_sql.PREPARE_FRAGMENTS})")
     assert rows_of(rows.fillna("", ["family", "branch"]), "family", "branch", "ds", "y") == sorted(expected.fetchall())
-    assert rows.select("split", "file_name").distinct().count() == rows.select("file_name").distinct().count()
+    files = file_catalog(rows.fillna("", ["family", "branch"]))
+    columns = ["family", "branch", "start_ds", "n_days", "split"]
+    assert rows_of(files, *columns) == rows_of(reports.raw_to_split_dataset(spark, data_dir), *columns)
 
 
 def test_a_stopped_build_resumes_and_stores_the_same(spark, tmp_path, output, monkeypatch):

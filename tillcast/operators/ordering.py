@@ -22,6 +22,7 @@ POOLED_KEY = ("ds", "file_name")
 
 _RANGES_PER_TASK = 4
 _MIN_RANGE_BITS, _MAX_RANGE_BITS = 8, 16
+_MIN_RANGE_ROWS, _MAX_RANGE_ROWS = 1000, 1_000_000
 _SAMPLES_PER_RANGE = 16
 
 
@@ -30,19 +31,25 @@ def _range_bits(spark: SparkSession) -> int:
     return min(max(wanted, _MIN_RANGE_BITS), _MAX_RANGE_BITS)
 
 
+def _range_rows(spark: SparkSession, n_rows: int) -> int:
+    """The most rows that one range should have."""
+    fair_share = n_rows // (_RANGES_PER_TASK * task_count(spark))
+    return min(max(fair_share, _MIN_RANGE_ROWS), _MAX_RANGE_ROWS)
+
+
 def _key_array(keys: Sequence[str], key_type: StructType) -> Column:
     """A constant array of key structs, given as JSON."""
     return F.from_json(F.lit(f"[{','.join(keys)}]"), ArrayType(key_type))
 
 
-def with_pooled_ranges(rows: DataFrame, max_day_rows: int = 100_000) -> DataFrame:
+def with_pooled_ranges(rows: DataFrame) -> DataFrame:
     """Add ``RANGE``, which never falls along ``POOLED_KEY``.
 
-    Each day is a range. If any has more than ``max_day_rows``, days are also cut by file name.
+    Each day is a range. If any day would hold up its task, days are also cut by file name.
     """
     n_rows, largest_day = rows.groupBy("ds").count().agg(F.sum("count"), F.max("count")).first()
     range_no = F.shiftleft(F.unix_date("ds").cast("long"), _MAX_RANGE_BITS)
-    if n_rows and largest_day > max_day_rows:
+    if n_rows and largest_day > _range_rows(rows.sparkSession, n_rows):
         range_no += _quantile_number(rows.select(*POOLED_KEY), n_rows)
     # Declaring the range non-null keeps joins from evaluating it again in a filter of their own.
     return rows.withColumn(RANGE, F.coalesce(range_no, F.lit(0)))

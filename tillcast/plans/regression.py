@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import FILE, SERIES, TRAIN, VAL
 from tillcast.errors import NotEnoughDataError
 from tillcast.models import additive, lasso, linear
+from tillcast.models.curve import CHANGEPOINT_PRIOR, SEASONS
 from tillcast.operators.backtest import Backtest, ObservedDaysBacktest
 from tillcast.operators.evaluation import errors_by, horizon_metrics
 from tillcast.operators.features import add_features, add_pooled_features
@@ -77,12 +78,12 @@ def lasso_from_sales(
     return finish("lasso from sales", scores, splits=sizes, alpha=fit.alpha, weights=fit.nonzero(), val_mae=val_mae)
 
 
-def fit_pooled_curve(train: DataFrame, changepoint_prior: float = additive.CHANGEPOINT_PRIOR) -> DataFrame:
+def fit_pooled_curve(train: DataFrame, changepoint_prior: float = CHANGEPOINT_PRIOR) -> DataFrame:
     """One additive curve through all train rows, with its three parts on every train date."""
     if not train.agg(F.min("ds") < F.max("ds")).first()[0]:
         raise NotEnoughDataError("The additive model needs train rows on at least two dates")
     days = additive.fitted_days(additive.pooled_histories(train), changepoint_prior)
-    return days.select("ds", "n_rows", "yhat", "trend", *additive.SEASONS)
+    return days.select("ds", "n_rows", "yhat", "trend", *SEASONS)
 
 
 def train_additive(
@@ -90,7 +91,7 @@ def train_additive(
     source: str,
     output: str,
     backtest: Backtest = Backtest(),
-    changepoint_prior: float = additive.CHANGEPOINT_PRIOR,
+    changepoint_prior: float = CHANGEPOINT_PRIOR,
 ) -> JobResult:
     """Fit one additive curve through all of train, backtest it, and report its error by horizon.
 
@@ -114,13 +115,13 @@ def forecast_additive(
     With ``tune``, each series that is long enough to backtest gets the changepoint prior that served it best.
     """
     histories = additive.forecastable(additive.series_histories(read_daily(spark, source)))
-    prior = F.lit(additive.CHANGEPOINT_PRIOR)
+    prior = F.lit(CHANGEPOINT_PRIOR)
     if tune:
         search = additive.search_priors(histories, ObservedDaysBacktest(horizon=horizon))
         chosen = tables.write_table(search, f"{output}/priors").select(*SERIES, "best_prior_scale")
         histories, prior = histories.join(chosen, list(SERIES), "left"), F.coalesce("best_prior_scale", prior)
     days = additive.forecast(histories.withColumn("prior_scale", prior), horizon, F.col("prior_scale"))
-    days = days.select(*SERIES, "prior_scale", "horizon", "ds", "yhat", "trend", *additive.SEASONS)
+    days = days.select(*SERIES, "prior_scale", "horizon", "ds", "yhat", "trend", *SEASONS)
     forecasts = tables.write_table(days, f"{output}/forecasts")
     return finish("forecast additive", forecasts, series=forecasts.count() // horizon)
 

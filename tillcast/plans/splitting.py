@@ -110,7 +110,8 @@ def _file_names(days: DataFrame) -> DataFrame:
 
 
 def _dealt(days: DataFrame, names: DataFrame, rule: SplitRule) -> DataFrame:
-    return splits.attach_split(days, splits.assign_splits(names, FRAGMENT, rule))
+    """Dealing by file name gives the same splits as exporting the files and splitting those."""
+    return splits.attach_split(days, splits.assign_splits(names, ["file_name"], rule))
 
 
 def _per_split(rows: DataFrame) -> dict[str, int]:

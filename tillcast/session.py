@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Daily rows compress to a few bytes each, so even a small shuffle holds enough work for every core.
@@ -24,14 +26,22 @@ DEFAULT_SETTINGS = {
 def build_session(
     name: str = "tillcast", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or join a session. Sizing and ``spark.checkpoint.dir`` are left to the cluster."""
+    """Start or join a session. A cluster brings its own sizing and ``spark.checkpoint.dir``."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a compute-heavy stage should have, however few bytes it reads."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame) -> DataFrame:

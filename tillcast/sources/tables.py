@@ -75,8 +75,11 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
     version = current_version(spark, location)
     if "schema" in version.record or version.folder.rstrip("/").endswith(".parquet"):
         return True
-    looks_like_table = filesystem.any_matching(spark, version.folder, "{*.parquet,*=*}")
-    return looks_like_table and not filesystem.any_matching(spark, version.folder, CSV_FILES)
+    return not _holds_csv(spark, version.folder) and filesystem.any_matching(spark, version.folder, "{*.parquet,*=*}")
+
+
+def _holds_csv(spark: SparkSession, path: str) -> bool:
+    return path.lower().endswith(".csv") or filesystem.any_matching(spark, path, CSV_FILES)
 
 
 def read_table(spark: SparkSession, location: str, layout: Mapping[str, str] | None = None) -> DataFrame:
@@ -87,6 +90,8 @@ def read_table(spark: SparkSession, location: str, layout: Mapping[str, str] | N
     elif "schema" in version.record:
         schema = T.StructType.fromJson(version.record["schema"])
         rows = spark.read.schema(schema).parquet(filesystem.literal(version.folder)).select(*schema.names)
+    elif _holds_csv(spark, version.folder):
+        raise InvalidInputError(f"{location} holds CSV, but this job reads Parquet")
     else:
         rows = spark.read.parquet(filesystem.literal(version.folder))
     return select_layout(rows, layout, location) if layout else rows

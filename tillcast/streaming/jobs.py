@@ -21,7 +21,7 @@ def ingest_exports(spark: SparkSession, source: str, output: str, pace: Pace = P
     """Ingest CSV exports as they arrive, and return a tally per file.
 
     Ok lines are appended to ``<output>/typed``. All others go to ``<output>/quarantine`` with their text
-    and reason. ``source`` is a folder of CSV files or a Parquet table of their lines.
+    and reason. ``source`` is a folder of CSV files in the export layout, or a Parquet table of their lines.
     """
     typed, quarantine, tally = (StoredTable(spark, f"{output}/{name}") for name in ("typed", "quarantine", "tally"))
     is_numbered = tables.holds_parquet(spark, source)
