@@ -1,5 +1,7 @@
 """Positions, blocks and windows along a total order that no single task ever holds."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +55,16 @@ def test_pooled_windows_cross_block_borders(spark):
     assert windows.count() == 2 * 8192 + 3 - 34
 
 
+def test_a_long_file_does_not_travel_with_each_of_its_windows(spark):
+    @F.arrow_udf("double")
+    def oldest(windows: pa.Array) -> pa.Array:
+        return pc.list_element(windows, 0)
+
+    days = spark.range(60_000).selectExpr("date_from_unix_date(int(id)) AS ds", "double(id) AS y")
+    windows = file_windows(days.withColumns({"split": F.lit("val"), "file_name": F.lit("long")}), 50, 1)
+    assert windows.select(F.count_if(oldest("x") == F.col("y") - 50)).first()[0] == 59_950
+
+
 def test_block_number_cuts_at_exact_positions(spark):
     ranged = ordering.with_pooled_ranges(crowded(spark, 5000))
     block = ordering.block_number(ranged, ["ds", "file_name"], lambda n: [0, 17, 17, 2600, n - 1, n])

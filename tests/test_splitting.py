@@ -109,6 +109,7 @@ def test_a_stopped_build_resumes_and_stores_the_same(spark, tmp_path, output, mo
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(splits, "attach_split", lambda *_: 1 / 0)
         splitting.build_split_dataset(spark, source, output)
+    # A made-up leftover of a write that was cut off.
     half_written = Path(output, "splits", "v00000001", "split=train")
     half_written.mkdir(parents=True)
     (half_written / "part-0.parquet").write_text("cut off")

@@ -124,13 +124,17 @@ class EligibleSeries(DerivedTable):
         return days.selectExpr(*SERIES, "ds AS start_ds", "ds AS end_ds", "known_at")
 
     def combine(self, state: DataFrame) -> DataFrame:
-        state = state.repartition(*SERIES)
-        days = state.groupBy(*SERIES, "start_ds", "end_ds").agg(F.min("known_at").alias("known_at"))
-        arrival = F.rank().over(Window.partitionBy(*SERIES).orderBy("known_at"))
-        first_known = days.dropna(subset=["known_at"]).withColumn("arrival", arrival)
-        first_known = first_known.where(F.col("arrival") <= self.more_than + 1).drop("arrival")
-        runs = fragments.join_runs(state, totals=[]).drop("n_days")
-        return first_known.unionByName(runs, allowMissingColumns=True)
+        spans = state.repartition(*SERIES).groupBy(*SERIES, "start_ds", "end_ds")
+        arrival = F.rank().over(Window.partitionBy(*SERIES).orderBy(F.asc_nulls_last("known_at")))
+        is_early = F.isnotnull("known_at") & (arrival <= self.more_than + 1)
+        ranked = spans.agg(F.min("known_at").alias("known_at")).withColumn("is_early", is_early)
+
+        # Every span goes into the runs. An early day is also kept apart, under a key of its own.
+        roles = F.when(F.col("is_early"), F.lit([False, True])).otherwise(F.lit([False]))
+        own_key = F.when(F.col("apart"), F.struct("start_ds", "known_at"))
+        keyed = ranked.withColumn("apart", F.explode(roles)).withColumn("own_key", own_key)
+        joined = fragments.join_runs(keyed, [*SERIES, "own_key"], totals=[])
+        return joined.select(*SERIES, "start_ds", "end_ds", "own_key.known_at")
 
     def publish(self, state: DataFrame) -> DataFrame:
         run_days = F.when(F.isnull("known_at"), F.datediff("end_ds", "start_ds") + 1)
@@ -163,20 +167,22 @@ class NextDayForecasts(DerivedTable):
 
 
 class MonthlyErrors(DerivedTable):
-    """Each model's error per month, from deliveries that mix issued forecasts and actual daily sales.
+    """Each model's error per month, from deliveries made by :meth:`delivery`.
 
-    Either side of a pair may come first, so the state keeps both. A delivery recomputes the months it
-    touches. Actuals are the rows without a ``forecast_id``.
+    Either side of a pair may come first, so the state keeps both. A delivery recomputes the months it touches.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location, by_month("month_start"))
 
+    @staticmethod
+    def delivery(issued: DataFrame, daily: DataFrame) -> DataFrame:
+        """Forecasts and actual sales as one table or stream. Actuals are the rows without a ``forecast_id``."""
+        predictions = forecasts.explode_predictions(issued).select(*SERIES, "ds", "forecast_id", "model_name", "yhat")
+        return predictions.unionByName(daily.select(*SERIES, "ds", "y"), allowMissingColumns=True)
+
     def summarize(self, rows: DataFrame) -> DataFrame:
-        predictions = forecasts.explode_predictions(rows).select(*SERIES, "ds", "forecast_id", "model_name", "yhat")
-        actuals = rows.where(F.isnull("forecast_id")).select(*SERIES, "ds", "y")
-        both = predictions.unionByName(actuals, allowMissingColumns=True).dropna(subset=[*SERIES, "ds"])
-        return both.withColumn("month_start", F.trunc("ds", "month"))
+        return rows.dropna(subset=[*SERIES, "ds"]).withColumn("month_start", F.trunc("ds", "month"))
 
     def combine(self, state: DataFrame) -> DataFrame:
         return state.distinct()

@@ -76,7 +76,7 @@ def track_forecast_errors(
 ) -> JobResult:
     """Keep each model's monthly error, while forecasts and ``actuals`` arrive on separate streams."""
     forecasts = stream_table(spark, source, tables.ISSUED_FORECASTS, pace)
-    both = forecasts.unionByName(stream_table(spark, actuals, tables.DAILY, pace), allowMissingColumns=True)
+    both = maintained.MonthlyErrors.delivery(forecasts, stream_table(spark, actuals, tables.DAILY, pace))
     return _follow(both, maintained.MonthlyErrors(spark, output), pace)
 
 
