@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests import awkward_tables, support
 from tests.support import DAILY, SALES, assert_matches_sql, daily_on, moment, rows_of, store, table
+from tillcast.errors import InvalidInputError
 from tillcast.operators.daily import combine_daily
+from tillcast.operators.fragments import FragmentRule
 from tillcast.plans import incremental
 from tillcast.plans.feature_table import FeatureTable
 from tillcast.queries import upkeep_sql
@@ -149,6 +153,32 @@ def test_a_forecast_is_withdrawn_when_a_gap_opens_and_returns_when_it_closes(spa
     assert counts == [1, 0, 1]
 
 
+def test_a_new_rule_is_published_from_the_state_unless_it_needs_more(spark, tmp_path, output):
+    source = store(spark, support.sales_on("a", "b", [*range(60), *range(70, 120)]), SALES, tmp_path / "sales")
+    rules = [FragmentRule(), FragmentRule(min_len=50), FragmentRule()]
+    assert [jobs.track_fragments(spark, source, output, rule).table.count() for rule in rules] == [0, 2, 0]
+
+    jobs.track_eligibility(spark, source, str(tmp_path / "eligible"))
+    with pytest.raises(InvalidInputError, match="not built to keep the first 106 days known"):
+        jobs.track_eligibility(spark, source, str(tmp_path / "eligible"), more_than=105)
+
+
+def test_a_running_stream_takes_in_new_files(spark, tmp_path, output):
+    source = store(spark, support.sales_on("a", "b", [0]), SALES, tmp_path / "sales")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.track_daily_sales, spark, source, output, Pace(every_seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            store(spark, support.sales_on("a", "b", [0], delay=30), SALES, source)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result().table, "y", "n_late") == [(2, 1)]
+
+
 def test_errors_pair_up_whichever_side_comes_first(spark, awkward_dir, tmp_path, output, monkeypatch):
     forecasts = deliver(spark, awkward_tables.issued_forecasts() * 2, support.FORECASTS, tmp_path / "forecasts")
     actuals = deliver(spark, awkward_tables.daily_history(), DAILY, tmp_path / "actuals", count=2)

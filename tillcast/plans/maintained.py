@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.columns import MONEY, SERIES
+from tillcast.errors import InvalidInputError
 from tillcast.functions.calendar import is_late
 from tillcast.models.linear import LinearModel
 from tillcast.operators import forecasts, fragments
@@ -23,8 +24,8 @@ from tillcast.sources.stored_table import Load, StoredTable, by_month, by_series
 class Maintained(ABC):
     """A stored ``table`` and the way to update it."""
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column):
-        self.table = StoredTable(spark, location, partition)
+    def __init__(self, spark: SparkSession, location: str, partition: Column, recipe: str = ""):
+        self.table = StoredTable(spark, location, partition, recipe)
 
     @abstractmethod
     def apply(self, rows: DataFrame, load: Load) -> None:
@@ -58,11 +59,17 @@ class DailySales(Maintained):
 
 
 class DerivedTable(Maintained):
-    """A published ``table`` that is recomputed from a compact ``state``, one changed partition at a time."""
+    """A published ``table`` that is recomputed from a compact ``state``, one changed partition at a time.
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column):
-        super().__init__(spark, location, partition)
-        self.state = StoredTable(spark, f"{location}/state", partition)
+    Under a new ``recipe`` the whole table is published again. A new ``state_recipe`` would need rows that the
+    state has let go, and is refused.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, partition: Column, recipe: str = "", state_recipe: str = ""):
+        super().__init__(spark, location, partition, recipe)
+        self.state = StoredTable(spark, f"{location}/state", partition, state_recipe)
+        if self.state.is_outdated():
+            raise InvalidInputError(f"{location} was not built to keep {state_recipe}; choose a new output")
 
     def apply(self, rows: DataFrame, load: Load) -> None:
         self.state.merge(self.summarize(rows), self.combine, load)
@@ -93,8 +100,8 @@ class FragmentCatalog(DerivedTable):
 
     def __init__(self, spark: SparkSession, location: str, rule: FragmentRule = FragmentRule()):
         if rule.max_gap != 1:
-            raise ValueError("A maintained catalog supports only runs of consecutive days")
-        super().__init__(spark, location, by_series())
+            raise InvalidInputError("A maintained catalog supports only runs of consecutive days")
+        super().__init__(spark, location, by_series(), recipe=repr(rule))
         self.rule = rule
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ class EligibleSeries(DerivedTable):
     """
 
     def __init__(self, spark: SparkSession, location: str, more_than: int = ELIGIBLE_AFTER_DAYS):
-        super().__init__(spark, location, by_series())
+        super().__init__(spark, location, by_series(), state_recipe=f"the first {more_than + 1} days known")
         self.more_than = more_than
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -153,7 +160,7 @@ class NextDayForecasts(DerivedTable):
     """
 
     def __init__(self, spark: SparkSession, location: str, model: LinearModel):
-        super().__init__(spark, location, by_series())
+        super().__init__(spark, location, by_series(), repr(model), f"the latest {model.features.lookback} days")
         self.model = model
 
     def summarize(self, rows: DataFrame) -> DataFrame:

@@ -117,6 +117,7 @@ def render_fragment_files(fragments: DataFrame) -> DataFrame:
     header = ",".join(CSV_COLUMNS[name][0] for name in DAILY_COLUMNS)
     days = F.sort_array(F.collect_list(F.struct("ds", F.col("y").cast(MONEY).alias("y"))))
     catalog = name_fragments(renumber_fragments(fragments.groupBy(*FRAGMENT).agg(*run_summary(), days.alias("days"))))
+    # All lines start with the same keys, so those serve as the separator between the lines' other parts.
     line_start = F.concat(F.lit("\n"), F.concat_ws(",", *(csv_text.quote(F.col(key)) for key in SERIES)), F.lit(","))
     line_ends = F.transform("days", lambda day: F.concat_ws(",", day.ds.cast("string"), day.y.cast("string")))
     body = F.concat(F.call_function("array_join", F.array_prepend(line_ends, header), line_start), F.lit("\n"))
@@ -128,7 +129,7 @@ def place_files(files: DataFrame, root: str, path: Column) -> DataFrame:
 
     Spark's writers choose their own file names, so the tasks write these files themselves. Each appears
     whole under its final name, and a retried task writes the same bytes again. The list, with the size
-    ``n_bytes`` in place of ``body``, is stored as ``<root>/_index``.
+    ``n_bytes`` in place of ``body``, is stored as ``<root>/_index/files``.
     """
     spark = files.sparkSession
     uri = filesystem.qualified(spark, root)

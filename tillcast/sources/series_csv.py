@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import MONEY, SERIES
@@ -35,11 +35,18 @@ _ROWS_PER_FILE = 2_000_000
 
 def write_series_csv(rows: DataFrame, location: str, columns: Sequence[str] = DAILY_COLUMNS) -> None:
     """Store ``columns`` of ``rows`` as the new output of ``location``."""
-    headed = rows.select(*(F.col(c).cast(CSV_COLUMNS[c][1]).alias(CSV_COLUMNS[c][0]) for c in columns))
+    checked = rows.withColumns({key: _without_nul(key) for key in SERIES})
+    headed = checked.select(*(F.col(c).cast(CSV_COLUMNS[c][1]).alias(CSV_COLUMNS[c][0]) for c in columns))
     with new_version(rows.sparkSession, location) as version:
         headed.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE).csv(version.folder)
 
 
+def _without_nul(key: str) -> Column:
+    """Fail on the one character that Spark's CSV would drop, since that could merge two series."""
+    failure = F.raise_error(F.lit(f"A {key} holds a NUL character, which CSV cannot store"))
+    return F.when(F.col(key).contains("\0"), failure).otherwise(F.col(key))
+
+
 def read_series_csv(spark: SparkSession, location: str, columns: Sequence[str] = DAILY_COLUMNS) -> DataFrame:
     """Read such files with their declared types, so that a key like ``007`` stays text."""
     schema = ", ".join(" ".join(CSV_COLUMNS[name]) for name in columns)

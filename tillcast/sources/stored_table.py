@@ -43,12 +43,14 @@ class StoredTable:
     so the rows and the knowledge that they were applied appear in one step.
 
     An instance sees the table as it was when opened, plus its own writes. ``partition`` is an integer
-    expression over the table's key, which readers can leave out.
+    expression over the table's key, and ``recipe`` states the settings that shape its rows. Readers can
+    leave both out.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None):
+    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None, recipe: str = ""):
         self.spark = spark
         self.location = location
+        self.recipe = recipe
         self.partition = F.lit(0) if partition is None else partition
         self._latest = latest_version(spark, location) or Version(location, 0, {"partitions": {}, "loads": {}})
 
@@ -64,13 +66,17 @@ class StoredTable:
         """A number that grows with every finished write, starting from 0."""
         return self._latest.number
 
+    def is_outdated(self) -> bool:
+        """Whether the stored rows were made by another recipe."""
+        return self.exists() and self._latest.record["recipe"] != self.recipe
+
     def changed_since(self, version: int) -> list[int]:
         """The partitions whose rows were written after ``version``."""
         return [partition for partition, number in self._holders().items() if number > version]
 
     def mark_of(self, source: str) -> int | None:
-        """The mark of the last load applied from ``source``."""
-        return self._latest.record["loads"].get(source)
+        """The mark of the last load applied from ``source`` under this recipe."""
+        return None if self.is_outdated() else self._latest.record["loads"].get(source)
 
     def has_applied(self, load: Load | None) -> bool:
         """Whether the table already holds the rows of ``load``."""
@@ -134,7 +140,7 @@ class StoredTable:
             return
         loads = self._latest.record["loads"] | ({load.source: load.mark} if load else {})
         schema = rows.drop(_PART).schema.jsonValue()
-        with new_version(self.spark, self.location, schema=schema, loads=loads) as version:
+        with new_version(self.spark, self.location, schema=schema, loads=loads, recipe=self.recipe) as version:
             rows.write.partitionBy(_PART).parquet(version.folder)
             written = filesystem.names_matching(self.spark, version.folder, f"{_PART}=*")
             version.record["partitions"] = kept | {int(name.split("=")[1]): version.number for name in written}
