@@ -35,14 +35,14 @@ def sum_over_tasks(
         yield _pack(work(chunks, TaskContext.get().partitionId(), shared.value))
 
     def add(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield _pack(_total(result for chunk in chunks for result in zip(*chunk.to_pydict().values())))
+        yield _pack(_total(chunks))
 
     results = rows.mapInArrow(run, _RESULT)
     while n_tasks > fan_in:
         n_tasks = math.ceil(n_tasks / fan_in)
         results = deal(results, n_tasks, F.col("task")).mapInArrow(add, _RESULT)
     try:
-        return _total(results.collect())
+        return _total(results.toArrow().to_batches())
     finally:
         shared.destroy()
 
@@ -52,5 +52,6 @@ def _pack(vector: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"task": task, "vector": [np.asarray(vector, float).tobytes()]})
 
 
-def _total(results: Iterable[tuple[int, bytes]]) -> np.ndarray:
-    return sum(np.frombuffer(vector) for _, vector in sorted(results))
+def _total(chunks: Iterable[pa.RecordBatch]) -> np.ndarray:
+    results = sorted((result["task"], result["vector"]) for chunk in chunks for result in chunk.to_pylist())
+    return sum(np.frombuffer(vector) for _, vector in results)
