@@ -65,6 +65,13 @@ def test_a_long_file_does_not_travel_with_each_of_its_windows(spark):
     assert windows.select(F.count_if(oldest("x") == F.col("y") - 50)).first()[0] == 59_950
 
 
+def test_balanced_windows_of_one_file_reach_all_tasks(spark):
+    rows = table(spark, file_of("val", "long", range(10_000)), SPLIT_ROWS)
+    shares = file_windows(rows, 28, 7, balanced=True).groupBy(F.spark_partition_id()).count()
+    total, largest = shares.agg(F.sum("count"), F.max("count")).first()
+    assert total == 10_000 - 34 and largest < total / 4
+
+
 def test_block_number_cuts_at_exact_positions(spark):
     ranged = ordering.with_pooled_ranges(crowded(spark, 5000))
     block = ordering.block_number(ranged, ["ds", "file_name"], lambda n: [0, 17, 17, 2600, n - 1, n])

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillcast.columns import FILE, TRAIN
 from tillcast.models import additive
 from tillcast.models.lstm import LSTM
-from tillcast.models.sequence import network_windows
 from tillcast.models.transformer import TRANSFORMER
 from tillcast.operators import backtest, ordering, scaling, splits
 from tillcast.operators.features import FeatureSet, add_features, add_pooled_features
+from tillcast.operators.windows import file_windows, pooled_windows
 from tillcast.sources.tables import standard_table
 
 _POOLED_ROW = ("split", "pos", "file_name", "ds")
@@ -58,7 +58,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_step_windows_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every 50 consecutive days of a file with the day that follows, unscaled."""
-    windows = network_windows(_rows(spark, data_dir), LSTM)
+    windows = file_windows(_rows(spark, data_dir), LSTM.lookback, LSTM.horizon)
     return windows.selectExpr(*FILE, "ds", "x", "target[0] AS target")
 
 
@@ -66,7 +66,7 @@ def one_step_windows_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled LSTM's input: min-max scaled windows of 50 values and the next, across files."""
     rows = _rows(spark, data_dir)
     scaled = scaling.fit_scaler(rows, LSTM.scaling).transform(rows)
-    windows = network_windows(scaled, LSTM, pooled=True, value="y_scaled")
+    windows = pooled_windows(scaled, LSTM.lookback, LSTM.horizon, value="y_scaled")
     return windows.selectExpr(*_POOLED_ROW, "x", "target[0] AS target")
 
 
@@ -74,7 +74,7 @@ def multi_horizon_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Transformer's input: standardised windows of 28 days and the next seven, within each file."""
     rows = _rows(spark, data_dir)
     scaled = scaling.fit_scaler(rows, TRANSFORMER.scaling).transform(rows)
-    return network_windows(scaled, TRANSFORMER, value="y_scaled").drop("y")
+    return file_windows(scaled, TRANSFORMER.lookback, TRANSFORMER.horizon, value="y_scaled").drop("y")
 
 
 def training_batches(spark: SparkSession, data_dir: str) -> DataFrame:
