@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward_tables, support
 from tests.support import DAILY, SALES, assert_matches_sql, daily_on, moment, rows_of, store, table
-from tillcast.errors import InvalidInputError
+from tillcast.errors import InvalidInputError, MissingInputError
 from tillcast.operators.daily import combine_daily
 from tillcast.operators.fragments import FragmentRule
 from tillcast.plans import incremental
@@ -84,6 +84,20 @@ def test_merged_sales_count_once_however_they_are_divided(spark, awkward_dir, ou
     assert_matches_sql(again.table, awkward_dir, upkeep_sql.MERGE_DAILY_HISTORY)
 
 
+def test_history_can_be_added_after_the_sales(spark, awkward_dir, output):
+    sales, history = table_location(awkward_dir, "till_lines"), table_location(awkward_dir, "daily_history")
+    incremental.merge_daily_sales(spark, sales, output)
+    merged = incremental.merge_daily_sales(spark, sales, output, history)
+    assert_matches_sql(merged.table, awkward_dir, upkeep_sql.MERGE_DAILY_HISTORY)
+
+
+def test_a_job_refuses_the_table_of_another(spark, awkward_dir, output):
+    sales = table_location(awkward_dir, "till_lines")
+    incremental.merge_daily_sales(spark, sales, output)
+    with pytest.raises(InvalidInputError, match="choose a new output"):
+        jobs.track_daily_sales(spark, sales, output)
+
+
 def test_the_catalog_is_refreshed_without_the_old_sales(spark, awkward_dir, tmp_path, output):
     sales, july = awkward_tables.till_lines(), moment(182)
     old = store(spark, [sale for sale in sales if sale[-1] < july], SALES, tmp_path / "old")
@@ -163,6 +177,14 @@ def test_a_new_rule_is_published_from_the_state_unless_it_needs_more(spark, tmp_
         jobs.track_eligibility(spark, source, str(tmp_path / "eligible"), more_than=105)
 
 
+def test_a_stream_explains_a_source_without_parquet(spark, tmp_path, output):
+    with pytest.raises(MissingInputError, match="No Parquet file"):
+        jobs.track_daily_sales(spark, str(tmp_path), output)
+    (tmp_path / "sales.csv").write_text(support.EXPORT_HEADER)
+    with pytest.raises(InvalidInputError, match="holds CSV"):
+        jobs.track_daily_sales(spark, str(tmp_path), output)
+
+
 def test_a_running_stream_takes_in_new_files(spark, tmp_path, output):
     source = store(spark, support.sales_on("a", "b", [0]), SALES, tmp_path / "sales")
     with ThreadPoolExecutor(1) as pool:

@@ -21,7 +21,8 @@ class FeatureTable:
     """``y`` and its history features for every series and day, taken within runs of consecutive days."""
 
     def __init__(self, spark: SparkSession, location: str, features: FeatureSet = FeatureSet()):
-        self.table = StoredTable(spark, location, by_month())
+        self.table = StoredTable(spark, location, by_month(), recipe=repr(features))
+        self.table.require_same_recipe()
         self.features = features
         self.values = ["y", *features.history_names]
 

@@ -56,7 +56,7 @@ def merge_daily_sales(
     until: datetime | None = None,
     n_loads: int = 1,
 ) -> JobResult:
-    """Merge newly arrived raw sales into a stored daily table, which starts as a copy of ``history``.
+    """Merge newly arrived raw sales into a stored daily table, which also takes in ``history`` once.
 
     ``action`` tells whether a day is ``kept`` from the history, ``inserted`` by the sales, or ``updated``.
     """
@@ -71,9 +71,14 @@ def merge_daily_sales(
         return days.groupBy(*SERIES, "ds").agg(totals, merged.otherwise("updated").alias("action"))
 
     arrivals = Arrivals(tables.read_table(spark, source, tables.ARRIVING_SALES), "loaded_at", until, n_loads)
-    table = StoredTable(spark, output, by_month())
-    if history and not table.exists():
-        table.replace(labelled(read_daily(spark, history), "kept"))
+    table = StoredTable(spark, output, by_month(), recipe="merged daily totals")
+    table.require_same_recipe()
+    if history:
+        kept, load = labelled(read_daily(spark, history), "kept"), Load("history")
+        if table.exists():
+            table.merge(kept, add_up, load)
+        else:
+            table.replace(kept, load=load)
     for sales, load in arrivals.pending(table):
         table.merge(labelled(daily_totals(sales), "inserted"), add_up, load)
     return finish("merge daily sales", table.read(), complete_until=arrivals.until)
@@ -108,7 +113,8 @@ def upsert_forecasts(
 ) -> JobResult:
     """Keep each model's newest prediction per series and day, as forecasts arrive late, twice or reissued."""
     arrivals = Arrivals(tables.read_table(spark, source, tables.ISSUED_FORECASTS), "issued_at", until, n_loads)
-    table = StoredTable(spark, output, by_month())
+    table = StoredTable(spark, output, by_month(), recipe="the newest predictions")
+    table.require_same_recipe()
     for forecasts, load in arrivals.pending(table):
         table.merge(newest_predictions(explode_predictions(forecasts)), newest_predictions, load)
     return finish("upsert forecasts", table.read(), complete_until=arrivals.until)

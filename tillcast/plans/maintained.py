@@ -36,7 +36,8 @@ class DailySales(Maintained):
     """Daily totals with their line counts and lateness. A late row corrects the day it was sold on."""
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, by_month())
+        super().__init__(spark, location, by_month(), recipe="daily sales with their lateness")
+        self.table.require_same_recipe()
 
     def apply(self, rows: DataFrame, load: Load) -> None:
         days = dated_sales(rows).groupBy(*SERIES, "ds")
@@ -68,8 +69,7 @@ class DerivedTable(Maintained):
     def __init__(self, spark: SparkSession, location: str, partition: Column, recipe: str = "", state_recipe: str = ""):
         super().__init__(spark, location, partition, recipe)
         self.state = StoredTable(spark, f"{location}/state", partition, state_recipe)
-        if self.state.is_outdated():
-            raise InvalidInputError(f"{location} was not built to keep {state_recipe}; choose a new output")
+        self.state.require_same_recipe()
 
     def apply(self, rows: DataFrame, load: Load) -> None:
         self.state.merge(self.summarize(rows), self.combine, load)
@@ -101,7 +101,7 @@ class FragmentCatalog(DerivedTable):
     def __init__(self, spark: SparkSession, location: str, rule: FragmentRule = FragmentRule()):
         if rule.max_gap != 1:
             raise InvalidInputError("A maintained catalog supports only runs of consecutive days")
-        super().__init__(spark, location, by_series(), recipe=repr(rule))
+        super().__init__(spark, location, by_series(), repr(rule), state_recipe="all runs")
         self.rule = rule
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -180,7 +180,7 @@ class MonthlyErrors(DerivedTable):
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, by_month("month_start"))
+        super().__init__(spark, location, by_month("month_start"), state_recipe="predictions and actuals")
 
     @staticmethod
     def delivery(issued: DataFrame, daily: DataFrame) -> DataFrame:

@@ -42,7 +42,8 @@ def extend_split_assignment(spark: SparkSession, source: str, output: str, rule:
 
     A name keeps the split that is stored for it in ``output``, or else that of the folder it lies in.
     """
-    stored = StoredTable(spark, output)
+    stored = StoredTable(spark, output, recipe="a split assignment")
+    stored.require_same_recipe()
     placement = splits.current_placement(fragment_files.read_fragment_files(spark, source))
     if stored.exists():
         placement = placement.join(stored.read(), "file_name", "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillcast.columns import SERIES
-from tillcast.errors import MissingInputError
+from tillcast.errors import InvalidInputError, MissingInputError
 from tillcast.functions.calendar import month_number
 from tillcast.session import cached, local_table
 from tillcast.sources import filesystem
@@ -53,6 +53,8 @@ class StoredTable:
         self.recipe = recipe
         self.partition = F.lit(0) if partition is None else partition
         self._latest = latest_version(spark, location) or Version(location, 0, {"partitions": {}, "loads": {}})
+        if "partitions" not in self._latest.record:
+            raise InvalidInputError(f"{location} holds the output of another kind of job")
 
     def _holders(self) -> dict[int, int]:
         """For each partition, the version that holds its current rows."""
@@ -66,17 +68,21 @@ class StoredTable:
         """A number that grows with every finished write, starting from 0."""
         return self._latest.number
 
-    def is_outdated(self) -> bool:
-        """Whether the stored rows were made by another recipe."""
+    def _is_outdated(self) -> bool:
         return self.exists() and self._latest.record["recipe"] != self.recipe
 
+    def require_same_recipe(self) -> None:
+        """Fail if the stored rows were made by another recipe, so that new rows could not be added to them."""
+        if self._is_outdated():
+            raise InvalidInputError(f"{self.location} was not built to keep {self.recipe}; choose a new output")
+
     def changed_since(self, version: int) -> list[int]:
         """The partitions whose rows were written after ``version``."""
         return [partition for partition, number in self._holders().items() if number > version]
 
     def mark_of(self, source: str) -> int | None:
         """The mark of the last load applied from ``source`` under this recipe."""
-        return None if self.is_outdated() else self._latest.record["loads"].get(source)
+        return None if self._is_outdated() else self._latest.record["loads"].get(source)
 
     def has_applied(self, load: Load | None) -> bool:
         """Whether the table already holds the rows of ``load``."""

@@ -3,10 +3,11 @@
 from collections.abc import Mapping
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillcast.errors import InvalidInputError
+from tillcast.errors import InvalidInputError, MissingInputError
 from tillcast.sources import filesystem
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.versions import current_version, new_version
@@ -90,13 +91,22 @@ def read_table(spark: SparkSession, location: str, layout: Mapping[str, str] | N
     elif "schema" in version.record:
         schema = T.StructType.fromJson(version.record["schema"])
         rows = spark.read.schema(schema).parquet(filesystem.literal(version.folder)).select(*schema.names)
-    elif _holds_csv(spark, version.folder):
-        raise InvalidInputError(f"{location} holds CSV, but this job reads Parquet")
     else:
-        rows = spark.read.parquet(filesystem.literal(version.folder))
+        rows = _read_plain_parquet(spark, version.folder)
     return select_layout(rows, layout, location) if layout else rows
 
 
+def _read_plain_parquet(spark: SparkSession, path: str) -> DataFrame:
+    if _holds_csv(spark, path):
+        raise InvalidInputError(f"{path} holds CSV, but this job reads Parquet")
+    try:
+        return spark.read.parquet(filesystem.literal(path))
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise MissingInputError(f"No Parquet file in {path}") from error
+        raise
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a folder of the standard tables keeps the table ``name``."""
     return f"{data_dir}/{name}.parquet"
