@@ -1,11 +1,11 @@
 """Small metadata operations on any file system that the session's Hadoop settings can reach."""
 
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,18 +97,21 @@ def make_folder(spark: SparkSession, location: str) -> None:
     filesystem.mkdirs(path)
 
 
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The folder that the session names as shared by all its executors, if any."""
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a single-machine session may fall back to a temporary folder when the setting is absent.
+    A single-process session may go without the setting. It then uses its own folder, which Spark clears on stopping.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    root = checkpoint_root(spark)
     if root is None:
         if not is_local(spark):
             raise TillcastError("Set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tillcast-"))
-        root = context.getCheckpointDir()
+        root = f"file:{SparkFiles.getRootDirectory()}"
     return f"{root.rstrip('/')}/tillcast/{purpose}-{uuid.uuid4().hex}"
 
 

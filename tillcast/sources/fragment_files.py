@@ -1,13 +1,8 @@
 """Folders that hold one small CSV file per fragment, seen as a table ``(folder, file_name, body)``."""
 
-import os
-import posixpath
-import uuid
 from collections.abc import Iterator
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +11,7 @@ from tillcast.functions import csv_text
 from tillcast.functions.naming import is_csv_name
 from tillcast.operators.fragments import FragmentRule, name_fragments, renumber_fragments, run_summary
 from tillcast.session import spread, task_count
-from tillcast.sources import filesystem, tables
+from tillcast.sources import filesystem, tables, task_files
 from tillcast.sources.series_csv import CSV_COLUMNS, DAILY_COLUMNS
 from tillcast.sources.versions import current_path
 
@@ -28,9 +23,6 @@ _CONVERSIONS = {
     "y": csv_text.finite_number,
 }
 
-# File systems that PyArrow knows under another scheme than Hadoop does.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 def read_fragment_files(spark: SparkSession, location: str) -> DataFrame:
     """The CSV files of a folder tree, or of a Parquet table of files. ``folder`` is empty at the top.
@@ -132,15 +124,15 @@ def place_files(files: DataFrame, root: str, path: Column) -> DataFrame:
     ``n_bytes`` in place of ``body``, is stored as ``<root>/_index/files``.
     """
     spark = files.sparkSession
-    uri = filesystem.qualified(spark, root)
+    uri = task_files.shared_uri(spark, root)
     listed = [name for name in files.columns if name != "body"]
     schema = files.select(*listed, F.lit(0).cast("long").alias("n_bytes")).schema
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _arrow_filesystem(uri)
+        store, base = task_files.open_store(uri)
         for batch in batches:
             paths, bodies = batch["path"].to_pylist(), batch["body"].to_pylist()
-            sizes = [_write_file(store, f"{base}/{relative}", body) for relative, body in zip(paths, bodies)]
+            sizes = [task_files.write_whole(store, f"{base}/{name}", body) for name, body in zip(paths, bodies)]
             yield batch.select(listed).append_column("n_bytes", pa.array(sizes, pa.int64()))
 
     to_write = files.withColumns({"path": path, "body": F.col("body").cast("binary")})
@@ -148,19 +140,3 @@ def place_files(files: DataFrame, root: str, path: Column) -> DataFrame:
     # The task count is explicit because creating a file costs far more than its few bytes suggest.
     to_write.repartition(task_count(spark), "path").mapInArrow(write, schema).write.parquet(f"{root}/_index/files")
     return spark.read.schema(schema).parquet(filesystem.literal(f"{root}/_index/files"))
-
-
-def _arrow_filesystem(uri: str) -> tuple[FileSystem, str]:
-    scheme, rest = uri.split(":", 1)
-    if scheme == "file":
-        return LocalFileSystem(), os.path.normpath(rest)
-    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
-
-
-def _write_file(store: FileSystem, path: str, body: bytes) -> int:
-    pending = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.pending")
-    with store.open_output_stream(pending, compression=None) as stream:
-        stream.write(body)
-        size = stream.tell()
-    store.move(pending, path)
-    return size
