@@ -19,6 +19,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """:func:`or_empty` with U+FFFD for bytes that are not UTF-8, which Spark can hold but Python cannot."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """Make ``id_column`` a key, and warn if that takes any change.
 

@@ -4,13 +4,21 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quali
 (item_id, text) and ``pages`` (page_id, url, html). Each report applies one operator to a whole table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm import classifiers, pii, warc
+from tillcast.llm.decontamination import flag_contaminated
 from tillcast.llm.exact_dedup import exact_duplicates
+from tillcast.llm.html_text import extract_main_text
 from tillcast.llm.jaccard_join import near_duplicates
 from tillcast.llm.mixing import plan_mix
+from tillcast.llm.quality import train_quality
 from tillcast.llm.suffix_dedup import remove_repeats
+from tillcast.llm.toxicity import train_toxicity
+from tillcast.sources.filesystem import scratch_folder
 from tillcast.sources.tables import read_table, table_location
 
 
@@ -19,6 +27,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_location(data_dir, name))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it quotes the benchmark, how many items, and how much of the most quoted one."""
+    return flag_contaminated(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the first document with the same text but for white space, and the size of that group."""
     return exact_duplicates(corpus_table(spark, data_dir, "documents"))
@@ -43,3 +56,52 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: the counts and a digest of its plain identifiers, and all its spans, disguised ones too."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("plain", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    found = pii.find_personal_data(corpus_table(spark, data_dir, "documents"))
+    return found.withColumn("plain", F.filter("spans", lambda span: ~span.disguised)).select(
+        "doc_id",
+        *map(count, pii.KINDS),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a fresh WARC archive, and describe each record as it is read back."""
+    location = scratch_folder(spark, "web-archive")
+    warc.write_archive(corpus_table(spark, data_dir, "pages"), location)
+    records = warc.read_records(spark, location)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality, with a third of the labels held out of training."""
+    return _held_out_scores(spark, data_dir, train_quality, classifiers.in_fold(3, 1))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's toxicity, with a fifth of the labels held out of training."""
+    return _held_out_scores(spark, data_dir, train_toxicity, classifiers.in_fold(5, 0))
+
+
+def _held_out_scores(
+    spark: SparkSession, data_dir: str, train: Callable[[DataFrame, DataFrame], classifiers.TextModel], held_out: Column
+) -> DataFrame:
+    docs = corpus_table(spark, data_dir, "documents")
+    model = train(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
+    return classifiers.classify(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return extract_main_text(corpus_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
