@@ -11,7 +11,7 @@ from tillcast.llm.exact_dedup import confirm_copies, exact_duplicates
 @pytest.mark.parametrize("fan_in, levels", [(4, 2), (2, 3)])
 def test_groups_match_a_dictionary(spark, fan_in, levels):
     long = prose(1, 200_000)
-    texts = [None, "", " ", "\n\t", "a b", "a  b", "a\x0b\rb", " a b", "A b", "a b", long, long + "!", long]
+    texts = [None, "", " ", "\n\t", "a b", "a  b", "a\x0b\rb", " a b", "A b", "a\u00a0b", long, long + "!", long]
     texts += ["hot text"] * 300 + [prose(seed % 200, 3) for seed in range(500)]
     plain = [re.sub(r"[\x20\x09-\x0D]+", " ", text or "") for text in texts]
     expected = {

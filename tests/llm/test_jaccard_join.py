@@ -41,7 +41,7 @@ def test_crowded_buckets_chains_and_odd_texts(spark):
     base, chain, long = prose(1, 120), prose(2, 400).split(), prose(3, 60_000)
     texts = [edited(base, seed, seed % 5) for seed in range(90)]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
-    texts += [None, "", " \t\n", None, "One", "oNE ", "a b", "A\x0bb", "a b", "É", "é", "x " * 50, "x " * 5, "x x"]
+    texts += [None, "", " \t\n", None, "One", "oNE ", "a b", "A\x0bb", "a\u00a0b", "É", "é", "x " * 50, "x " * 5, "x x"]
     texts += ["1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6", long, edited(long, 4, 50)]
     random.Random(0).shuffle(texts)
     texts = {7 * number - 100: text for number, text in enumerate(texts)}

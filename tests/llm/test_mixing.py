@@ -41,7 +41,7 @@ def test_the_report_meets_every_target(spark, data_dir):
 
 def test_hot_null_and_wordless_sources_under_any_partitioning(spark):
     rng = random.Random(1)
-    sources = rng.choices(["hot", "Z", "é", "\U0001f600", "￮", "", None], [9, 1, 1, 1, 1, 1, 3], k=900) + ["blank"]
+    sources = rng.choices(["hot", "Z", "é", "\U0001f600", "\uffee", "", None], [9, 1, 1, 1, 1, 1, 3], k=900) + ["blank"]
     texts = [rng.choice([None, "", "w\t" * rng.randint(1, 80), "w " * 30]) for _ in range(900)] + [" \n"]
     plan = plan_mix(documents(spark, texts, sources))
     assert_on_target(plan)

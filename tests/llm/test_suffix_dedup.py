@@ -67,4 +67,4 @@ def test_dense_repeats_under_other_settings(spark, length, bucket_pieces):
 
 def test_a_character_cut_in_two_leaves_valid_text(spark):
     found = by_id(remove_repeats(documents(spark, ["12345678é", "12345678ñ"]), Repeats(8)))
-    assert (bytes(found[0].kept), found[0].text) == ("é".encode()[1:], "�")
+    assert (bytes(found[0].kept), found[0].text) == ("é".encode()[1:], "\ufffd")

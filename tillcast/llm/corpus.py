@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 _LOG = logging.getLogger(__name__)
 _ROWS_DECODED_AT_ONCE = 128
+_BROADCAST_ROWS = 1_000_000
 
 
 def or_empty(text: Column | str) -> Column:
@@ -42,9 +43,17 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return without_ids(rows.where(key.isNotNull()), faulty, id_column).unionByName(chosen)
 
 
+def broadcast_if_few(narrow: DataFrame) -> DataFrame:
+    """Mark stored rows of a few numbers for broadcast if a count shows them to be few, which spares shuffling texts.
+
+    Beyond that the join shuffles both sides, with the same result.
+    """
+    return F.broadcast(narrow) if narrow.count() <= _BROADCAST_ROWS else narrow
+
+
 def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows whose id is not in ``unwanted``, with their columns in the same order."""
-    ids = unwanted.select(id_column).alias("unwanted")
+    ids = broadcast_if_few(unwanted.select(id_column)).alias("unwanted")
     return rows.alias("given").join(ids, F.col(f"given.{id_column}") == F.col(f"unwanted.{id_column}"), "left_anti")
 
 

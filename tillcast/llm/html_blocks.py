@@ -28,6 +28,8 @@ _FURNITURE_NAMES = frozenset(
 _HEADER_NAMES = frozenset("header masthead".split())
 _ARTICLE_NAME = re.compile(r"(?<![\w-])(?:main|article|(?:article|entry|main|post|story)[-_]?(?:body|content|text))(?![\w-])")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -68,7 +70,7 @@ class _Context(NamedTuple):
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and white space collapsed."""
     segmenter = _Segmenter()
-    segmenter.feed(html)
+    segmenter.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     segmenter.close()
     segmenter.end_block()
     return segmenter.blocks

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import InvalidInputError
-from tillcast.llm.corpus import one_row_per_id, or_empty
+from tillcast.llm.corpus import broadcast_if_few, one_row_per_id, or_empty
 from tillcast.llm.scratch import Store, stored, workspace
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -59,8 +59,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), priority: Column
     """The mix of :func:`plan_mix`: one row per copy, numbered from 1 in ``copy_no``, which replaces such a column."""
     docs = one_row_per_id(docs)
     plan = _plan(docs, mixture, priority).where(F.col("copies") > 0)
-    copies = plan.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy_no"))
-    return docs.drop("copy_no").join(copies, "doc_id")
+    chosen = docs.drop("copy_no").join(broadcast_if_few(plan.selectExpr("doc_id", "copies AS copy_no")), "doc_id")
+    return chosen.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.col("copy_no"))))
 
 
 def _plan(docs: DataFrame, mixture: Mixture, priority: Column | None) -> DataFrame:

@@ -113,7 +113,7 @@ def _plain_at(match: re.Match) -> str:
 
 
 DEOBFUSCATION = (
-    Transducer(re.compile("[^\x00-\x9f\xc0-ɏ]"), _plain_character),
+    Transducer(re.compile("[^\x00-\x9f\xc0-\u024f]"), _plain_character),
     Transducer(re.compile(rf"\b{_DIGIT}(?:(?:, |[ -])?{_DIGIT})*\b", re.IGNORECASE), _plain_digits),
     Transducer(re.compile(r"(?:plus|Plus|PLUS)(?<!\w....) ?(?=[0-9])"), lambda _: "+"),
     Transducer(
