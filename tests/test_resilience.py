@@ -12,7 +12,7 @@ from tillcast.errors import TillcastError
 from tillcast.models import training
 from tillcast.models.transformer import TRANSFORMER
 from tillcast.plans import splitting
-from tillcast.sources import filesystem, fragment_files
+from tillcast.sources import filesystem, task_files
 from tillcast.sources.tables import standard_table
 
 
@@ -40,7 +40,7 @@ def test_retried_shards_train_to_the_same_errors(spark, small_data_dir, tmp_path
 
 def test_retried_tasks_place_and_list_each_file_once(spark, tmp_path, output, monkeypatch):
     source = store(spark, [("", f"{number}.csv", str(number)) for number in range(40)], FILES, tmp_path / "files")
-    fail_first_attempts(monkeypatch, fragment_files, "_write_file", tmp_path / "died")
+    fail_first_attempts(monkeypatch, task_files, "write_whole", tmp_path / "died")
     result = splitting.split_fragment_files(spark, source, output)
     placed = sorted(int(path.read_text()) for path in Path(result.report["folder"]).glob("*/*.csv"))
     assert (tmp_path / "died").exists() and placed == list(range(40)) and result.table.count() == 40
@@ -60,3 +60,11 @@ def test_a_cluster_must_name_a_shared_scratch_folder():
     assert filesystem.scratch_folder(shared, "test").startswith("hdfs:///scratch/tillcast/test-")
     with pytest.raises(TillcastError, match="spark.checkpoint.dir"):
         filesystem.scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "test")
+
+
+def test_a_cluster_refuses_local_outputs_outside_its_shared_folder(spark, tmp_path, output, monkeypatch):
+    source = store(spark, [("", "a.csv", "")], FILES, tmp_path / "files")
+    monkeypatch.setattr(task_files, "is_local", lambda _: False)
+    with pytest.raises(TillcastError, match="executors of a cluster do not share"):
+        splitting.split_fragment_files(spark, source, output)
+    assert splitting.split_fragment_files(spark, source, filesystem.scratch_folder(spark, "test")).table.count() == 1

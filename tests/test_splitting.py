@@ -59,6 +59,28 @@ def test_files_are_placed_whole_and_a_rerun_starts_afresh(spark, awkward_dir, ou
     assert {file.file_name: file.n_bytes for file in listed} == {n: len(body.encode()) for n, body in waiting.items()}
 
 
+def test_a_real_folder_with_hidden_and_empty_files_equals_its_table(spark, tmp_path, output):
+    bodies = {name: awkward_tables.body(range(n)) for n, name in enumerate(("x.csv", "_x.csv", ".x.CSV"), start=1)}
+    files = [
+        (folder, name, body)
+        for folder in ("", "train", "val", "test", "train/old", "_archive")
+        for name, body in (bodies | {"empty.csv": "", "x.txt": "not a fragment"}).items()
+    ]
+    real = tmp_path / "real [1] 50%"
+    for folder, name, body in files:
+        (real / folder).mkdir(parents=True, exist_ok=True)
+        (real / folder / name).write_text(body)
+    from_folder, from_table = (
+        [
+            rows_of(splitting.split_fragment_files(spark, source, f"{output}/splits").table),
+            rows_of(splitting.read_split_folders(spark, source).table),
+            rows_of(splitting.validate_fragment_files(spark, source, f"{output}/findings").table),
+        ]
+        for source in (str(real), store(spark, files, FILES, tmp_path / "table"))
+    )
+    assert from_folder == from_table and list(map(len, from_folder)) == [4, 18, 24]
+
+
 def test_extending_never_changes_an_assignment(spark, tmp_path, output):
     source = store(spark, awkward_tables.fragment_files(), FILES, tmp_path / "files")
     first = splitting.extend_split_assignment(spark, source, output).table

@@ -6,6 +6,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -13,15 +14,16 @@ from pyspark.sql import functions as F
 from tests import awkward_tables, support
 from tests.support import DAILY, SALES, assert_matches_sql, daily_on, moment, rows_of, store, table
 from tillcast.errors import InvalidInputError, MissingInputError
+from tillcast.models.linear import LinearModel
 from tillcast.operators.daily import combine_daily
 from tillcast.operators.fragments import FragmentRule
-from tillcast.plans import incremental
+from tillcast.plans import incremental, maintained
 from tillcast.plans.feature_table import FeatureTable
 from tillcast.queries import upkeep_sql
 from tillcast.sources import filesystem
 from tillcast.sources.stored_table import Load, StoredTable, by_month
 from tillcast.sources.tables import read_table, table_location
-from tillcast.sources.versions import version_numbers
+from tillcast.sources.versions import version_folder, version_numbers
 from tillcast.streaming import jobs
 from tillcast.streaming.runner import Pace
 
@@ -84,6 +86,83 @@ def test_merged_sales_count_once_however_they_are_divided(spark, awkward_dir, ou
     assert_matches_sql(again.table, awkward_dir, upkeep_sql.MERGE_DAILY_HISTORY)
 
 
+@pytest.mark.parametrize(
+    ("job", "schema", "stored"),
+    [
+        (incremental.merge_daily_sales, SALES, ""),
+        (incremental.refresh_fragments, SALES, "/catalog"),
+        (incremental.refresh_features, SALES, ""),
+        (incremental.upsert_forecasts, support.FORECASTS, ""),
+    ],
+    ids=["daily", "fragments", "features", "forecasts"],
+)
+def test_a_later_file_with_equal_and_older_stamps_counts_once(spark, tmp_path, output, job, schema, stored):
+    for piece in in_pieces(awkward_tables.till_lines() if schema == SALES else awkward_tables.issued_forecasts(), 2):
+        source = store(spark, piece, schema, tmp_path / "source")
+        job(spark, source, output)
+    assert job(spark, source, output).report["loads"] == 2
+    job(spark, source, str(tmp_path / "rebuilt"))
+    assert rows_of(read_table(spark, output + stored)) == rows_of(read_table(spark, f"{tmp_path}/rebuilt{stored}"))
+
+
+def test_a_rewritten_source_is_not_counted_twice(spark, tmp_path, output):
+    def merge(name: str, days) -> list[tuple]:
+        source = store(spark, support.sales_on("a", "b", days), SALES, tmp_path / name)
+        return rows_of(incremental.merge_daily_sales(spark, source, output).table, "y")
+
+    assert merge("first", range(3)) == [(1,)] * 3
+    assert merge("grown", range(5)) == [(1,)] * 5
+    assert merge("grown again", range(6)) == [(1,)] * 6
+    with pytest.raises(InvalidInputError, match="rewritten with other rows"):
+        merge("amended", [*range(7), 2])
+
+
+def test_an_unfinished_load_needs_its_files(spark, tmp_path, output, monkeypatch):
+    sources = iter([store(spark, support.sales_on("a", "b", [d]), SALES, tmp_path / str(d)) for d in (0, 1)])
+    with pytest.raises(MissingInputError, match="An unfinished load needs"):
+        run_with_a_crash(lambda: incremental.merge_daily_sales(spark, next(sources), output), monkeypatch, 1)
+
+
+def rows_last_written(stored: StoredTable) -> int:
+    files = Path(version_folder(stored.location, stored.version())).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_one_night_writes_only_what_it_changes(spark, awkward_dir, tmp_path):
+    model = LinearModel.from_table(read_table(spark, table_location(awkward_dir, "model_weights")))
+    history = [sale for n in range(20) for sale in support.sales_on(str(n), "b", [d for d in range(360) if d % 120])]
+    night = [sale for n in range(3) for sale in support.sales_on(str(n), "b", [360])]
+    for target in (
+        maintained.FragmentCatalog(spark, str(tmp_path / "catalog")),
+        maintained.EligibleSeries(spark, str(tmp_path / "eligible")),
+        maintained.NextDayForecasts(spark, str(tmp_path / "next day"), model),
+    ):
+        for number, sales in enumerate((history, night)):
+            target.apply(table(spark, sales, SALES), Load("night", number))
+        assert rows_last_written(target.state) <= 2 * len(night)
+        assert rows_last_written(target.table) == 2 * len(night)
+        assert target.table.read().count() == (60 if isinstance(target, maintained.FragmentCatalog) else 20)
+
+
+def test_one_actual_day_adds_one_row_to_the_state_of_the_errors(spark, awkward_dir, output):
+    errors = maintained.MonthlyErrors(spark, output)
+    issued = table(spark, awkward_tables.issued_forecasts(), support.FORECASTS)
+    *history, last = awkward_tables.daily_history()
+    for number, days in enumerate((history, [last])):
+        errors.apply(errors.delivery(issued, table(spark, days, DAILY)), Load("night", number))
+    assert rows_last_written(errors.state) == 1
+    assert_matches_sql(errors.table.read(), awkward_dir, upkeep_sql.STREAM_FORECAST_ERRORS)
+
+
+def test_many_deliveries_are_united_into_few_partitions(spark, awkward_dir, output):
+    eligible = maintained.EligibleSeries(spark, output)
+    first, *few = in_pieces(awkward_tables.till_lines(), 40)
+    for number, piece in enumerate([first + [sale for piece in few[8:] for sale in piece], *few[:8]]):
+        eligible.apply(table(spark, piece, SALES), Load("night", number))
+    assert sorted(eligible.state.changed_since(0)) == sorted(eligible.table.changed_since(0)) == [8, 9]
+    assert_matches_sql(read_table(spark, output), awkward_dir, upkeep_sql.STREAM_SERIES_ELIGIBILITY)
+
+
 def test_history_can_be_added_after_the_sales(spark, awkward_dir, output):
     sales, history = table_location(awkward_dir, "till_lines"), table_location(awkward_dir, "daily_history")
     incremental.merge_daily_sales(spark, sales, output)
@@ -230,3 +309,16 @@ def test_csv_files_are_ingested_as_they_are_dropped_into_a_folder(spark, tmp_pat
         result = jobs.ingest_exports(spark, str(inbox), output)
     assert rows_of(result.table) == [("50%+.CSV", 1, 0, 1, 2.5), ("first one.csv", 1, 0, 1, 2.5)]
     assert rows_of(read_table(spark, f"{output}/quarantine"), "line_no", "reason") == [(4, "bad_shape")] * 2
+
+
+def test_the_stream_takes_hidden_files_and_quarantines_reordered_ones(spark, tmp_path):
+    record, swapped = "1,2024-01-01,B,F,a,2,99.50", "Ticket,Fecha,Familia,Sucursal,Articulo,Venta neta s/IVA,Cantidad"
+    headers = {"_hidden.csv": support.EXPORT_HEADER, "swapped.csv": swapped}
+    (tmp_path / "inbox").mkdir()
+    for name, header in headers.items():
+        (tmp_path / "inbox" / name).write_text(f"{header}\n{record}\n")
+    lines = [(name, number, line) for name, header in headers.items() for number, line in enumerate((header, record), 1)]
+    for source in (str(tmp_path / "inbox"), store(spark, lines, support.EXPORT_LINES, tmp_path / "lines")):
+        result = jobs.ingest_exports(spark, source, f"{source} out")
+        assert rows_of(result.table) == [("_hidden.csv", 1, 0, 0, 99.5), ("swapped.csv", 0, 0, 1, 0)]
+        assert rows_of(read_table(spark, f"{source} out/quarantine")) == [("swapped.csv", 2, record, "bad_header")]

@@ -5,6 +5,8 @@ must account for every line check the text with these expressions first. The pat
 so a field of any length is matched in one pass.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,16 @@ def has_fields(line: Column, count: int) -> Column:
     return _matches(line, rf"{_FIELD}(?:,{_FIELD}){{{count - 1}}}")
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether ``line`` is any number of well-quoted fields."""
+    return ~line.contains('"') | _matches(line, rf"{_FIELD}(?:,{_FIELD})*+")
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of a text, which may end in LF or CRLF."""
+    return F.when(text.contains("\r"), F.split(text, "\r?\n")).otherwise(F.split(text, "\n"))
+
+
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line whose number of fields is not known beforehand."""
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"))
@@ -52,9 +64,9 @@ def quote(text: Column) -> Column:
     return F.when(text.rlike(r'[",\r\n]|\A\z'), quoted).otherwise(text)
 
 
-def null_if_token(text: Column) -> Column:
+def null_if_token(text: Column, tokens: Sequence[str] = NULL_TOKENS) -> Column:
     """Null where ``text`` is one of the spellings of a missing value."""
-    return F.when(~text.isin(*NULL_TOKENS), text)
+    return F.when(~text.isin(*tokens), text)
 
 
 def strict_date(text: Column, allow_time: bool = False) -> Column:
@@ -63,9 +75,9 @@ def strict_date(text: Column, allow_time: bool = False) -> Column:
     return F.when(_matches(text, pattern), text.substr(1, 10).try_cast("date"))
 
 
-def plain_number(text: Column, number_type: str) -> Column:
-    """The value of digits with at most a minus sign and a decimal point, if the type holds it; otherwise null."""
-    return F.when(_matches(text, _PLAIN_NUMBER), text.try_cast(number_type))
+def is_plain_number(text: Column) -> Column:
+    """Whether ``text`` is digits with at most a minus sign and a decimal point."""
+    return _matches(text, _PLAIN_NUMBER)
 
 
 def finite_number(text: Column) -> Column:

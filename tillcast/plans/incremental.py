@@ -1,52 +1,30 @@
 """Nightly jobs that bring stored tables up to date with the rows that have arrived since their last run.
 
-Each table remembers the arrival time up to which it is complete. A job applies the rows that arrived
-from then until just before ``until``, by default all of them. So running it twice, or again after a
-stop, counts every row once. No row may later appear with an arrival time before an applied ``until``.
+A job applies the rows that arrived before ``until``, by default all, and that no earlier run took. A ledger in its
+output tells these apart by source file (see :mod:`tillcast.sources.ledger`). So running a job twice, or again after
+a stop, counts every row once, and a file that turns up late counts whatever its arrival times say.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.columns import MONEY, SERIES
 from tillcast.operators.daily import daily_totals
+from tillcast.operators.features import FeatureSet
 from tillcast.operators.forecasts import explode_predictions, newest_predictions
-from tillcast.operators.fragments import compare_catalogs
+from tillcast.operators.fragments import compare_catalogs, days_as_runs
 from tillcast.plans.feature_table import FeatureTable
 from tillcast.plans.maintained import DailySales, FragmentCatalog
 from tillcast.plans.result import JobResult, finish
+from tillcast.session import cached
 from tillcast.sources import tables
+from tillcast.sources.ledger import Arrivals
 from tillcast.sources.series_csv import read_daily
 from tillcast.sources.stored_table import Load, StoredTable, by_month
 
-_TICK = timedelta(microseconds=1)
-
-
-class Arrivals:
-    """The rows that arrived before ``until``, divided into ``n_loads`` equally long spans of arrival time."""
-
-    def __init__(self, rows: DataFrame, column: str, until: datetime | None = None, n_loads: int = 1):
-        if n_loads < 1:
-            raise ValueError(f"n_loads must be at least 1, not {n_loads}")
-        self.rows, self.column = rows, column
-        self.time = F.col(column).cast("timestamp_ntz")
-        first, last = rows.agg(F.min(self.time), F.max(self.time)).first()
-        self.until = until or (last + _TICK if last else datetime.min)
-        first = min(first or self.until, self.until)
-        self.ends = [self.until - (self.until - first) * later // n_loads for later in reversed(range(n_loads))]
-
-    def pending(self, table: StoredTable) -> Iterator[tuple[DataFrame, Load]]:
-        """The loads that ``table`` lacks. Each must be applied to it before the next is taken."""
-        for end in self.ends:
-            load = Load(self.column, (end - datetime.min) // _TICK)
-            if not table.has_applied(load):
-                start = datetime.min + (table.mark_of(self.column) or 0) * _TICK
-                low, high = (F.lit(time.isoformat()).cast("timestamp_ntz") for time in (start, end))
-                yield self.rows.where((self.time >= low) & (self.time < high)), load
-
 
 def merge_daily_sales(
     spark: SparkSession,
@@ -70,9 +48,9 @@ def merge_daily_sales(
         totals = F.sum("y").cast(MONEY).alias("y")
         return days.groupBy(*SERIES, "ds").agg(totals, merged.otherwise("updated").alias("action"))
 
-    arrivals = Arrivals(tables.read_table(spark, source, tables.ARRIVING_SALES), "loaded_at", until, n_loads)
     table = StoredTable(spark, output, by_month(), recipe="merged daily totals")
     table.require_same_recipe()
+    arrivals = _arriving_sales(spark, source, output, until, n_loads)
     if history:
         kept, load = labelled(read_daily(spark, history), "kept"), Load("history")
         if table.exists():
@@ -81,40 +59,50 @@ def merge_daily_sales(
             table.replace(kept, load=load)
     for sales, load in arrivals.pending(table):
         table.merge(labelled(daily_totals(sales), "inserted"), add_up, load)
-    return finish("merge daily sales", table.read(), complete_until=arrivals.until)
+    return finish("merge daily sales", table.read(), loads=arrivals.n_loads())
 
 
 def refresh_fragments(spark: SparkSession, source: str, output: str, until: datetime | None = None) -> JobResult:
     """Update ``<output>/daily`` and ``<output>/catalog`` from newly arrived sales, and list what changed."""
-    arrivals = Arrivals(tables.read_table(spark, source, tables.ARRIVING_SALES), "loaded_at", until)
     daily, catalog = DailySales(spark, f"{output}/daily"), FragmentCatalog(spark, f"{output}/catalog")
+    arrivals = _arriving_sales(spark, source, output, until)
     before = catalog.table.read() if catalog.table.exists() else None
-    for sales, load in arrivals.pending(daily.table):
-        daily.apply(sales, load)
     for sales, load in arrivals.pending(catalog.state):
-        catalog.apply(sales, load)
+        with cached(daily.summarize(sales)) as days:
+            daily.add(days, load)
+            catalog.add(days_as_runs(days), load)
     catalog.catch_up()
     after = catalog.table.read()
     changes = compare_catalogs(after.limit(0) if before is None else before, after)
-    return finish("refresh fragments", changes, complete_until=arrivals.until)
+    return finish("refresh fragments", changes, loads=arrivals.n_loads())
 
 
-def refresh_features(spark: SparkSession, source: str, output: str, until: datetime | None = None) -> JobResult:
+def refresh_features(
+    spark: SparkSession, source: str, output: str, until: datetime | None = None, feature_set: FeatureSet = FeatureSet()
+) -> JobResult:
     """Update a stored feature table from newly arrived sales, and return the rows that changed."""
-    arrivals = Arrivals(tables.read_table(spark, source, tables.ARRIVING_SALES), "loaded_at", until)
-    features = FeatureTable(spark, output)
-    delivery = next(arrivals.pending(features.table), None)
-    changes = features.apply(*delivery) if delivery else features.no_changes()
-    return finish("refresh features", changes, complete_until=arrivals.until, changed_rows=changes.count())
+    features = FeatureTable(spark, output, feature_set)
+    arrivals = _arriving_sales(spark, source, output, until)
+    if pending := list(arrivals.pending(features.table)):
+        deliveries, loads = zip(*pending)
+        changes = features.apply(reduce(DataFrame.union, deliveries), loads[-1])
+    else:
+        changes = features.no_changes()
+    return finish("refresh features", changes, loads=arrivals.n_loads(), changed_rows=changes.count())
 
 
 def upsert_forecasts(
     spark: SparkSession, source: str, output: str, until: datetime | None = None, n_loads: int = 1
 ) -> JobResult:
     """Keep each model's newest prediction per series and day, as forecasts arrive late, twice or reissued."""
-    arrivals = Arrivals(tables.read_table(spark, source, tables.ISSUED_FORECASTS), "issued_at", until, n_loads)
+    issued = tables.read_table(spark, source, tables.ISSUED_FORECASTS)
     table = StoredTable(spark, output, by_month(), recipe="the newest predictions")
     table.require_same_recipe()
+    arrivals = Arrivals(issued, source, output, "issued_at", until, n_loads)
     for forecasts, load in arrivals.pending(table):
         table.merge(newest_predictions(explode_predictions(forecasts)), newest_predictions, load)
-    return finish("upsert forecasts", table.read(), complete_until=arrivals.until)
+    return finish("upsert forecasts", table.read(), loads=arrivals.n_loads())
+
+
+def _arriving_sales(spark: SparkSession, source: str, output: str, until: datetime | None, n_loads: int = 1) -> Arrivals:
+    return Arrivals(tables.read_table(spark, source, tables.ARRIVING_SALES), source, output, "loaded_at", until, n_loads)

@@ -18,13 +18,14 @@ from tillcast.operators import forecasts, fragments
 from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, combine_daily, daily_totals, dated_sales, latest_days
 from tillcast.operators.evaluation import errors_by
 from tillcast.operators.fragments import FragmentRule
-from tillcast.sources.stored_table import Load, StoredTable, by_month, by_series
+from tillcast.session import cached
+from tillcast.sources.stored_table import Load, StoredTable, by_month
 
 
 class Maintained(ABC):
     """A stored ``table`` and the way to update it."""
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column, recipe: str = ""):
+    def __init__(self, spark: SparkSession, location: str, partition: Column | None = None, recipe: str = ""):
         self.table = StoredTable(spark, location, partition, recipe)
 
     @abstractmethod
@@ -40,14 +41,22 @@ class DailySales(Maintained):
         self.table.require_same_recipe()
 
     def apply(self, rows: DataFrame, load: Load) -> None:
+        self.add(self.summarize(rows), load)
+
+    def add(self, days: DataFrame, load: Load) -> None:
+        """Take in a delivery that :meth:`summarize` has reduced."""
+        self.table.merge(days, self._combine, load)
+
+    @staticmethod
+    def summarize(rows: DataFrame) -> DataFrame:
+        """The daily totals of a delivery."""
         days = dated_sales(rows).groupBy(*SERIES, "ds")
-        changes = days.agg(
+        return days.agg(
             F.sum("y").alias("y"),
             F.count("*").alias("n_lines"),
             F.count_if(is_late(F.col("ds"), F.col("loaded_at"))).alias("n_late"),
             F.max("loaded_at").alias("last_loaded_at"),
         )
-        self.table.merge(changes, self._combine, load)
 
     @staticmethod
     def _combine(days: DataFrame) -> DataFrame:
@@ -60,27 +69,38 @@ class DailySales(Maintained):
 
 
 class DerivedTable(Maintained):
-    """A published ``table`` that is recomputed from a compact ``state``, one changed partition at a time.
+    """A published ``table`` that is computed, series by series, from a compact ``state``.
+
+    A delivery appends its own summary to the state, and to the table only the rows that this changes. What it
+    writes is thus in proportion to its size, however long the history is.
 
     Under a new ``recipe`` the whole table is published again. A new ``state_recipe`` would need rows that the
     state has let go, and is refused.
     """
 
-    def __init__(self, spark: SparkSession, location: str, partition: Column, recipe: str = "", state_recipe: str = ""):
-        super().__init__(spark, location, partition, recipe)
-        self.state = StoredTable(spark, f"{location}/state", partition, state_recipe)
+    def __init__(self, spark: SparkSession, location: str, recipe: str = "", state_recipe: str = ""):
+        super().__init__(spark, location, recipe=recipe)
+        self.state = StoredTable(spark, f"{location}/state", recipe=f"{state_recipe}, by delivery")
         self.state.require_same_recipe()
 
     def apply(self, rows: DataFrame, load: Load) -> None:
-        self.state.merge(self.summarize(rows), self.combine, load)
+        self.add(self.summarize(rows), load)
+
+    def add(self, summary: DataFrame, load: Load) -> None:
+        """Take in a delivery that has been reduced to rows of state."""
+        self.state.append(self.combine(summary), load, self.combine)
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Publish every partition whose state is newer than the table, as it also is after a stop."""
+        """Publish every series whose state is newer than the table, as it also is after a stop."""
         latest = Load("state", self.state.version())
-        if not self.table.has_applied(latest):
-            stale = self.state.changed_since(self.table.mark_of(latest.source) or 0)
-            self.table.replace(self.publish(self.state.read(stale)), stale, latest)
+        if self.table.has_applied(latest):
+            return
+        state, stale, published = self.state.read(), None, self.table.mark_of(latest.source)
+        if published is not None:
+            stale = self.state.read(self.state.changed_since(published)).select(*SERIES)
+            state = state.join(stale, list(SERIES), "left_semi")
+        self.table.restate(self.publish(self.combine(state)), stale, latest)
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -88,11 +108,11 @@ class DerivedTable(Maintained):
 
     @abstractmethod
     def combine(self, state: DataFrame) -> DataFrame:
-        """Reduce stored and new rows of state to those worth keeping."""
+        """Reduce rows of state to those worth keeping, with the same outcome in whatever steps it is done."""
 
     @abstractmethod
     def publish(self, state: DataFrame) -> DataFrame:
-        """Compute the published rows from whole partitions of state."""
+        """Compute the published rows from the combined state of whole series."""
 
 
 class FragmentCatalog(DerivedTable):
@@ -101,7 +121,7 @@ class FragmentCatalog(DerivedTable):
     def __init__(self, spark: SparkSession, location: str, rule: FragmentRule = FragmentRule()):
         if rule.max_gap != 1:
             raise InvalidInputError("A maintained catalog supports only runs of consecutive days")
-        super().__init__(spark, location, by_series(), repr(rule), state_recipe="all runs")
+        super().__init__(spark, location, repr(rule), state_recipe="all runs")
         self.rule = rule
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -123,7 +143,7 @@ class EligibleSeries(DerivedTable):
     """
 
     def __init__(self, spark: SparkSession, location: str, more_than: int = ELIGIBLE_AFTER_DAYS):
-        super().__init__(spark, location, by_series(), state_recipe=f"the first {more_than + 1} days known")
+        super().__init__(spark, location, state_recipe=f"the first {more_than + 1} days known")
         self.more_than = more_than
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -160,7 +180,7 @@ class NextDayForecasts(DerivedTable):
     """
 
     def __init__(self, spark: SparkSession, location: str, model: LinearModel):
-        super().__init__(spark, location, by_series(), repr(model), f"the latest {model.features.lookback} days")
+        super().__init__(spark, location, repr(model), f"the latest {model.features.lookback} days")
         self.model = model
 
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -173,14 +193,17 @@ class NextDayForecasts(DerivedTable):
         return self.model.forecast(state, horizon=1).selectExpr(*SERIES, "ds AS forecast_ds", "yhat")
 
 
-class MonthlyErrors(DerivedTable):
+class MonthlyErrors(Maintained):
     """Each model's error per month, from deliveries made by :meth:`delivery`.
 
-    Either side of a pair may come first, so the state keeps both. A delivery recomputes the months it touches.
+    Either side of a pair may come first, so ``state`` keeps both, and is only ever appended to. The unseen rows of
+    a delivery are joined to the other side, and the errors of just those pairs are added to the table.
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location, by_month("month_start"), state_recipe="predictions and actuals")
+        super().__init__(spark, location, recipe="monthly errors")
+        self.table.require_same_recipe()
+        self.state = StoredTable(spark, f"{location}/state")
 
     @staticmethod
     def delivery(issued: DataFrame, daily: DataFrame) -> DataFrame:
@@ -188,13 +211,39 @@ class MonthlyErrors(DerivedTable):
         predictions = forecasts.explode_predictions(issued).select(*SERIES, "ds", "forecast_id", "model_name", "yhat")
         return predictions.unionByName(daily.select(*SERIES, "ds", "y"), allowMissingColumns=True)
 
-    def summarize(self, rows: DataFrame) -> DataFrame:
-        return rows.dropna(subset=[*SERIES, "ds"]).withColumn("month_start", F.trunc("ds", "month"))
+    def apply(self, rows: DataFrame, load: Load) -> None:
+        """The table is written first: after a stop between the two writes, it ignores the repeated load."""
+        with cached(rows.dropna(subset=[*SERIES, "ds"]).distinct()) as delivered:
+            known = self._on_same_days(delivered).withColumn("is_new", F.lit(False))
+            both = delivered.withColumn("is_new", F.lit(True)).unionByName(known)
+            with cached(both.groupBy(*delivered.columns).agg(F.bool_and("is_new").alias("is_new"))) as marked:
+                self.table.merge(self._errors_of_new_pairs(marked), self._combine, load)
+                self.state.append(self._by_day(marked.where("is_new").drop("is_new")), load, self._by_day)
+
+    def _on_same_days(self, delivered: DataFrame) -> DataFrame:
+        """The stored rows of the delivered series and days. The calendar bounds the list of days."""
+        if not self.state.exists():
+            return delivered.limit(0)
+        days = [day for (day,) in delivered.select("ds").distinct().collect()]
+        return self.state.read().where(F.col("ds").isin(days)).join(delivered, ["ds", *SERIES], "left_semi")
 
-    def combine(self, state: DataFrame) -> DataFrame:
-        return state.distinct()
+    @staticmethod
+    def _by_day(rows: DataFrame) -> DataFrame:
+        """Give each file a range of days, so that later deliveries can skip most of them."""
+        return rows.repartitionByRange("ds", *SERIES)
 
-    def publish(self, state: DataFrame) -> DataFrame:
+    @staticmethod
+    def _errors_of_new_pairs(marked: DataFrame) -> DataFrame:
         is_actual = F.isnull("forecast_id")
-        pairs = forecasts.with_actuals(state.where(~is_actual).drop("y"), state.where(is_actual))
-        return errors_by(pairs, ["model_name", "month_start"]).drop("smape")
+        actuals = marked.where(is_actual).selectExpr(*SERIES, "ds", "double(y) AS y", "is_new AS is_new_actual")
+        pairs = marked.where(~is_actual).drop("y").join(actuals, ["ds", *SERIES]).where("is_new OR is_new_actual")
+        by_month_start = pairs.withColumn("month_start", F.trunc("ds", "month"))
+        return errors_by(by_month_start, ["model_name", "month_start"]).drop("smape")
+
+    @staticmethod
+    def _combine(errors: DataFrame) -> DataFrame:
+        return errors.groupBy("model_name", "month_start").agg(
+            F.sum("n_pairs").alias("n_pairs"),
+            F.expr("sum(mae * n_pairs) / sum(n_pairs)").alias("mae"),
+            F.expr("sqrt(sum(rmse * rmse * n_pairs) / sum(n_pairs))").alias("rmse"),
+        )

@@ -22,18 +22,30 @@ def preview_exports(spark: SparkSession, source: str, n_rows: int = 5) -> JobRes
 
 
 def load_exports(
-    spark: SparkSession, source: str, output: str, strict: bool = False, amount_type: str = exports.EXACT_AMOUNT
+    spark: SparkSession,
+    source: str,
+    output: str,
+    strict: bool = False,
+    amount_type: str = exports.EXACT_AMOUNT,
+    csv: SalesCsv = SalesCsv(),
 ) -> JobResult:
-    """Parse CSV exports into a typed table and a quarantine, giving every line a status.
+    """Parse CSV files of sales into a typed table and a quarantine, giving every line a status.
+
+    ``source`` is a CSV file, a folder of them or a Parquet table of files, and each file's columns are taken by
+    the names in ``csv``. It can also be a Parquet table of lines, which must have the export layout.
 
     One pass fills three folders: ``outcome=typed`` for the ok lines, ``outcome=unkeyed`` for those without
     a series or date, and ``outcome=quarantine`` for bad ones. The last two keep the line's text. With
-    ``strict``, an unreadable date fails the job and leaves the earlier output current.
+    ``strict``, an unreadable date or header fails the job and leaves the earlier output current; so does, in any
+    case, an input in which no file has the four columns.
     """
-    status, headers, counts = F.col("status"), Observation(), Observation()
-    foreign_file = F.min(F.when(exports.is_foreign_header(), F.col("file_name"))).alias("foreign_file")
-    text = exports.read_export_lines(spark, source).observe(headers, foreign_file)
-    routed = exports.route_lines(exports.parse_export_lines(text, amount_type))
+    status, headers, counts = F.col("status"), None, Observation()
+    if tables.holds_parquet(spark, source) and "body" not in tables.read_table(spark, source).columns:
+        headers, foreign_file = Observation(), F.min(F.when(exports.is_foreign_header(), F.col("file_name")))
+        text = exports.read_export_lines(spark, source).observe(headers, foreign_file.alias("foreign_file"))
+        routed = exports.route_lines(exports.parse_export_lines(text, amount_type))
+    else:
+        routed = exports.route_lines(exports.parse_sales_files(spark, source, csv, amount_type))
     counted = routed.observe(
         counts,
         F.min(F.when(status == exports.BAD_DATE, F.struct("file_name", "line_no"))).alias("first_bad_date"),
@@ -41,10 +53,12 @@ def load_exports(
     )
     with new_version(spark, output, schema=routed.schema.jsonValue()) as version:
         counted.write.partitionBy("outcome").parquet(version.folder)
-        if headers.get["foreign_file"]:
+        if headers and headers.get["foreign_file"]:
             raise InvalidInputError(f"{headers.get['foreign_file']} does not start with {exports.EXPORT_HEADER}")
         lines = dict(counts.get)
         first = lines.pop("first_bad_date")
+        if lines[exports.BAD_HEADER] and (strict or lines[exports.BAD_HEADER] == sum(lines.values())):
+            raise InvalidInputError(f"{source} holds files without the columns {', '.join(csv.headers.values())}")
         if strict and first:
             raise InvalidInputError(
                 f"{lines[exports.BAD_DATE]} lines have an unreadable date,"
@@ -54,13 +68,18 @@ def load_exports(
 
 
 def prepare_daily_series(
-    spark: SparkSession, source: str, output: str, more_than: int = ELIGIBLE_AFTER_DAYS, strict: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    more_than: int = ELIGIBLE_AFTER_DAYS,
+    strict: bool = False,
+    csv: SalesCsv = SalesCsv(),
 ) -> JobResult:
-    """Turn CSV exports into the daily totals of every eligible series.
+    """Turn CSV files of sales, read as by :func:`load_exports`, into the daily totals of every eligible series.
 
     Stores the parsed lines with their quarantine in ``<output>/lines``, and headed CSV in ``<output>/daily``.
     """
-    loaded = load_exports(spark, source, f"{output}/lines", strict)
+    loaded = load_exports(spark, source, f"{output}/lines", strict, csv=csv)
     totals = daily_totals(exports.read_sales(spark, f"{output}/lines"))
     n_series, n_rows = _store_stage(keep_eligible(totals, more_than), SERIES, f"{output}/daily", DAILY_COLUMNS)
     daily = read_series_csv(spark, f"{output}/daily")

@@ -26,7 +26,7 @@ def split_fragment_files(spark: SparkSession, source: str, output: str, rule: Sp
 
     The source is left as it is, so the job can be run again with other fractions or another seed.
     """
-    waiting = fragment_files.read_fragment_files(spark, source).where(F.col("folder") == "").drop("folder")
+    waiting = fragment_files.read_fragment_files(spark, source, [""]).drop("folder")
     name = F.col("file_name")
     dealt = splits.assign_splits(waiting, ["file_name"], rule)
     named = dealt.withColumn("stored_as", storage_name(name, identity=name, shared=F.lit(False)))
@@ -44,7 +44,7 @@ def extend_split_assignment(spark: SparkSession, source: str, output: str, rule:
     """
     stored = StoredTable(spark, output, recipe="a split assignment")
     stored.require_same_recipe()
-    placement = splits.current_placement(fragment_files.read_fragment_files(spark, source))
+    placement = splits.current_placement(fragment_files.read_fragment_files(spark, source, ["", *SPLITS]))
     if stored.exists():
         placement = placement.join(stored.read(), "file_name", "left_anti")
     stored.append(splits.extend_placement(placement, rule))
@@ -53,7 +53,7 @@ def extend_split_assignment(spark: SparkSession, source: str, output: str, rule:
 
 def read_split_folders(spark: SparkSession, source: str) -> JobResult:
     """Read the CSV files in the train, val and test folders of ``source`` as one typed table."""
-    files = fragment_files.read_fragment_files(spark, source).where(F.col("folder").isin(*SPLITS))
+    files = fragment_files.read_fragment_files(spark, source, SPLITS)
     counts = fragment_files.folder_sizes(files).collect()
     sizes = {split: {"files": n_files, "rows": n_rows} for split, n_files, n_rows in sorted(counts)}
     for split in SPLITS:

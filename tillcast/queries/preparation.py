@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.columns import MONEY, SERIES
 from tillcast.operators import audits, daily, fragments, profiles
 from tillcast.plans import preparation
+from tillcast.sources.exports import SalesCsv
 from tillcast.sources.filesystem import scratch_folder
 from tillcast.sources.tables import standard_table, table_location
 
@@ -28,6 +29,13 @@ def prepare_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.prepare_daily_series(spark, source, output).table
 
 
+def prepare_daily_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored daily totals of the eligible series in all CSV fragment files, whatever their order of columns."""
+    source, output = table_location(data_dir, "fragment_files"), scratch_folder(spark, "daily-series")
+    layout = SalesCsv(date_header="ds", amount_header="y")
+    return preparation.prepare_daily_series(spark, source, output, csv=layout).table
+
+
 def prepare_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily totals of all gap-free stretches of raw sales that are long enough to model."""
     source, output = table_location(data_dir, "till_lines"), scratch_folder(spark, "fragments")

@@ -185,3 +185,34 @@ APPROX_HEAVY_SERIES = f"""
     FROM {daily_totals()} days GROUP BY family, branch
     QUALIFY 500 * sum(days.n_lines) >= total_lines
 """
+
+_NAMED_FIELDS = ", ".join(
+    f"""{_value(f"fields[list_position(names, '{header}')]")} AS {name}"""
+    for name, header in {"family": "Familia", "branch": "Sucursal", "sold": "ds", "amount": "y"}.items()
+)
+
+PREPARE_DAILY_BY_HEADER = f"""
+    WITH files AS (
+        SELECT list_filter(regexp_split_to_array(body, '\\r?\\n'), lambda line: line <> '') AS lines
+        FROM fragment_files WHERE lower(file_name) LIKE '%.csv'
+    ),
+    lines AS (SELECT string_split(replace(lines[1], '"', ''), ',') AS names, unnest(lines[2:]) AS line FROM files),
+    shaped AS (
+        SELECT names, regexp_extract_all(line || ',', '{_FIELD},', 1) AS fields
+        FROM lines WHERE regexp_full_match(line, '{_FIELD}(,{_FIELD})*')
+    ),
+    texts AS (
+        SELECT {_NAMED_FIELDS} FROM shaped
+        WHERE len(fields) = len(names) AND list_has_all(names, ['Familia', 'Sucursal', 'ds', 'y'])
+    ),
+    days AS (
+        SELECT family, branch, TRY_CAST(sold[1:10] AS DATE) AS ds,
+            coalesce(sum(TRY_CAST(amount AS DECIMAL(38, 18))), 0)::DECIMAL(22, 2) AS y
+        FROM texts
+        WHERE family IS NOT NULL AND branch IS NOT NULL
+            AND strftime(TRY_CAST(sold AS TIMESTAMP), '%Y-%m-%d %H:%M:%S') IN (sold, sold || ' 00:00:00')
+            AND coalesce(regexp_full_match(amount, '-?[0-9]+([.][0-9]+)?'), true)
+        GROUP BY ALL
+    )
+    SELECT * FROM days QUALIFY count(*) OVER (PARTITION BY family, branch) > 100
+"""

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark import SparkFiles
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.errors import TillcastError
@@ -41,31 +41,34 @@ def literal(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
-def decoded(uri: Column) -> Column:
-    """A path or name from Spark's ``_metadata`` column, without its percent-encoding."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+def file_listing(spark: SparkSession, location: str) -> DataFrame:
+    """The files that Spark's readers see under ``location``. Their content is read only if it is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal(location))
 
 
-def fingerprint(spark: SparkSession, location: str) -> str:
-    """A value that changes when a file under ``location`` is added, removed or rewritten. Reads no content."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal(location))
-    n_files, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{n_files}:{digest}"
+def entry_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, in no order. They are fetched as they are used, so a caller can stop early."""
+    filesystem, path = _locate(spark, folder)
+    entries = filesystem.listStatusIterator(path)
+    while entries.hasNext():
+        yield entries.next().getPath().getName()
 
 
-def _glob(spark: SparkSession, folder: str, pattern: str):
+def names_matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """Names of the entries of ``folder`` that match a glob pattern, from the last in name order backwards."""
     filesystem, path = _locate(spark, f"{literal(folder)}/{pattern}")
-    return filesystem.globStatus(path) or []
-
+    return (status.getPath().getName() for status in reversed(filesystem.globStatus(path) or []))
 
-def any_matching(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether anything in ``folder`` matches a glob pattern."""
-    return len(_glob(spark, folder, pattern)) > 0
 
+def fingerprint(spark: SparkSession, location: str) -> str:
+    """A value that changes when a file under ``location`` is added, removed or rewritten. Reads no content.
 
-def names_matching(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
-    """Names of the entries of ``folder`` that match a glob pattern, from the last in name order backwards."""
-    return (status.getPath().getName() for status in reversed(_glob(spark, folder, pattern)))
+    Files that Spark's readers pass over count by their number and size.
+    """
+    digest = file_listing(spark, location).agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+    filesystem, path = _locate(spark, location)
+    totals = filesystem.getContentSummary(path)
+    return f"{totals.getFileCount()}:{totals.getLength()}:{digest}"
 
 
 def read_bytes(spark: SparkSession, location: str) -> bytes:

@@ -1,6 +1,6 @@
 """Folders that hold one small CSV file per fragment, seen as a table ``(folder, file_name, body)``."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +11,8 @@ from tillcast.functions import csv_text
 from tillcast.functions.naming import is_csv_name
 from tillcast.operators.fragments import FragmentRule, name_fragments, renumber_fragments, run_summary
 from tillcast.session import spread, task_count
-from tillcast.sources import filesystem, tables, task_files
+from tillcast.sources import csv_folders, filesystem, tables, task_files
 from tillcast.sources.series_csv import CSV_COLUMNS, DAILY_COLUMNS
-from tillcast.sources.versions import current_path
 
 # The declared schema of a fragment file: how each column's text becomes a value, or null.
 _CONVERSIONS = {
@@ -24,30 +23,23 @@ _CONVERSIONS = {
 }
 
 
-def read_fragment_files(spark: SparkSession, location: str) -> DataFrame:
-    """The CSV files of a folder tree, or of a Parquet table of files. ``folder`` is empty at the top.
+def read_fragment_files(spark: SparkSession, location: str, folders: Sequence[str] | None = None) -> DataFrame:
+    """The CSV files of a folder tree or a Parquet table of files, or only those directly in some ``folders``.
 
-    In a folder tree, Spark does not see files of zero bytes or names that start with ``_`` or ``.``.
+    ``folder`` is empty at the top.
     """
     if tables.holds_parquet(spark, location):
-        return tables.read_table(spark, location, tables.FRAGMENT_FILES).where(is_csv_name(F.col("file_name")))
-    root = filesystem.qualified(spark, current_path(spark, location))
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=tables.CSV_FILES)
-    relative = F.substr("path", F.lit(len(root) + 2))
-    return reader.load(filesystem.literal(root)).select(
-        F.regexp_replace(relative, r"/?[^/]*\z", "").alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("content").cast("string").alias("body"),
-    )
+        files = tables.read_table(spark, location, tables.FRAGMENT_FILES).where(is_csv_name(F.col("file_name")))
+        return files if folders is None else files.where(F.col("folder").isin(*folders))
+    return csv_folders.with_bodies(csv_folders.list_files(spark, location, folders)).select(*tables.FRAGMENT_FILES)
 
 
 def _with_lines(files: DataFrame) -> DataFrame:
     """Replace ``body`` by its data ``lines`` and the ``places`` of the known columns in its header."""
-    lines = F.when(F.col("body").contains("\r"), F.split("body", "\r?\n")).otherwise(F.split("body", "\n"))
     header = csv_text.split_fields(csv_text.without_byte_order_mark(F.col("lines")[0]))
     places = [(F.array_position("header", CSV_COLUMNS[c][0]) - 1).cast("int").alias(c) for c in _CONVERSIONS]
     data_lines = F.array_remove(F.slice("lines", 2, F.size("lines")), "")
-    headed = files.withColumn("lines", lines).withColumn("header", header)
+    headed = files.withColumn("lines", csv_text.split_lines(F.col("body"))).withColumn("header", header)
     return headed.select("folder", "file_name", F.struct(*places).alias("places"), data_lines.alias("lines"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillcast.columns import SERIES
 from tillcast.errors import InvalidInputError, MissingInputError
 from tillcast.functions.calendar import month_number
 from tillcast.session import cached, local_table
@@ -15,7 +14,10 @@ from tillcast.sources import filesystem
 from tillcast.sources.versions import Version, latest_version, new_version, version_folder, version_numbers
 
 _PART = "part"
-_SERIES_BUCKETS = 16
+_SIGN = "_sign"
+
+# After this many appends, those since the last such multiple are united in one partition.
+_UNITED_APPENDS = (512, 64, 8)
 
 
 class Load(NamedTuple):
@@ -30,11 +32,6 @@ def by_month(day: str = "ds") -> Column:
     return month_number(F.col(day))
 
 
-def by_series() -> Column:
-    """Partition by a hash of the series, so that all rows of a series are rewritten together."""
-    return F.pmod(F.xxhash64(*SERIES), F.lit(_SERIES_BUCKETS))
-
-
 class StoredTable:
     """A table whose writes are atomic and touch only the partitions that change.
 
@@ -91,6 +88,10 @@ class StoredTable:
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The table, or some of its partitions. Later writes do not affect the result."""
+        rows = self._stored(partitions)
+        return (_net(rows) if _SIGN in rows.columns and len(self._holders()) > 1 else rows).drop(_SIGN)
+
+    def _stored(self, partitions: Iterable[int] | None) -> DataFrame:
         if not self.exists():
             raise MissingInputError(f"No table has been stored at {self.location}")
         holders, schema = self._holders(), StructType.fromJson(self._latest.record["schema"])
@@ -112,10 +113,34 @@ class StoredTable:
         # Rebalancing splits a hot partition over several tasks and packs small ones into one.
         self._write(rows.withColumn(_PART, self.partition).hint("rebalance", _PART), kept, load)
 
-    def append(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add ``rows`` as a partition of their own, for a table that is never merged into."""
-        kept = self._holders()
-        self._write(rows.withColumn(_PART, F.lit(max(kept, default=0) + 1)), kept, load)
+    def append(
+        self, rows: DataFrame, load: Load | None = None, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add ``rows`` as a partition of their own, for a table that is never merged into.
+
+        Now and then the latest partitions are united, through ``combine`` if it is given. That keeps them few
+        and rewrites a row three times at most.
+        """
+        holders = self._holders()
+        number = max(holders, default=0) + 1
+        span = next((count for count in _UNITED_APPENDS if number % count == 0), 1)
+        kept = {partition: version for partition, version in holders.items() if partition <= number - span}
+        if span > 1:
+            rows = self._stored(holders.keys() - kept.keys()).unionByName(rows)
+            rows = combine(rows) if combine else rows
+        self._write(rows.withColumn(_PART, F.lit(number)), kept, load)
+
+    def restate(self, rows: DataFrame, keys: DataFrame | None = None, load: Load | None = None) -> None:
+        """Make ``rows`` the content of the table, or of its groups that match ``keys``.
+
+        With ``keys`` only the differences are written, as rows that count plus or minus one and cancel on reading.
+        """
+        signed = rows.withColumn(_SIGN, F.lit(1))
+        if keys is None:
+            self._write(signed.withColumn(_PART, F.lit(1)), {}, load)
+        else:
+            before = self._stored(None).join(keys, keys.columns, "left_semi").withColumn(_SIGN, -F.col(_SIGN))
+            self.append(_net(signed.unionByName(before)), load, _net)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Fold ``changes`` into the partitions they fall into.
@@ -151,3 +176,9 @@ class StoredTable:
             written = filesystem.names_matching(self.spark, version.folder, f"{_PART}=*")
             version.record["partitions"] = kept | {int(name.split("=")[1]): version.number for name in written}
         self._latest = version
+
+
+def _net(signed: DataFrame) -> DataFrame:
+    """Let equal rows of opposite signs cancel."""
+    totals = signed.groupBy(*signed.drop(_SIGN).columns).agg(F.sum(_SIGN).cast("int").alias(_SIGN))
+    return totals.where(F.col(_SIGN) != 0)

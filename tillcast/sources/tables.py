@@ -12,7 +12,7 @@ from tillcast.sources import filesystem
 from tillcast.sources.stored_table import StoredTable
 from tillcast.sources.versions import current_version, new_version
 
-CSV_FILES = "*.[cC][sS][vV]"
+_TELLING_FILES = 16
 
 _KINDS = {
     "text": T.StringType,
@@ -76,11 +76,24 @@ def holds_parquet(spark: SparkSession, location: str) -> bool:
     version = current_version(spark, location)
     if "schema" in version.record or version.folder.rstrip("/").endswith(".parquet"):
         return True
-    return not _holds_csv(spark, version.folder) and filesystem.any_matching(spark, version.folder, "{*.parquet,*=*}")
+    return _file_format(spark, version.folder) == "parquet"
 
 
-def _holds_csv(spark: SparkSession, path: str) -> bool:
-    return path.lower().endswith(".csv") or filesystem.any_matching(spark, path, CSV_FILES)
+def _file_format(spark: SparkSession, path: str) -> str | None:
+    """``csv`` if a folder holds such a file, else ``parquet`` or None. A large table is known by its first files."""
+    n_parquet = 0
+    for name in filesystem.entry_names(spark, path):
+        if name.lower().endswith(".csv"):
+            return "csv"
+        n_parquet += name.endswith(".parquet") or "=" in name
+        if n_parquet == _TELLING_FILES:
+            break
+    return "parquet" if n_parquet else None
+
+
+def holds_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file or a folder with one."""
+    return _file_format(spark, path) == "csv"
 
 
 def read_table(spark: SparkSession, location: str, layout: Mapping[str, str] | None = None) -> DataFrame:
@@ -97,7 +110,7 @@ def read_table(spark: SparkSession, location: str, layout: Mapping[str, str] | N
 
 
 def _read_plain_parquet(spark: SparkSession, path: str) -> DataFrame:
-    if _holds_csv(spark, path):
+    if holds_csv(spark, path):
         raise InvalidInputError(f"{path} holds CSV, but this job reads Parquet")
     try:
         return spark.read.parquet(filesystem.literal(path))

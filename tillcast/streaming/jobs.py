@@ -10,9 +10,10 @@ from tillcast.operators.fragments import FragmentRule
 from tillcast.plans import maintained
 from tillcast.plans.result import JobResult, finish
 from tillcast.session import cached, spread
-from tillcast.sources import exports, tables
+from tillcast.sources import csv_folders, exports, tables
+from tillcast.sources.ledger import Inbox
 from tillcast.sources.stored_table import Load, StoredTable
-from tillcast.streaming.runner import Pace, run_stream, stream_table, watched_path
+from tillcast.streaming.runner import Pace, run_inbox, run_stream, stream_table, watched_path
 
 _EXPORT_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -21,25 +22,36 @@ def ingest_exports(spark: SparkSession, source: str, output: str, pace: Pace = P
     """Ingest CSV exports as they arrive, and return a tally per file.
 
     Ok lines are appended to ``<output>/typed``. All others go to ``<output>/quarantine`` with their text
-    and reason. ``source`` is a folder of CSV files in the export layout, or a Parquet table of their lines.
+    and reason, as do all records of a file with another header than the export's. ``source`` is a folder of CSV
+    files, or a Parquet table of their lines in which no line arrives before a foreign header of its file.
     """
-    typed, quarantine, tally = (StoredTable(spark, f"{output}/{name}") for name in ("typed", "quarantine", "tally"))
-    is_numbered = tables.holds_parquet(spark, source)
-    reader, path = pace.reader(spark), watched_path(spark, source)
-    if is_numbered:
-        stream = reader.schema(_EXPORT_LINES_SCHEMA).parquet(path)
-    else:
-        stream = exports.locate_lines(reader.text(path, pathGlobFilter=tables.CSV_FILES))
+    typed, quarantine, foreign, tally = (
+        StoredTable(spark, f"{output}/{name}") for name in ("typed", "quarantine", "foreign_files", "tally")
+    )
 
-    def apply(batch: DataFrame, load: Load) -> None:
+    def store(lines: DataFrame, load: Load) -> None:
         is_ok = F.col("status") == exports.OK
-        lines = spread(batch) if is_numbered else exports.number_lines(batch)
-        with cached(exports.parse_export_lines(lines)) as parsed:
+        with cached(exports.parse_export_lines(lines, is_foreign=F.col("is_foreign"))) as parsed:
             typed.append(parsed.where(is_ok).select("file_name", "line_no", *SERIES, "ds", "amount"), load)
             quarantine.append(parsed.where(~is_ok).selectExpr("file_name", "line_no", "line", "status AS reason"), load)
             tally.merge(exports.tally_lines(parsed), _add_tallies, load)
 
-    batches = run_stream(stream, output, apply, pace)
+    def take_lines(lines: DataFrame, load: Load) -> None:
+        foreign.append(lines.where(exports.is_foreign_header()).selectExpr("file_name", "true AS is_foreign"), load)
+        if foreign.changed_since(0):
+            store(spread(lines).join(foreign.read().distinct(), "file_name", "left"), load)
+        else:
+            store(spread(lines).withColumn("is_foreign", F.lit(False)), load)
+
+    def take_files(files: DataFrame, load: Load) -> None:
+        is_foreign = csv_folders.header() != F.struct(F.lit(1).cast("long"), F.lit(exports.EXPORT_HEADER))
+        store(csv_folders.read_lines(files.withColumn("is_foreign", is_foreign)), load)
+
+    if tables.holds_parquet(spark, source):
+        stream = pace.reader(spark).schema(_EXPORT_LINES_SCHEMA).parquet(watched_path(spark, source))
+        batches = run_stream(stream, output, take_lines, pace)
+    else:
+        batches = run_inbox(Inbox(spark, source, output), tally, take_files, pace)
     in_cents = tally.read().withColumn("total_sales", F.col("total_sales").cast(MONEY))
     return finish("ingest exports", in_cents, batches=batches)
 

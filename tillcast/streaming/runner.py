@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillcast.session import local_table
 from tillcast.sources import filesystem, tables
-from tillcast.sources.stored_table import Load
+from tillcast.sources.ledger import Inbox
+from tillcast.sources.stored_table import Load, StoredTable
 from tillcast.sources.versions import current_path
 
 
@@ -64,3 +65,24 @@ def run_stream(stream: DataFrame, output: str, apply: Callable[[DataFrame, Load]
         # This creates the tables, empty, if no file has ever arrived. Otherwise it is ignored.
         apply(local_table(stream.sparkSession, [], stream.schema), Load("stream", -1))
     return applied
+
+
+def run_inbox(inbox: Inbox, table: StoredTable, apply: Callable[[DataFrame, Load], None], pace: Pace) -> int:
+    """Pass each list of new files to ``apply``, which must write ``table`` last, and return how many there were.
+
+    Spark's file source passes over some names and remembers all others in memory, so here a ledger says what is
+    new, and the stream only keeps time.
+    """
+    applied = 0
+
+    def take_in(*_: object) -> None:
+        nonlocal applied
+        for files, load in inbox.pending(table, pace.max_files):
+            apply(files, load)
+            applied += 1
+
+    take_in()
+    if pace.every_seconds:
+        clock = table.spark.readStream.format("rate").load()
+        run_stream(clock, filesystem.scratch_folder(table.spark, "clock"), take_in, pace)
+    return applied
