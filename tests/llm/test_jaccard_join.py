@@ -43,6 +43,9 @@ def test_crowded_buckets_chains_and_odd_texts(spark):
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 10)]
     texts += [None, "", " \t\n", None, "One", "oNE ", "a b", "A\x0bb", "a\u00a0b", "É", "é", "x " * 50, "x " * 5, "x x"]
     texts += ["1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6", long, edited(long, 4, 50)]
+    # Twins too different to link with each other, with and without a document that links them all.
+    texts += [f"{prose(family, 44)} {prose(1000 * family + n, 10)}" for family in (5, 6) for n in (0, 0, 1, 2)]
+    texts += [prose(5, 44)]
     random.Random(0).shuffle(texts)
     texts = {7 * number - 100: text for number, text in enumerate(texts)}
     result = near_duplicates(documents(spark, texts), Similarity(block_sets=8, block_tokens=50_000))
@@ -66,3 +69,9 @@ def test_components_of_long_paths(spark):
         for node, component in connected_components(links, store).collect():
             found[component].add(node)
     assert found == {min(path): set(path) for path in paths}
+
+
+def test_pages_from_one_template_are_joined_as_one(spark):
+    template = prose(1, 60)
+    docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{template} page', id) AS text")
+    assert near_duplicates(docs).drop("doc_id").distinct().collect() == [(57, 0, 19_999)]

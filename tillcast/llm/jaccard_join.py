@@ -3,13 +3,15 @@
 1. Documents with the same set become one class, so copies are never compared.
 2. A class with too many shingles of its own cannot reach the threshold with anyone, and stops here.
 3. The shingles of the others are ordered globally, rarest first. Similar sets share a token near their start.
+   Sets that differ only in shingles of their own, like pages from one template, are twins and go on as one.
 4. Every token belongs to a bucket, named after the first document that holds it. A set joins the buckets of its
    leading tokens, which for near copies are nearly all the same.
 5. Each bucket's sets are stored in a prefix tree and joined by :mod:`tillcast.llm.prefix_tree`. A crowded
    bucket is cut into blocks, and each pair of blocks is a task's unit of work.
 6. Tasks report a spanning forest and link counts instead of pairs; connected components follow.
 
-Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
+Shingles are compared by 64-bit hashes. Nothing is sampled or capped. Since every link is counted, the work in
+one bucket grows with the square of its sets that are neither copies nor twins, though no task's share does.
 """
 
 from collections import Counter
@@ -99,12 +101,9 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("may_link").alias("may_link"))
         )
         candidates = texts.join(classes.where("may_link").select("doc_id", "copies"), "doc_id")
-        tiles = _tiles(_ordered_sets(candidates, similarity, store), similarity, store)
-        links = store(map_rows(tiles, partial(_join_tiles, similarity.percent), "doc_id long, root long, n_links long"))
-        labels = connected_components(links.select("doc_id", "root"), store).withColumnRenamed("node", "doc_id")
-        degrees = links.groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        linked = _link_classes(_ordered_sets(candidates, similarity, store), similarity, store)
         by_class = (
-            classes.join(labels.join(degrees, "doc_id"), "doc_id", "left")
+            classes.join(linked, "doc_id", "left")
             .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
             .where("n_links > 0")
             .select("digest", F.coalesce("component_id", "doc_id").alias("component_id"), "n_links")
@@ -165,7 +164,7 @@ def _ordered_sets(candidates: DataFrame, similarity: Similarity, store: Store) -
             hashes = shingle_hashes(text, similarity.words)
             yield doc_id, copies, len(hashes), similarity.least_overlap(len(hashes)), hashes
 
-    schema = "doc_id long, copies long, size int, least_overlap int, tokens array<long>"
+    schema = "doc_id long, copies long, size long, least_overlap int, tokens array<long>"
     with workspace(candidates.sparkSession, "shingle-order") as store_briefly:
         sets = store_briefly(map_rows(candidates, whole_sets, schema))
         tokens = spread(sets.select("doc_id", "tokens")).select("doc_id", F.explode("tokens").alias("token"))
@@ -189,6 +188,38 @@ def _ordered_sets(candidates: DataFrame, similarity: Similarity, store: Store) -
         )
 
 
+def _link_classes(ordered: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """``doc_id, component_id, n_links`` of the classes that link with another.
+
+    Twins have the same size and the same shared tokens. They all link with the same other sets, and either all or
+    none of them link with each other, so only the first is joined.
+    """
+    percent, likeness = similarity.percent, ["size", "hash", "second_hash"]
+    described = store(
+        ordered.select(
+            "doc_id",
+            "copies",
+            "size",
+            F.xxhash64("tokens").alias("hash"),
+            F.xxhash64("size", "tokens").alias("second_hash"),
+            (F.size("tokens").cast("long") * (100 + percent) >= F.col("size") * 2 * percent).alias("twins_link"),
+        )
+    )
+    firsts = store(described.groupBy(*likeness).agg(F.min("doc_id").alias("node"), F.sum("copies").alias("weight")))
+    sets = ordered.drop("copies").join(firsts.selectExpr("node AS doc_id", "weight AS copies"), "doc_id")
+    tiles = _tiles(store(sets), similarity, store)
+    links = store(map_rows(tiles, partial(_join_tiles, percent), "node long, root long, n_links long"))
+    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_others"))
+    outcomes = firsts.join(connected_components(links.select("node", "root"), store).join(degrees, "node"), "node", "left")
+    n_twins = F.when(F.col("twins_link"), F.col("weight") - F.col("copies")).otherwise(0)
+    return (
+        described.join(outcomes, likeness)
+        .withColumn("n_links", F.coalesce("n_others", F.lit(0)) + n_twins)
+        .where("n_links > 0")
+        .select("doc_id", F.coalesce("component_id", "node").alias("component_id"), "n_links")
+    )
+
+
 class _Placement(NamedTuple):
     """One set in one tile, a tile being a pair of blocks of a bucket."""
 

@@ -4,6 +4,7 @@ A written table cuts the lineage, outlives any executor and tells Spark its true
 before joining it back also gives that join two plain shuffles, the only shape whose hot keys Spark can split.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
@@ -15,6 +16,7 @@ from tillcast.sources import filesystem
 Store = Callable[[DataFrame], DataFrame]
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -31,12 +33,20 @@ def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
 
 
 def _write(rows: DataFrame, folder: str) -> DataFrame:
-    """Once the table is written nothing needs the shuffle files behind it, so Spark may free them at once."""
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free the shuffle files behind a table as soon as it is written, since nothing needs them again."""
+    with _SETTING_LOCK:
+        was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+        if was_off:
+            with _SETTING_LOCK:
+                spark.conf.set(_RELEASE_SHUFFLES, "false")
