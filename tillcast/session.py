@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # NumPy frees its temporaries after every batch; with some slack, Python workers need not fault them in again.
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(64 << 20),
 }
 
 
