@@ -317,7 +317,7 @@ def test_the_stream_takes_hidden_files_and_quarantines_reordered_ones(spark, tmp
     (tmp_path / "inbox").mkdir()
     for name, header in headers.items():
         (tmp_path / "inbox" / name).write_text(f"{header}\n{record}\n")
-    lines = [(name, number, line) for name, header in headers.items() for number, line in enumerate((header, record), 1)]
+    lines = [(name, n, line) for name, header in headers.items() for n, line in enumerate((header, record), 1)]
     for source in (str(tmp_path / "inbox"), store(spark, lines, support.EXPORT_LINES, tmp_path / "lines")):
         result = jobs.ingest_exports(spark, source, f"{source} out")
         assert rows_of(result.table) == [("_hidden.csv", 1, 0, 0, 99.5), ("swapped.csv", 0, 0, 1, 0)]

@@ -104,5 +104,8 @@ def upsert_forecasts(
     return finish("upsert forecasts", table.read(), loads=arrivals.n_loads())
 
 
-def _arriving_sales(spark: SparkSession, source: str, output: str, until: datetime | None, n_loads: int = 1) -> Arrivals:
-    return Arrivals(tables.read_table(spark, source, tables.ARRIVING_SALES), source, output, "loaded_at", until, n_loads)
+def _arriving_sales(
+    spark: SparkSession, source: str, output: str, until: datetime | None, n_loads: int = 1
+) -> Arrivals:
+    sales = tables.read_table(spark, source, tables.ARRIVING_SALES)
+    return Arrivals(sales, source, output, "loaded_at", until, n_loads)

@@ -14,6 +14,7 @@ from tillcast.operators.daily import daily_totals
 from tillcast.operators.fragments import FragmentRule
 from tillcast.operators.splits import SplitRule
 from tillcast.plans.result import JobResult, finish
+from tillcast.session import spread
 from tillcast.sources import exports, filesystem, fragment_files, tables
 from tillcast.sources.exports import SalesCsv
 from tillcast.sources.split_rows import measure_splits
@@ -30,6 +31,8 @@ def split_fragment_files(spark: SparkSession, source: str, output: str, rule: Sp
     name = F.col("file_name")
     dealt = splits.assign_splits(waiting, ["file_name"], rule)
     named = dealt.withColumn("stored_as", storage_name(name, identity=name, shared=F.lit(False)))
+    # Creating a file costs far more than its few bytes suggest, so even a small table is spread over all cores.
+    named = spread(named)
     with new_version(spark, output) as version:
         for split in SPLITS:
             filesystem.make_folder(spark, f"{version.folder}/{split}")

@@ -97,10 +97,15 @@ def validate_files(files: DataFrame, min_len: int = FragmentRule.min_len) -> Dat
 
 
 def render_fragment_files(fragments: DataFrame) -> DataFrame:
-    """One row per fragment: its summary, its names, and its date-ordered CSV text as ``body``."""
+    """One row per fragment: its summary, its names, and its date-ordered CSV text as ``body``.
+
+    Names are settled on the keys alone, so the days are shuffled once, over all tasks.
+    """
     header = ",".join(CSV_COLUMNS[name][0] for name in DAILY_COLUMNS)
     days = F.sort_array(F.collect_list(F.struct("ds", F.col("y").cast(MONEY).alias("y"))))
-    catalog = name_fragments(renumber_fragments(fragments.groupBy(*FRAGMENT).agg(*run_summary(), days.alias("days"))))
+    names = name_fragments(renumber_fragments(fragments.select(*FRAGMENT).distinct()))
+    gathered = fragments.repartition(task_count(fragments.sparkSession), *FRAGMENT).groupBy(*FRAGMENT)
+    catalog = gathered.agg(*run_summary(), days.alias("days")).join(names, list(FRAGMENT), "left")
     # All lines start with the same keys, so those serve as the separator between the lines' other parts.
     line_start = F.concat(F.lit("\n"), F.concat_ws(",", *(csv_text.quote(F.col(key)) for key in SERIES)), F.lit(","))
     line_ends = F.transform("days", lambda day: F.concat_ws(",", day.ds.cast("string"), day.y.cast("string")))
@@ -129,6 +134,5 @@ def place_files(files: DataFrame, root: str, path: Column) -> DataFrame:
 
     to_write = files.withColumns({"path": path, "body": F.col("body").cast("binary")})
     filesystem.make_folder(spark, root)
-    # The task count is explicit because creating a file costs far more than its few bytes suggest.
-    to_write.repartition(task_count(spark), "path").mapInArrow(write, schema).write.parquet(f"{root}/_index/files")
+    to_write.mapInArrow(write, schema).write.parquet(f"{root}/_index/files")
     return spark.read.schema(schema).parquet(filesystem.literal(f"{root}/_index/files"))

@@ -102,7 +102,7 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*map(filesystem.literal, folders))
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
-        """The partitions that ``rows`` fall into. There is at most one per month or bucket."""
+        """The partitions that ``rows`` fall into. There is at most one per month."""
         return [partition for (partition,) in rows.select(self.partition).distinct().collect()]
 
     def replace(
@@ -170,8 +170,8 @@ class StoredTable:
         if self.has_applied(load):
             return
         loads = self._latest.record["loads"] | ({load.source: load.mark} if load else {})
-        schema = rows.drop(_PART).schema.jsonValue()
-        with new_version(self.spark, self.location, schema=schema, loads=loads, recipe=self.recipe) as version:
+        record = {"schema": rows.drop(_PART).schema.jsonValue(), "loads": loads, "recipe": self.recipe}
+        with new_version(self.spark, self.location, self.version(), **record) as version:
             rows.write.partitionBy(_PART).parquet(version.folder)
             written = filesystem.names_matching(self.spark, version.folder, f"{_PART}=*")
             version.record["partitions"] = kept | {int(name.split("=")[1]): version.number for name in written}

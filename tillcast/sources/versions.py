@@ -50,9 +50,14 @@ def latest_version(spark: SparkSession, location: str) -> Version | None:
 
 
 @contextmanager
-def new_version(spark: SparkSession, location: str, **record: Any) -> Iterator[Version]:
-    """Yield an unused version to write into. It becomes the output once the block ends without error."""
-    number = next(version_numbers(spark, location), 0) + 1
+def new_version(spark: SparkSession, location: str, after: int | None = None, **record: Any) -> Iterator[Version]:
+    """Yield an unused version to write into. It becomes the output once the block ends without error.
+
+    A writer that knows the newest finished version passes it as ``after``, and spares listing them all.
+    """
+    number = (next(version_numbers(spark, location), 0) if after is None else after) + 1
+    while filesystem.exists(spark, version_folder(location, number)):
+        number += 1
     version = Version(version_folder(location, number), number, record)
     yield version
     content = json.dumps(version.record, indent=1).encode()
