@@ -6,23 +6,23 @@ import numpy as np
 import pandas as pd
 
 
-def features(ordered: pd.DataFrame) -> np.ndarray:
+def features(ordered: pd.DataFrame, lag_sizes=(1, 7, 14), mean_sizes=(7, 14)) -> np.ndarray:
     y, rows = ordered.y.to_numpy(float), []
     for i, ds in enumerate(ordered.ds):
-        lags = [y[i - k] if i >= k else 0.0 for k in (1, 7, 14)]
-        means = [y[i - k : i].mean() if i >= k else 0.0 for k in (7, 14)]
+        lags = [y[i - k] if i >= k else 0.0 for k in lag_sizes]
+        means = [y[i - k : i].mean() if i >= k else 0.0 for k in mean_sizes]
         rows.append([*lags, *means, *(float(ds.weekday() == day) for day in range(1, 7))])
     return np.array(rows)
 
 
-def design(rows: pd.DataFrame, pooled: bool) -> tuple[pd.DataFrame, np.ndarray]:
+def design(rows: pd.DataFrame, pooled: bool, *sizes) -> tuple[pd.DataFrame, np.ndarray]:
     """The rows by date and file name, with their features."""
     ordered = rows.sort_values(["ds", "file_name"], ignore_index=True)
     if pooled:
-        return ordered, features(ordered)
-    x = np.empty((len(ordered), 11))
+        return ordered, features(ordered, *sizes)
+    x = np.empty((len(ordered), features(ordered[:1], *sizes).shape[-1]))
     for _, file in ordered.groupby("file_name"):
-        x[file.index] = features(file)
+        x[file.index] = features(file, *sizes)
     return ordered, x
 
 

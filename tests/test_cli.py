@@ -48,3 +48,13 @@ def test_every_command_explains_itself(command, capsys):
 def test_options_are_typed():
     options = cli.build_parser().parse_args("merge-daily --source a --output b --until 2024-07-01 --n-loads 3".split())
     assert (options.until, options.n_loads, options.history) == (datetime(2024, 7, 1), 3, None)
+
+
+def test_model_shapes_are_options():
+    def parse(line: str):
+        return cli.build_parser().parse_args([*line.split(), "--source", "a", "--output", "b"])
+
+    assert parse("train-lasso --lags 1 2 --means").lags == [1, 2]
+    assert parse("train-network --network transformer:lookback=14,layers=3").network.dimensions["layers"] == 3
+    assert dict(parse("search-features --feature-sets short=1,7/ wide=/28").feature_sets)["wide"].means == (28,)
+    assert dict(parse("search-shapes --shapes small=lstm:first_units=8").shapes)["small"].shapes["l1_u"] == (8, 32)

@@ -9,7 +9,7 @@ import inspect
 import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -18,7 +18,18 @@ from tillcast.errors import InvalidInputError, TillcastError
 from tillcast.models.lstm import LSTM
 from tillcast.models.network import Network
 from tillcast.models.transformer import TRANSFORMER
-from tillcast.plans import comparison, incremental, networks, preparation, regression, scoring, splitting
+from tillcast.operators.features import FeatureSet
+from tillcast.plans import (
+    comparison,
+    incremental,
+    networks,
+    outlook,
+    preparation,
+    regression,
+    scoring,
+    selection,
+    splitting,
+)
 from tillcast.plans.result import JobResult
 from tillcast.queries import available_reports
 from tillcast.session import build_session
@@ -55,6 +66,10 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
     "train-network": networks.train_network,
     "evaluate-network": networks.evaluate_network,
     "compare-models": comparison.compare_models,
+    "search-features": selection.search_features,
+    "search-shapes": selection.search_shapes,
+    "retrain-lasso": selection.retrain_lasso,
+    "forecast-from-sales": outlook.forecast_from_sales,
     "score-linear": scoring.score_linear,
     "score-network": scoring.score_network,
     "forecast-linear": scoring.forecast_linear,
@@ -72,6 +87,29 @@ COMMANDS: dict[str, Callable[..., JobResult]] = {
 }
 
 
+def network(text: str) -> Network:
+    """``lstm`` or ``transformer``, optionally with other dimensions, as in ``transformer:lookback=14,layers=3``."""
+    name, _, listed = text.partition(":")
+    dimensions = dict(entry.split("=") for entry in listed.split(",") if entry)
+    if name not in NETWORKS or not dimensions.keys() <= NETWORKS[name].dimensions.keys():
+        known = "; ".join(f"{kind.name} with {', '.join(kind.dimensions)}" for kind in NETWORKS.values())
+        raise argparse.ArgumentTypeError(f"choose from: {known}")
+    return NETWORKS[name].build(**{dimension: int(size) for dimension, size in dimensions.items()})
+
+
+def named_network(text: str) -> tuple[str, Network]:
+    """A name and a network, as in ``deep=transformer:lookback=14,layers=3``."""
+    name, described = text.split("=", 1)
+    return name, network(described)
+
+
+def named_features(text: str) -> tuple[str, FeatureSet]:
+    """A name, lags and means, as in ``short=1,7/7``."""
+    name, described = text.split("=")
+    lags, means = (tuple(int(size) for size in sizes.split(",") if size) for sizes in described.split("/"))
+    return name, FeatureSet(lags, means)
+
+
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     """The parameters that become options: all but the session."""
     parameters = inspect.signature(function).parameters.values()
@@ -83,7 +121,13 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         flag = "--" + parameter.name.replace("_", "-")
         kind = next(iter(typing.get_args(parameter.annotation)), parameter.annotation)
         if kind is Network:
-            parser.add_argument(flag, choices=NETWORKS, required=True)
+            fallback = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            parser.add_argument(flag, type=network, help=_describe(network), **fallback)
+        elif typing.get_origin(parameter.annotation) is Mapping:
+            convert = {Network: named_network, FeatureSet: named_features}[typing.get_args(parameter.annotation)[1]]
+            parser.add_argument(flag, type=convert, nargs="+", default=parameter.default, help=_describe(convert))
+        elif typing.get_origin(parameter.annotation) is tuple:
+            parser.add_argument(flag, type=kind, nargs="*", default=parameter.default, help="default: %(default)s")
         elif dataclasses.is_dataclass(kind):
             _add_options(parser.add_argument_group(parameter.name.replace("_", " "), _describe(kind)), kind)
         elif kind is bool:
@@ -97,9 +141,9 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:
     def value(parameter: inspect.Parameter):
-        if parameter.annotation is Network:
-            return NETWORKS[getattr(options, parameter.name)]
-        if dataclasses.is_dataclass(parameter.annotation):
+        if collect := {tuple: tuple, Mapping: dict}.get(typing.get_origin(parameter.annotation)):
+            return collect(getattr(options, parameter.name))
+        if dataclasses.is_dataclass(parameter.annotation) and parameter.annotation is not Network:
             return parameter.annotation(**_arguments(parameter.annotation, options))
         return getattr(options, parameter.name)
 

@@ -4,7 +4,7 @@ A feature never uses the row's own value or a later one. Where too few rows prec
 a partial mean, and such warm-up rows are kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,6 +26,23 @@ class FeatureSet:
     def __post_init__(self):
         if min((*self.lags, *self.means), default=0) < 1:
             raise ValueError(f"Features need at least one lag or mean, all of them positive: {self}")
+        if len(set(self.history_names)) < len(self.history_names):
+            raise ValueError(f"No lag or mean may be given twice: {self}")
+
+    @classmethod
+    def union(cls, sets: Collection["FeatureSet"]) -> "FeatureSet":
+        """Every lag and mean that any of ``sets`` has."""
+        lags, means = {k for one in sets for k in one.lags}, {k for one in sets for k in one.means}
+        return cls(tuple(sorted(lags)), tuple(sorted(means)))
+
+    @classmethod
+    def named(cls, names: Collection[str]) -> "FeatureSet":
+        """The lags and means that occur among the names of some features."""
+
+        def sizes(prefix: str) -> tuple[int, ...]:
+            return tuple(sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)))
+
+        return cls(sizes("lag_"), sizes("roll_mean_"))
 
     @property
     def history_names(self) -> list[str]:

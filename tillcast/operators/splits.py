@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.columns import FILE, FRAGMENT, SPLITS, TEST, TRAIN, VAL
+from tillcast.columns import FILE, FRAGMENT, SERIES, SPLITS, TEST, TRAIN, VAL
 from tillcast.errors import NotEnoughDataError
 from tillcast.operators import ordering
 from tillcast.operators.daily import in_day_order
@@ -54,6 +54,13 @@ def attach_split(rows: DataFrame, assignment: DataFrame, identity: Sequence[str]
     return rows.join(assignment, list(identity))
 
 
+def split_by_date(fragments: DataFrame, last_train_ds: Column) -> DataFrame:
+    """Fragment rows as the models take them, each fragment a file whose days after ``last_train_ds`` are val."""
+    split = F.when(F.col("ds") <= last_train_ds, TRAIN).otherwise(VAL)
+    name = F.to_json(F.struct(*FRAGMENT))
+    return fragments.select(split.alias("split"), name.alias("file_name"), *SERIES, "ds", F.col("y").cast("double"))
+
+
 def current_placement(files: DataFrame) -> DataFrame:
     """One row per name in the top folder or a split folder, with ``n_folders`` and ``old_split``.
 

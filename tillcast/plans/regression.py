@@ -9,7 +9,7 @@ from tillcast.models import additive, lasso, linear
 from tillcast.models.curve import CHANGEPOINT_PRIOR, SEASONS
 from tillcast.operators.backtest import Backtest, ObservedDaysBacktest
 from tillcast.operators.evaluation import errors_by, horizon_metrics
-from tillcast.operators.features import add_features, add_pooled_features
+from tillcast.operators.features import FeatureSet, add_features, add_pooled_features
 from tillcast.operators.fragments import FragmentRule
 from tillcast.operators.splits import SplitRule, in_split
 from tillcast.plans.result import JobResult, finish
@@ -21,10 +21,13 @@ from tillcast.sources.series_csv import read_daily
 from tillcast.sources.split_rows import measure_splits, read_split_rows, require_splits
 from tillcast.sources.weights import tensors_table
 
+_LAST_WEEK = FeatureSet(lags=(7,), means=())
 _LASSO_SUMMARY = "n_train bigint, n_val bigint, alpha double, n_nonzero int, val_mae double"
 
 
-def train_lasso(spark: SparkSession, source: str, output: str, pooled: bool = False) -> JobResult:
+def train_lasso(
+    spark: SparkSession, source: str, output: str, pooled: bool = False, features: FeatureSet = FeatureSet()
+) -> JobResult:
     """Fit one cross-validated Lasso on train and score it on val.
 
     Stores the model in ``<output>/weights`` and each val file's dated actual and predicted sales in
@@ -33,21 +36,21 @@ def train_lasso(spark: SparkSession, source: str, output: str, pooled: bool = Fa
     rows = read_split_rows(spark, source)
     sizes = measure_splits(rows)
     require_splits(sizes, [TRAIN, VAL])
-    fit = lasso.cross_validate(in_split(rows, TRAIN), pooled).best
-    model, val = _store_model(spark, fit, output), in_split(rows, VAL)
+    fit = lasso.cross_validate(in_split(rows, TRAIN), pooled, features).best
+    model, weights, val = _store_model(spark, fit.model(features), output), fit.nonzero(features), in_split(rows, VAL)
 
-    by_file = model.score(add_features(val)).select("file_name", "ds", "y", "yhat")
+    by_file = model.score(add_features(val, features)).select("file_name", "ds", "y", "yhat")
     by_file = tables.write_table(by_file, f"{output}/val_forecasts")
-    val_mae = errors_by(model.score(add_pooled_features(val)) if pooled else by_file, []).first().mae
+    val_mae = errors_by(model.score(add_pooled_features(val, features)) if pooled else by_file, []).first().mae
     summary = {
         "n_train": sizes[TRAIN]["rows"],
         "n_val": sizes[VAL]["rows"],
         "alpha": fit.alpha,
-        "n_nonzero": len(fit.nonzero()),
+        "n_nonzero": len(weights),
         "val_mae": val_mae,
     }
     table = local_table(spark, [summary], _LASSO_SUMMARY)
-    return finish("train lasso", table, splits=sizes, alpha=fit.alpha, weights=fit.nonzero(), val_mae=val_mae)
+    return finish("train lasso", table, splits=sizes, alpha=fit.alpha, weights=weights, val_mae=val_mae)
 
 
 def lasso_from_sales(
@@ -57,15 +60,17 @@ def lasso_from_sales(
     fragment_rule: FragmentRule = FragmentRule(),
     split_rule: SplitRule = SplitRule(),
     csv: SalesCsv = SalesCsv(),
+    features: FeatureSet = FeatureSet(),
 ) -> JobResult:
     """Go from raw sales to a trained Lasso, and set its error on each fragment against last week's value."""
     sizes = build_split_dataset(spark, source, output, fragment_rule, split_rule, csv).report["splits"]
     require_splits(sizes, [TRAIN, VAL])
     rows = read_split_rows(spark, f"{output}/splits")
-    fit = lasso.cross_validate(in_split(rows, TRAIN)).best
+    fit = lasso.cross_validate(in_split(rows, TRAIN), features=features).best
+    model, weights = _store_model(spark, fit.model(features), output), fit.nonzero(features)
 
     error = F.col("y") - F.col("yhat")
-    fragments = _store_model(spark, fit, output).score(add_features(rows)).groupBy(*FILE, *SERIES)
+    fragments = model.score(add_features(rows, FeatureSet.union([features, _LAST_WEEK]))).groupBy(*FILE, *SERIES)
     scores = fragments.agg(
         F.min("ds").alias("start_ds"),
         F.count("*").alias("n_days"),
@@ -75,7 +80,7 @@ def lasso_from_sales(
     )
     scores = tables.write_table(scores, f"{output}/scores")
     val_mae = in_split(scores, VAL).selectExpr("sum(mae * n_days) / sum(n_days)").first()[0]
-    return finish("lasso from sales", scores, splits=sizes, alpha=fit.alpha, weights=fit.nonzero(), val_mae=val_mae)
+    return finish("lasso from sales", scores, splits=sizes, alpha=fit.alpha, weights=weights, val_mae=val_mae)
 
 
 def fit_pooled_curve(train: DataFrame, changepoint_prior: float = CHANGEPOINT_PRIOR) -> DataFrame:
@@ -126,7 +131,6 @@ def forecast_additive(
     return finish("forecast additive", forecasts, series=forecasts.count() // horizon)
 
 
-def _store_model(spark: SparkSession, fit: lasso.LassoFit, output: str) -> linear.LinearModel:
-    model = fit.model()
+def _store_model(spark: SparkSession, model: linear.LinearModel, output: str) -> linear.LinearModel:
     tables.write_table(tensors_table(spark, linear.MODEL_NAME, model.tensors()), f"{output}/weights")
     return model

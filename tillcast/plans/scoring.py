@@ -18,7 +18,7 @@ from tillcast.sources.split_rows import read_split_rows
 def score_linear(spark: SparkSession, source: str, output: str, weights: str) -> JobResult:
     """Predict every day of a split data set one step ahead, with the linear model stored at ``weights``."""
     model = LinearModel.from_table(tables.read_table(spark, weights, tables.MODEL_WEIGHTS))
-    scored = model.score(add_features(read_split_rows(spark, source)))
+    scored = model.score(add_features(read_split_rows(spark, source), model.features))
     pairs = tables.write_table(scored.select(*FILE, "ds", "y", "yhat"), output)
     return finish("score linear", pairs, mae=mae_per_split(pairs))
 

@@ -11,7 +11,7 @@ from tillcast.operators.daily import keep_eligible
 from tillcast.operators.evaluation import errors_by
 from tillcast.operators.features import FeatureSet, add_features
 from tillcast.operators.splits import in_split
-from tillcast.plans import regression
+from tillcast.plans import regression, selection
 from tillcast.session import local_table
 from tillcast.sources.filesystem import scratch_folder
 from tillcast.sources.tables import standard_table, table_location
@@ -38,6 +38,18 @@ def raw_to_lasso_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select(*SERIES, "start_ds", "n_days", "split", "mae", "mse", "naive_mae")
 
 
+def lasso_feature_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated Lasso's val MAE with a short, the standard and a long set of lags and means."""
+    source, output = table_location(data_dir, "split_rows"), scratch_folder(spark, "feature-search")
+    return selection.search_features(spark, source, output).table.drop("weights")
+
+
+def lasso_retrain_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the stored linear model on the daily history, and keep whichever predicts the last 90 days better."""
+    source, weights = table_location(data_dir, "daily_history"), table_location(data_dir, "model_weights")
+    return selection.retrain_lasso(spark, source, scratch_folder(spark, "model-store"), weights).table
+
+
 def lasso_cv_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled Lasso's held-out error for each of 100 penalties and five time-ordered folds."""
     path = lasso.cross_validate(_split(spark, data_dir, TRAIN), pooled=True)
