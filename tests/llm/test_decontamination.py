@@ -40,7 +40,8 @@ def test_the_filter_and_the_band_lose_no_match(seed):
     passages = [rng.choices(alphabet, k=rng.randint(12, 30)) for _ in range(4)]
     budgets = [len(passage) // 3 - 1 - rng.randint(0, 2) for passage in passages]
     text = [code for one in passages[:3] for code in mutated(rng, one, rng.randint(0, 11), alphabet)]
-    found = list(QGramIndex([np.array(one, np.uint32) for one in passages], budgets, 3).search(np.array(text, np.uint32)))
+    index = QGramIndex([np.array(one, np.uint32) for one in passages], budgets, 3)
+    found = list(index.search(np.array(text, np.uint32)))
     for number, (passage, budget) in enumerate(zip(passages, budgets)):
         best = min((edits for which, _, _, edits in found if which == number), default=None)
         assert best == (least_edits(passage, text) if least_edits(passage, text) <= budget else None)
@@ -61,8 +62,8 @@ def test_the_report_flags_the_quoting_documents_and_no_others(spark, data_dir):
     wanted = [plain(row.text) for row in spark.read.parquet(f"{data_dir}/benchmark.parquet").collect()]
     expected = {i: sum(map(plain(text).__contains__, wanted)) for i, text in texts_of(spark, data_dir).items()}
     found = by_id(queries.benchmark_leaks(spark, data_dir))
-    assert {i: (row.contaminated, row.n_items) for i, row in found.items()} == {i: (n > 0, n) for i, n in expected.items()}
-    assert any(expected.values())
+    assert {doc_id: row.n_items for doc_id, row in found.items()} == expected
+    assert any(expected.values()) and all(row.contaminated == (row.n_items > 0) for row in found.values())
 
 
 def test_edited_partial_and_reformatted_quotations_across_shards(spark):
@@ -79,7 +80,8 @@ def test_edited_partial_and_reformatted_quotations_across_shards(spark):
         8: None,
         9: "",
     }
-    docs, benchmark = documents(spark, texts, partitions=1).orderBy("doc_id"), items(spark, [item, short, "yes", None, ""])
+    docs = documents(spark, texts, partitions=1).orderBy("doc_id")
+    benchmark = items(spark, [item, short, "yes", None, ""])
     leaks = by_id(find_leaks(docs, benchmark.union(benchmark), Matching(shard_chars=150)))
     assert {doc_id: row.item_id for doc_id, row in leaks.items()} == {0: 0, 1: 0, 2: 0, 3: 0, 4: 1}
     assert (leaks[0].share, leaks[0].edits, texts[0][leaks[0].start : leaks[0].end]) == (1, 0, item)

@@ -17,6 +17,7 @@ COMMENT = "I have lived here for a long time and I think that this is the worst
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(5))
 STORY = f"<h1>Floods again</h1><p>{FIRST}</p><p>No one was hurt.</p><h2>What next</h2><p>{SECOND}</p><p>More soon.</p>"
 EXPECTED = f"Floods again\n\n{FIRST}\n\nNo one was hurt.\n\nWhat next\n\n{SECOND}\n\nMore soon."
+SCRAPS = [*"<>&#;/![]-x \0", "<p>", "</p>", "<a href>", "<article>", "&#xD800;", "&#" + "9" * 5000]
 
 LAYOUTS = {
     "semantic": f"""<header><h1>The Daily Site</h1></header><nav>{LINKS}</nav><div>We use cookies.</div>
@@ -40,8 +41,9 @@ def test_only_the_article_is_kept(layout):
 
 
 def test_references_white_space_and_broken_markup():
-    page = """<title>Tab</title><script>var end = "</p>";</script><article><header><h1><a href="/">A &amp;amp; B</a></h1>
-        </header><p><b>un<i>clo</i>sed\n\t &lt;p&gt;&nbsp;&#233;&#x1F600;<br>same<br> <br>next<!-- no -->
+    page = """<title>Tab</title><script>var end = "</p>";</script>
+        <article><header><h1><a href="/">A &amp;amp; B</a></h1></header>
+        <p><b>un<i>clo</i>sed\n\t &lt;p&gt;&nbsp;&#233;&#x1F600;<br>same<br> <br>next<!-- no -->
         <p hidden>gone<p>$$$ | ###<style>p {}</style><![junk]><ul><li>one<li>two"""
     assert main_text(page).split("\n\n") == ["A &amp; B", "unclosed <p> é😀 same", "next", "$$$ | ###", "one", "two"]
 
@@ -52,7 +54,7 @@ def test_pages_without_an_article_and_very_large_ones():
 
 
 @settings(max_examples=500, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"<>&#;/![]-x \0", "<p>", "</p>", "<a href>", "<article>", "&#xD800;", "&#" + "9" * 5000])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_fatal(parts):
     assert isinstance(main_text("".join(parts)).encode(), bytes)
 

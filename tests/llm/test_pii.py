@@ -32,7 +32,8 @@ def plain_spans(text):
     ]
 
 
-PARTS = [*"a1.@ -+_(ſıİK\u200bо５", "255.", "256", "0000.", "4111 1111 ", "1111", "x@y.z", " at ", " dot ", "six ", "ſix", "com"]
+PARTS = [*"a1.@ -+_(ſıİK\u200bо５", "255.", "256", "0000.", "4111 1111 ", "1111", "x@y.z"]
+PARTS += [" at ", " dot ", "six ", "ſix", "com"]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
@@ -72,7 +73,7 @@ def test_a_plain_span_stays_inside_a_longer_disguised_one():
 
 
 @pytest.mark.parametrize(
-    "text", ["look at the dot product", "we met at noon. It rained", "see it at example.com", "one plus two", "Привет мир"]
+    "text", ["look at the dot product", "we met at noon. It rained", "see it at example.com", "one plus two", "Привет"]
 )
 def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []

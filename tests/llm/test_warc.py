@@ -57,9 +57,11 @@ def test_pages_come_back_unchanged_although_every_task_dies_once(spark, pages, t
         payload = (html or "").encode()
         first = min(other for other, _, same in PAGES if same == html) if len(payload) >= 100 else page_id
         record = records[page_id]
-        assert (record.record_type, record.refers_to) == (("response", None) if first == page_id else ("revisit", first))
+        assert record.record_type == ("response" if first == page_id else "revisit")
+        assert record.refers_to == (None if first == page_id else first)
         assert (record.payload_bytes, record.payload_digest) == (len(payload), hashlib.sha256(payload).hexdigest())
-    assert warc.read_records(spark, output, index.where(index.record_id == records[6].record_id)).collect() == [records[6]]
+    one_entry = index.where(index.record_id == records[6].record_id)
+    assert warc.read_records(spark, output, one_entry).collect() == [records[6]]
 
 
 def test_bundles_are_valid_without_the_index_and_damage_is_noticed(spark, pages, output):
@@ -73,8 +75,8 @@ def test_bundles_are_valid_without_the_index_and_damage_is_noticed(spark, pages,
             assert head.startswith(b"WARC/1.1\r\n") and rest[length : length + 4] == b"\r\n\r\n"
             heads.append(dict(line.split(": ", 1) for line in head.decode("ascii").split("\r\n")[1:]))
             rest = rest[length + 4 :]
-    responses = {head["WARC-Record-ID"]: head["WARC-Payload-Digest"] for head in heads if head["WARC-Type"] == "response"}
     revisits = [head for head in heads if head["WARC-Type"] == "revisit"]
+    responses = {head["WARC-Record-ID"]: head["WARC-Payload-Digest"] for head in heads if head not in revisits}
     assert (len(heads), len(revisits)) == (len(PAGES), 81)
     assert all(responses[head["WARC-Refers-To"]] == head["WARC-Payload-Digest"] for head in revisits)
 

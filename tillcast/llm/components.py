@@ -30,7 +30,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
 def _neighbourhoods(edges: DataFrame) -> DataFrame:
     """Per node, the ``lowest`` of it and its neighbours, and its ``highest`` neighbour."""
     both_ways = edges.toDF("node", "other").union(edges.select("low", "high"))
-    return both_ways.groupBy("node").agg(F.least(F.min("other"), "node").alias("lowest"), F.max("other").alias("highest"))
+    lowest = F.least(F.min("other"), "node")
+    return both_ways.groupBy("node").agg(lowest.alias("lowest"), F.max("other").alias("highest"))
 
 
 def _large_star(edges: DataFrame, around: DataFrame) -> DataFrame:

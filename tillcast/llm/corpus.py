@@ -69,7 +69,7 @@ def values(column: pa.Array) -> Iterator:
 def map_rows(
     rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, batch_rows: int = 256
 ) -> DataFrame:
-    """Stream each partition through ``work`` as tuples. Rows travel as Arrow batches, ``batch_rows`` on the way back."""
+    """Stream each partition through ``work`` as tuples. They travel in Arrow batches, ``batch_rows`` coming back."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

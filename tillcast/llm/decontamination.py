@@ -68,7 +68,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Per document: ``contaminated``, and ``n_items`` and the largest ``share`` of its :func:`find_leaks`."""
     docs = one_row_per_id(docs.select("doc_id", "text"))
-    leaks = _leaks(docs, benchmark, matching).groupBy("doc_id").agg(F.count("*").alias("n"), F.max("share").alias("most"))
+    per_doc = _leaks(docs, benchmark, matching).groupBy("doc_id")
+    leaks = per_doc.agg(F.count("*").alias("n"), F.max("share").alias("most"))
     return docs.join(leaks, "doc_id", "left").select(
         "doc_id",
         F.col("n").isNotNull().alias("contaminated"),

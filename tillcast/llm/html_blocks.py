@@ -14,7 +14,9 @@ _BLOCKS = _HEADINGS | frozenset(
     tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th".split())
 _FURNITURE = frozenset("aside dialog footer form menu nav".split())
 
@@ -26,7 +28,9 @@ _FURNITURE_NAMES = frozenset(
     signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_NAMES = frozenset("header masthead".split())
-_ARTICLE_NAME = re.compile(r"(?<![\w-])(?:main|article|(?:article|entry|main|post|story)[-_]?(?:body|content|text))(?![\w-])")
+_ARTICLE_NAME = re.compile(
+    r"(?<![\w-])(?:main|article|(?:article|entry|main|post|story)[-_]?(?:body|content|text))(?![\w-])"
+)
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -48,6 +52,11 @@ class Block:
     furniture: int
     in_article: bool
 
+    @property
+    def own_chars(self) -> float:
+        """How many characters lie outside links."""
+        return len(self.text) * (1 - self.link_density)
+
     @property
     def is_heading(self) -> bool:
         """Whether the block is a heading of any level."""

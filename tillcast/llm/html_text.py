@@ -57,8 +57,8 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     labels = [rules.classify(block) for block in blocks]
     if not is_marked and GOOD not in labels:
         # A short article has no block that is good beyond doubt, so its best one anchors the others.
-        likely = [at for at, label in enumerate(labels) if label == LIKELY or label == UNCLEAR and blocks[at].tag == "h1"]
-        if likely:
+        titles = [at for at, label in enumerate(labels) if label == UNCLEAR and blocks[at].tag == "h1"]
+        if likely := [at for at, label in enumerate(labels) if label == LIKELY] or titles:
             labels[max(likely, key=lambda at: len(blocks[at].text))] = GOOD
     return "\n\n".join(block.text for block, kept in zip(blocks, _inherit(blocks, labels, is_marked)) if kept)
 
@@ -71,13 +71,13 @@ def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
     """
     chars: Counter[int] = Counter()
     for block in blocks:
-        chars[block.furniture] += len(block.text) * (1 - block.link_density) * (block.tag != "h1")
+        chars[block.furniture] += 0 if block.tag == "h1" else block.own_chars
     titled = {block.furniture for block in blocks if block.tag == "h1"}
     has_own_article = 0 in titled or any(block.in_article and not block.furniture for block in blocks)
     wrappers = set() if has_own_article else {element for element in titled if chars[element] > chars[0]}
     open_blocks = [block for block in blocks if not block.furniture or block.furniture in wrappers]
     marked = [block for block in open_blocks if block.in_article]
-    n_marked, n_open = (sum(len(block.text) * (1 - block.link_density) for block in some) for some in (marked, open_blocks))
+    n_marked, n_open = (sum(block.own_chars for block in some) for some in (marked, open_blocks))
     if marked and (4 * n_marked >= n_open or any(block.tag == "h1" for block in marked)):
         return marked, True
     return open_blocks, False

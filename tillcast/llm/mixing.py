@@ -167,5 +167,5 @@ def _draw(ranked: DataFrame, store: Store) -> DataFrame:
     in_last_band = F.coalesce(F.col("band") == F.col("last_band"), F.lit(False))
     running = F.col("words_before") + F.sum("size").over(Window.partitionBy("source").orderBy("rank", "doc_id"))
     sorted_out = placed.where(in_last_band).withColumn("drawn", running - F.col("size") / 2 <= F.col("sample_words"))
-    clear = placed.where(~in_last_band).withColumn("drawn", F.coalesce(F.col("band") < F.col("last_band"), F.lit(False)))
+    clear = placed.where(~in_last_band).withColumn("drawn", (F.col("band") < F.col("last_band")).eqNullSafe(True))
     return clear.unionByName(sorted_out)

@@ -41,10 +41,12 @@ def _is_card(text: str) -> bool:
     return 16 <= len(digits) <= 19 and sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
 
-# Per kind: characters without which there is no need to search, the pattern, and the test of a match. The email
-# pattern also consumes names without a domain, which keeps the search linear on long runs of letters.
+# This also consumes names without a domain, which keeps the search linear on long runs of letters.
+_EMAIL_OR_NAME = re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+
+# Per kind: characters without which there is no need to search, the pattern, and the test of a match.
 _DETECTORS = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]++(?:@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"), lambda text: "@" in text),
+    "email": ("@", _EMAIL_OR_NAME, lambda text: "@" in text),
     "ip": ("0123456789", re.compile(r"[0-9](?<![0-9].)[0-9]*+(?:\.[0-9]++){3}"), _is_address),
     "card": ("0123456789", re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 8 <= len(_digits(text)) <= 15),

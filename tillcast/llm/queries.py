@@ -104,4 +104,5 @@ def _held_out_scores(
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
-    return extract_main_text(corpus_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+    texts = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

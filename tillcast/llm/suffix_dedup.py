@@ -35,6 +35,7 @@ _SHALLOW_DEPTH = 32
 # An excerpt is a text, or a piece of it that begins at ``origin``. Positions in a piece count from its excerpt.
 _EXCERPTS = "doc_id long, origin long, anchor int, bytes binary, bucket long, n_rivals long"
 _PIECES = "doc_id long, origin long, start int, end int, anchor int, bucket long, digest binary, reach int"
+_RANGES = "doc_id long, start long, end long"
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,8 @@ def _repeated_ranges(texts: DataFrame, repeats: Repeats, store: Store) -> Iterat
         cut = store(map_rows(excerpts.join(rivals, ["doc_id", "origin"]), _cut_pieces, _EXCERPTS, 4096))
         # Pieces of a single window share a bucket only when their hashes collide.
         crowded = (F.col("n_rivals") > repeats.bucket_pieces) & F.lit(narrower is not None)
-        buckets = cut.where(~crowded).repartition(task_count(texts.sparkSession), "bucket").sortWithinPartitions("bucket")
-        yield map_rows(buckets, partial(_sort_buckets, repeats), "doc_id long, start long, end long", 8192)
+        buckets = cut.where(~crowded).repartition(task_count(texts.sparkSession), "bucket")
+        yield map_rows(buckets.sortWithinPartitions("bucket"), partial(_sort_buckets, repeats), _RANGES, 8192)
         if not cut.where(crowded).count():
             return
         excerpts = cut.where(crowded).select("doc_id", "origin", "bytes")
@@ -201,8 +202,8 @@ def _extents(ahead: Sequence[bytes], behind: Sequence[bytes], repeats: Repeats)
         low, high = intervals.pop()
         forth = min(shared[low : high - 1])
         needed = repeats.length - forth
-        able = sorted((index for index in suffix_array[low:high] if len(behind[index]) >= needed), key=backward_rank.get)
-        for pair in pairwise(able):
+        able = (index for index in suffix_array[low:high] if len(behind[index]) >= needed)
+        for pair in pairwise(sorted(able, key=backward_rank.get)):
             if (back := shared_behind.get(pair)) is None:
                 back = shared_behind[pair] = common_prefix(behind[pair[0]], behind[pair[1]])
             if back >= needed:

@@ -35,7 +35,9 @@ ABUSE = frozenset(
     """.split()
 )
 # Words that address the reader, in the same languages.
-SECOND_PERSON = frozenset("you your yours yourself you're u ur tú tu usted eres toi vous votre du dich dir dein".split())
+SECOND_PERSON = frozenset(
+    "you your yours yourself you're u ur tú tu usted eres toi vous votre du dich dir dein".split()
+)
 # Digits and signs that stand in for letters.
 _STAND_INS = str.maketrans("013457@$!", "oieastasi", ".-_*")
 _MASKED = re.compile(r"[^\W\d_][013457@$!*]+[^\W\d_]|[^\W\d_](?:[._-][^\W\d_]\b){2}|([^\W\d_])\1\1\1")

@@ -108,8 +108,8 @@ def _plain_at(match: re.Match) -> str:
     if not match["bare"]:
         return "@"
     domain = _DOMAIN.match(match.string, match.end())
-    before = max(match.start() - _LONGEST_MAILBOX, 0)
-    return "@" if domain and (domain["hidden"] or _MAILBOX_END.search(match.string, before, match.start())) else match[0]
+    before = match.string[max(match.start() - _LONGEST_MAILBOX, 0) : match.start()]
+    return "@" if domain and (domain["hidden"] or _MAILBOX_END.search(before)) else match[0]
 
 
 DEOBFUSCATION = (
