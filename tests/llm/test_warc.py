@@ -50,7 +50,8 @@ def test_pages_come_back_unchanged_although_every_task_dies_once(spark, pages, t
     fail_first_attempts(monkeypatch, task_files, "write_whole", tmp_path / "died")
     index = warc.write_archive(pages, output, warc.Bundling(frame_bytes=2000, bundle_bytes=6000))
     assert (tmp_path / "died").exists() and index.select("record_id").distinct().count() == len(PAGES)
-    assert sorted(map(tuple, warc.read_pages(spark, output).collect())) == sorted(PAGES)
+    expected = sorted((page_id, url, html or "") for page_id, url, html in PAGES)
+    assert sorted(map(tuple, warc.read_pages(spark, output).collect())) == expected
 
     records = by_id(warc.read_records(spark, output), "page_id")
     for page_id, _, html in PAGES:
