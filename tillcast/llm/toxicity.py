@@ -9,7 +9,7 @@ score of trees fitted without its fold. The trees and the calibration thus see w
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import batched
@@ -48,7 +48,7 @@ _STRONGEST = 3
 _NEARBY_WORDS = 5
 _FOLDS = 5
 _MIN_TOXIC_TEXTS = 3
-_TEXTS_COUNTED_AT_ONCE = 500
+_TEXTS_COUNTED_AT_ONCE = 1000
 _REMEMBERED_WORDS = 200_000
 # The score of every text when there are no labels, so that nothing is flagged without evidence.
 _PRIOR = 0.1
@@ -156,41 +156,46 @@ def train_toxicity(
 
 
 def _count_terms(examples: Iterator[tuple]) -> Iterator[tuple]:
-    """``term, fold, label`` and the number of texts, summed over some hundred texts at a time."""
+    """Per term and fold: its uses, its toxic uses and its toxic texts. A use is a distinct word of one text."""
     for some in batched(examples, _TEXTS_COUNTED_AT_ONCE):
-        counts: defaultdict[tuple[int, int], Counter[str]] = defaultdict(Counter)
-        for key, text, label in some:
-            counts[key % _FOLDS, label].update({term for word in set(plain_words(text)) for term in _terms(word)})
-        for (fold, label), of_terms in counts.items():
-            yield from ((term, fold, label, n_texts) for term, n_texts in of_terms.items())
+        for fold in range(_FOLDS):
+            words, uses, toxic_uses, toxic_texts = Counter(), Counter(), Counter(), Counter()
+            for _, text, is_toxic in (example for example in some if example[0] % _FOLDS == fold):
+                distinct = set(plain_words(text))
+                words.update(distinct)
+                if is_toxic:
+                    terms = [term for word in distinct for term in _terms(word)]
+                    toxic_uses.update(terms)
+                    toxic_texts.update(set(terms))
+            for word, n_texts in words.items():
+                for term in _terms(word):
+                    uses[term] += n_texts
+            yield from ((term, fold, n_uses, toxic_uses[term], toxic_texts[term]) for term, n_uses in uses.items())
 
 
 def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of the whole sample, and one without each fold.
 
-    A term's weight is the toxic share of the texts that hold it, with two clean texts added to humble rare terms.
+    A term's weight is the toxic share of its uses, with two clean uses added to humble rare terms.
     """
-    counts = map_rows(sample, _count_terms, "term string, fold int, label int, n long", 16384)
-    by_fold = [(F.col("fold") == fold).cast("int") * F.col("n") for fold in range(_FOLDS)]
-    weight = F.col("n_toxic") / (F.col("n_texts") + 2)
+    tallies = ("uses", "toxic_uses", "toxic_texts")
+    counts = map_rows(sample, _count_terms, "term string, fold int, uses long, toxic_uses long, toxic_texts long", 8192)
+    by_fold = (F.sum(F.expr(f"if(fold = {fold}, {name}, 0)")) for name in tallies for fold in range(_FOLDS))
+    weight = F.col("toxic_uses") / (F.col("uses") + 2)
     found = (
         counts.groupBy("term")
-        .agg(
-            F.sum(F.col("n") * F.col("label")).alias("n_toxic"),
-            F.sum("n").alias("n_texts"),
-            F.array(*(F.sum(n * F.col("label")) for n in by_fold), *map(F.sum, by_fold)).alias("by_fold"),
-        )
-        .where((F.col("n_toxic") >= _MIN_TOXIC_TEXTS) & (weight >= _WEIGHT_TIERS[0] / 2))
+        .agg(F.array(*by_fold).alias("by_fold"), *(F.sum(name).alias(name) for name in tallies))
+        .where((F.col("toxic_texts") >= _MIN_TOXIC_TEXTS) & (weight >= _WEIGHT_TIERS[0] / 2))
         .orderBy(weight.desc(), "term")
         .limit(max_terms)
         .collect()
     )
-    toxic, total = np.array([row.by_fold for row in found]).reshape(-1, 2, _FOLDS).transpose(1, 0, 2)
+    table = np.array([row.by_fold for row in found]).reshape(-1, len(tallies), _FOLDS)
 
     def lexicon(folds: np.ndarray) -> Lexicon:
-        n_toxic = toxic[:, folds].sum(axis=1)
-        weights = n_toxic / (total[:, folds].sum(axis=1) + 2)
-        telling = np.flatnonzero((n_toxic >= _MIN_TOXIC_TEXTS) & (weights >= _WEIGHT_TIERS[0]))
+        uses, toxic_uses, toxic_texts = table[:, :, folds].sum(axis=2).T
+        weights = toxic_uses / (uses + 2)
+        telling = np.flatnonzero((toxic_texts >= _MIN_TOXIC_TEXTS) & (weights >= _WEIGHT_TIERS[0]))
         return Lexicon({found[at].term: float(weights[at]) for at in telling})
 
     return lexicon(np.arange(_FOLDS)), [lexicon(np.arange(_FOLDS) != fold) for fold in range(_FOLDS)]
