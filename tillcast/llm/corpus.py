@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql.types import StructType
 
 _LOG = logging.getLogger(__name__)
 _ROWS_DECODED_AT_ONCE = 128
+_BATCH_ROWS, _BATCH_ELEMENTS = 8192, 1 << 20
 _BROADCAST_ROWS = 1_000_000
 
 
@@ -66,17 +66,30 @@ def values(column: pa.Array) -> Iterator:
             yield from column.slice(start, _ROWS_DECODED_AT_ONCE).to_pylist()
 
 
-def map_rows(
-    rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str, batch_rows: int = 256
-) -> DataFrame:
-    """Stream each partition through ``work`` as tuples. They travel in Arrow batches, ``batch_rows`` coming back."""
+def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """Stream each partition through ``work`` as tuples, which travel in Arrow batches of bounded size."""
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
+    varying = [place for place, field in enumerate(arrow_schema) if not pa.types.is_primitive(field.type)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         given = (row for batch in batches for row in zip(*map(values, batch.columns)))
-        for made in batched(work(given), batch_rows):
+        for made in _batches(work(given), varying):
             columns = [pa.array(column, field.type) for column, field in zip(zip(*made), arrow_schema)]
             yield pa.record_batch(columns, schema=arrow_schema)
 
     return rows.mapInArrow(run, struct)
+
+
+def _batches(rows: Iterable[tuple], varying: list[int]) -> Iterator[list[tuple]]:
+    """Gather rows until they are many, or their texts and arrays at the places ``varying`` are long."""
+    batch, n_elements = [], 0
+    for row in rows:
+        batch.append(row)
+        for place in varying:
+            n_elements += 0 if row[place] is None else len(row[place])
+        if len(batch) >= _BATCH_ROWS or n_elements >= _BATCH_ELEMENTS:
+            yield batch
+            batch, n_elements = [], 0
+    if batch:
+        yield batch

@@ -98,7 +98,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
                 labels, codes = zip(*passages)
                 index = QGramIndex(codes, [matching.budget(len(passage)) for passage in codes], matching.q)
                 shared = spark.sparkContext.broadcast((index, labels, alphabet))
-                matches.append(store(map_rows(texts, partial(_search, shared), _MATCHES, 4096)))
+                matches.append(store(map_rows(texts, partial(_search, shared), _MATCHES)))
                 shared.destroy()
         leaks = reduce(DataFrame.union, matches).groupBy("doc_id", "item_id")
         summary = leaks.agg(

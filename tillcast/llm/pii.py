@@ -58,7 +58,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the ``spans`` of :func:`spans_in` for every row, whatever its id. A null text has none."""
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, disguised: boolean>>"
     texts = spread(docs.select(F.col("doc_id").cast("long"), valid_text("text")))
-    return map_rows(texts, lambda rows: ((doc_id, spans_in(text)) for doc_id, text in rows), schema, 4096)
+    return map_rows(texts, lambda rows: ((doc_id, spans_in(text)) for doc_id, text in rows), schema)
 
 
 def masked(text: Column | str) -> Column:

@@ -90,7 +90,7 @@ def train_quality(
         return ((key, list(map(float, text_statistics(text))), label) for key, text, label in examples)
 
     sample = classifiers.labelled_texts(docs, labels, "quality", max_examples)
-    measured = map_rows(sample, measure, "key long, features array<double>, label int", 4096)
+    measured = map_rows(sample, measure, "key long, features array<double>, label int")
     _, features, marks = classifiers.training_arrays(measured, len(Statistics._fields))
     return QualityModel(fit_forest(features, marks, _PRIOR, boosting))
 

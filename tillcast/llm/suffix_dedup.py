@@ -80,19 +80,19 @@ def remove_repeats(docs: DataFrame, repeats: Repeats = Repeats()) -> DataFrame:
 def _repeated_ranges(texts: DataFrame, repeats: Repeats, store: Store) -> Iterator[DataFrame]:
     """Tables of ``doc_id, start, end`` that together cover exactly the repeated bytes."""
     excerpts = texts.select("doc_id", F.lit(0).cast("long").alias("origin"), "bytes")
-    pieces = map_rows(spread(texts), partial(_anchored_pieces, repeats), _PIECES, 8192)
+    pieces = map_rows(spread(texts), partial(_anchored_pieces, repeats), _PIECES)
     for narrower in (math.isqrt(repeats.length), 1, None):
         copies, rivals = _census(store(pieces), store)
         yield copies
-        cut = store(map_rows(excerpts.join(rivals, ["doc_id", "origin"]), _cut_pieces, _EXCERPTS, 4096))
+        cut = store(map_rows(excerpts.join(rivals, ["doc_id", "origin"]), _cut_pieces, _EXCERPTS))
         # Pieces of a single window share a bucket only when their hashes collide.
         crowded = (F.col("n_rivals") > repeats.bucket_pieces) & F.lit(narrower is not None)
         buckets = cut.where(~crowded).repartition(task_count(texts.sparkSession), "bucket")
-        yield map_rows(buckets.sortWithinPartitions("bucket"), partial(_sort_buckets, repeats), _RANGES, 8192)
+        yield map_rows(buckets.sortWithinPartitions("bucket"), partial(_sort_buckets, repeats), _RANGES)
         if not cut.where(crowded).count():
             return
         excerpts = cut.where(crowded).select("doc_id", "origin", "bytes")
-        pieces = map_rows(cut.where(crowded), partial(_narrowed_pieces, repeats.length, narrower), _PIECES, 8192)
+        pieces = map_rows(cut.where(crowded), partial(_narrowed_pieces, repeats.length, narrower), _PIECES)
 
 
 def _window_anchors(data: bytes, repeats: Repeats) -> np.ndarray:

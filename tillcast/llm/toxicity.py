@@ -146,7 +146,7 @@ def train_toxicity(
         def measure(examples: Iterator[tuple]) -> Iterator[tuple]:
             return ((key, text_features(text, without_fold[key % _FOLDS]), label) for key, text, label in examples)
 
-        measured = map_rows(sample, measure, "key long, features array<double>, label int", 4096)
+        measured = map_rows(sample, measure, "key long, features array<double>, label int")
         keys, features, marks = classifiers.training_arrays(measured, len(text_features("", whole)))
     unseen = np.zeros(len(marks))
     for fold in range(_FOLDS):
@@ -179,7 +179,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Le
     A term's weight is the toxic share of its uses, with two clean uses added to humble rare terms.
     """
     tallies = ("uses", "toxic_uses", "toxic_texts")
-    counts = map_rows(sample, _count_terms, "term string, fold int, uses long, toxic_uses long, toxic_texts long", 8192)
+    counts = map_rows(sample, _count_terms, "term string, fold int, uses long, toxic_uses long, toxic_texts long")
     by_fold = (F.sum(F.expr(f"if(fold = {fold}, {name}, 0)")) for name in tallies for fold in range(_FOLDS))
     weight = F.col("toxic_uses") / (F.col("uses") + 2)
     found = (

@@ -74,7 +74,7 @@ def write_archive(
         uri = task_files.shared_uri(spark, f"{version.folder}/bundles")
         filesystem.make_folder(spark, uri)
         records = payloads.join(_revisits(payloads, bundling.min_revisit_bytes, store), "page_id", "left")
-        index = map_rows(records, partial(_write_bundles, uri, bundling, date), _INDEX, 4096)
+        index = map_rows(records, partial(_write_bundles, uri, bundling, date), _INDEX)
         index.write.parquet(f"{version.folder}/index")
     return read_index(spark, location)
 
