@@ -3,8 +3,12 @@
 Each stage takes the documents that the one before kept, and the folder that holds ``documents``, ``labels`` and
 ``benchmark``. Further columns pass through. Null texts count as empty, and an empty table stays empty. The quality
 stage judges every row; from then on, rows that share a ``doc_id`` count once and rows without one are left out.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.llm.decontamination import drop_contaminated
@@ -14,7 +18,8 @@ from tillcast.llm.mixing import mix_sources
 from tillcast.llm.quality import keep_good, train_quality
 from tillcast.llm.queries import corpus_table
 from tillcast.llm.scratch import stored, workspace
-from tillcast.session import spread
+from tillcast.session import build_session, spread
+from tillcast.sources.tables import write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), "training-mix")
+
+
+def main() -> None:
+    """Store the mix of a folder's documents as the new output of a location."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and mix a text corpus.")
+    parser.add_argument("data_dir", help="a folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    mixed = write_table(run(build_session("corpus pipeline"), options.data_dir), options.output)
+    print(f"{mixed.count()} documents in the mix")
+
+
+if __name__ == "__main__":
+    main()
