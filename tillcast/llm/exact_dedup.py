@@ -101,15 +101,17 @@ def _merge_into_parents(runs: DataFrame, stride: int) -> DataFrame:
     def fingerprint(position: Column) -> Column:
         return F.struct(*(F.get(entries, position)[name].alias(name) for name in _FINGERPRINT))
 
-    def fused(head: Column, number: Column) -> Column:
-        equal = F.slice(entries, head + 1, F.coalesce(F.get(heads, number + 1), F.size(entries)) - head)
+    def fused(head: Column, next_head: Column) -> Column:
+        equal = F.slice(entries, head + 1, F.coalesce(next_head, F.size(entries)) - head)
         total = F.aggregate(equal, F.lit(0).cast("long"), lambda so_far, entry: so_far + entry["group_size"])
         return F.get(entries, head).withField("group_size", total)
 
     first_of_kind = F.filter(
         F.sequence(F.lit(0), F.size(entries) - 1), lambda at: (at == 0) | (fingerprint(at) != fingerprint(at - 1))
     )
-    return met.withColumn("heads", first_of_kind).select("slice", "node", F.transform(heads, fused).alias("run"))
+    # Spark may inline ``heads`` wherever it is used, so it must not be used once per entry.
+    run = F.zip_with(heads, F.slice(heads, 2, F.size(heads)), fused)
+    return met.withColumn("heads", first_of_kind).select("slice", "node", run.alias("run"))
 
 
 def confirm_copies(members: DataFrame, texts: DataFrame) -> None:
@@ -118,7 +120,8 @@ def confirm_copies(members: DataFrame, texts: DataFrame) -> None:
     A large group is dealt into lots that each get their own copy of the kept text, so it is no hot key.
     """
     n_lots = F.ceil(F.col("group_size") / _COPIES_PER_COMPARISON)
-    lots = F.when(F.col("kept"), F.sequence(F.lit(0), n_lots - 1)).otherwise(F.array(F.pmod(F.xxhash64("doc_id"), n_lots)))
+    own_lot = F.pmod(F.xxhash64("doc_id"), n_lots)
+    lots = F.when(F.col("kept"), F.sequence(F.lit(0), n_lots - 1)).otherwise(F.array(own_lot))
     grouped = members.where(F.col("group_size") > 1).join(texts, "doc_id").withColumn("text", normalized("text"))
     variants = grouped.select("keep_id", "text", F.explode(lots).alias("lot")).distinct()
     clash = variants.groupBy("keep_id", "lot").count().where(F.col("count") > 1).agg(F.min("keep_id")).first()[0]
