@@ -6,10 +6,11 @@ from itertools import combinations
 import pytest
 
 from tests.llm.support import by_id, documents, edited, prose, texts_of
-from tillcast.llm import queries
+from tillcast.llm import prefix_tree, queries
 from tillcast.llm.components import connected_components
-from tillcast.llm.jaccard_join import Similarity, near_duplicates
+from tillcast.llm.jaccard_join import near_duplicates
 from tillcast.llm.scratch import workspace
+from tillcast.llm.shingles import Similarity
 
 
 def brute_force(texts, width=5, percent=75):
@@ -31,9 +32,19 @@ def as_tuples(result):
     return {doc_id: tuple(row) for doc_id, row in by_id(result).items()}
 
 
+def without_counts(expected):
+    return {doc_id: row[:-1] for doc_id, row in expected.items()}
+
+
+def assert_matches_all_pairs(spark, texts, similarity):
+    docs, expected = documents(spark, texts), brute_force(texts, similarity.words, similarity.percent)
+    assert as_tuples(near_duplicates(docs, similarity)) == expected
+    assert as_tuples(near_duplicates(docs, similarity, count_links=False)) == without_counts(expected)
+
+
 def test_the_report_matches_all_pairs(spark, data_dir):
     expected = brute_force(texts_of(spark, data_dir))
-    assert as_tuples(queries.near_copies(spark, data_dir)) == expected
+    assert as_tuples(queries.near_copies(spark, data_dir)) == without_counts(expected)
     assert any(doc_id != component for doc_id, _, component, _ in expected.values())
 
 
@@ -48,16 +59,14 @@ def test_crowded_buckets_chains_and_odd_texts(spark):
     texts += [prose(5, 44)]
     random.Random(0).shuffle(texts)
     texts = {7 * number - 100: text for number, text in enumerate(texts)}
-    result = near_duplicates(documents(spark, texts), Similarity(block_sets=8, block_tokens=50_000))
-    assert as_tuples(result) == brute_force(texts)
+    assert_matches_all_pairs(spark, texts, Similarity(block_sets=8, block_tokens=50_000))
 
 
 @pytest.mark.parametrize("width, percent", [(1, 60), (2, 30)])
 def test_dense_overlaps_under_other_settings(spark, width, percent):
     rng = random.Random(percent)
     texts = {i: " ".join(rng.choices("abcdefghijklmnop"[: 16 // width], k=rng.randint(0, 18))) for i in range(150)}
-    result = near_duplicates(documents(spark, texts), Similarity(width, percent, block_sets=20))
-    assert as_tuples(result) == brute_force(texts, width, percent)
+    assert_matches_all_pairs(spark, texts, Similarity(width, percent, block_sets=6))
 
 
 def test_components_of_long_paths(spark):
@@ -75,3 +84,13 @@ def test_pages_from_one_template_are_joined_as_one(spark):
     template = prose(1, 60)
     docs = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{template} page', id) AS text")
     assert near_duplicates(docs).drop("doc_id").distinct().collect() == [(57, 0, 19_999)]
+
+
+def test_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    n_trees, build = spark.sparkContext.accumulator(0), prefix_tree.build
+    monkeypatch.setattr(prefix_tree, "build", lambda sets: n_trees.add(1) or build(sets))
+    base = prose(1, 300)
+    docs = documents(spark, [base, *(edited(base, seed, 3) for seed in range(999))])
+    found = near_duplicates(docs, Similarity(block_sets=10), count_links=False)
+    assert found.select("component_id").distinct().collect() == [(0,)]
+    assert 100 < n_trees.value < 300

@@ -3,110 +3,61 @@
 1. Documents with the same set become one class, so copies are never compared.
 2. A class with too many shingles of its own cannot reach the threshold with anyone, and stops here.
 3. The shingles of the others are ordered globally, rarest first. Similar sets share a token near their start.
-   Sets that differ only in shingles of their own, like pages from one template, are twins and go on as one.
-4. Every token belongs to a bucket, named after the first document that holds it. A set joins the buckets of its
-   leading tokens, which for near copies are nearly all the same.
-5. Each bucket's sets are stored in a prefix tree and joined by :mod:`tillcast.llm.prefix_tree`. A crowded
-   bucket is cut into blocks, and each pair of blocks is a task's unit of work.
-6. Tasks report a spanning forest and link counts instead of pairs; connected components follow.
+4. Sets that differ only in shingles of their own, like pages from one template, are twins and go on as one.
+5. Sets that share a leading token meet in the prefix trees of :mod:`tillcast.llm.bucket_join`.
 
-Shingles are compared by 64-bit hashes. Nothing is sampled or capped. Since every link is counted, the work in
-one bucket grows with the square of its sets that are neither copies nor twins, though no task's share does.
+Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from itertools import groupby
-from typing import NamedTuple
-
-import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.errors import InvalidInputError
-from tillcast.llm import prefix_tree
-from tillcast.llm.components import connected_components
-from tillcast.llm.corpus import map_rows, one_row_per_id, or_empty, without_ids
+from tillcast.llm import bucket_join
+from tillcast.llm.corpus import one_row_per_id, or_empty, without_ids
 from tillcast.llm.scratch import Store, stored, workspace
-from tillcast.operators.shards import deal
-from tillcast.session import spread, task_count
-
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Documents link when their sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or more.
-
-    A task holds two blocks of about ``block_sets`` sets or ``block_tokens`` tokens. Neither changes the result.
-    """
-
-    words: int = 5
-    percent: int = 75
-    block_sets: int = 256
-    block_tokens: int = 500_000
-
-    def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100 or min(self.words, self.block_sets, self.block_tokens) < 1:
-            raise InvalidInputError("The similarity must lie in 1..100 percent, and all sizes must be positive")
+from tillcast.llm.shingles import Similarity, ordered_sets, screen
+from tillcast.session import spread
 
-    def least_overlap(self, size: int) -> int:
-        """The fewest shingles that a set of ``size`` shares with any partner, and so the smallest partner's size."""
-        return -(-size * self.percent // 100)
 
-
-def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """Return ``doc_id, n_shingles, component_id, n_links`` for every document.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A text with fewer words than a
     shingle is one shingle. ``component_id`` is the smallest id reachable by links, and ``n_links`` counts the
-    documents linked directly, copies included.
+    documents linked directly, copies included. Without ``count_links`` that column is left out, and the same
+    components cost far less where many documents are near copies of each other.
 
     Null, empty and blank texts have no shingle and no link. Rows that share an id count once, and rows without
     one are left out.
     """
-    return _components(one_row_per_id(docs.select("doc_id", "text")), similarity)
+    return _join(one_row_per_id(docs.select("doc_id", "text")), similarity, count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The first document of each component of :func:`near_duplicates`, with all its columns."""
     docs = one_row_per_id(docs)
-    return without_ids(docs, _components(docs, similarity).where("doc_id != component_id"))
-
+    return without_ids(docs, _join(docs, similarity, count_links=False).where("doc_id != component_id"))
 
-def shingle_hashes(text: bytes, words: int) -> np.ndarray:
-    """The distinct shingles of a UTF-8 text, as sorted 64-bit hashes."""
-    word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-    if not len(word_hashes):
-        return np.empty(0, np.int64)
-    width = min(words, len(word_hashes))
-    hashes = np.zeros(len(word_hashes) - width + 1, np.uint64)
-    for offset in range(width):
-        hashes += word_hashes[offset : offset + len(hashes)]
-        hashes *= _MULTIPLIER
-    hashes = np.sort(hashes.view(np.int64))
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
 
-
-def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
     with workspace(docs.sparkSession, "jaccard-join") as store:
-        members = _screen(texts, similarity, store)
+        members = screen(texts, similarity, store)
         classes = store(
             members.where("n_shingles > 0")
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("may_link").alias("may_link"))
         )
-        candidates = texts.join(classes.where("may_link").select("doc_id", "copies"), "doc_id")
-        linked = _link_classes(_ordered_sets(candidates, similarity, store), similarity, store)
+        candidates = classes.where("may_link").select("doc_id", "copies")
+        ordered = ordered_sets(spread(texts).join(candidates, "doc_id"), similarity, store)
         by_class = (
-            classes.join(linked, "doc_id", "left")
-            .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
-            .where("n_links > 0")
-            .select("digest", F.coalesce("component_id", "doc_id").alias("component_id"), "n_links")
+            classes.join(_link_classes(ordered, similarity, count_links, store), "doc_id", "left")
+            .where("component_id IS NOT NULL OR copies > 1")
+            .select(
+                "digest",
+                F.coalesce("component_id", "doc_id").alias("component_id"),
+                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            )
         )
         result = members.join(by_class, "digest", "left").select(
             "doc_id",
@@ -114,82 +65,11 @@ def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
             F.coalesce("component_id", "doc_id").alias("component_id"),
             F.coalesce("n_links", F.lit(0)).alias("n_links"),
         )
-        return stored(result, "near-duplicates")
-
-
-def _sketch(similarity: Similarity, texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Per document: its set's size and digest, its lowest hashes, and how many of those may be its own.
-
-    If two sets share at least ``overlap`` tokens, the k-th of them lies among the first ``size - overlap + k`` of
-    either, in any common order. So a set with a partner shares at least ``margin`` of its lowest hashes, taken at
-    the size of its smallest possible partner.
-    """
-
-    def margin(size: int) -> int:
-        return 1 + similarity.least_overlap(size) // 8
-
-    for doc_id, text in texts:
-        hashes = shingle_hashes(text, similarity.words)
-        overlap = similarity.least_overlap(len(hashes))
-        lowest = hashes[: len(hashes) - overlap + margin(len(hashes))]
-        yield doc_id, len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), lowest, len(lowest) - margin(overlap)
-
-
-def _screen(texts: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """``doc_id, n_shingles, digest`` and ``may_link``, which is false only where a link is impossible."""
-    schema = "doc_id long, n_shingles long, digest binary, lowest array<long>, allowed long"
-    with workspace(texts.sparkSession, "shingle-screen") as store_briefly:
-        sketches = store_briefly(map_rows(spread(texts), partial(_sketch, similarity), schema))
-        own = (
-            sketches.select("doc_id", F.explode("lowest").alias("token"))
-            .groupBy("token")
-            .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
-            .where("holders = 1")
-            .groupBy("doc_id")
-            .agg(F.count("*").alias("n_own"))
-        )
-        may_link = F.coalesce("n_own", F.lit(0)) <= F.col("allowed")
-        screened = sketches.join(own, "doc_id", "left")
-        return store(screened.select("doc_id", "n_shingles", "digest", may_link.alias("may_link")))
-
-
-def _ordered_sets(candidates: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Each set's shared ``tokens`` by rising ``frequencies``, and the ``buckets`` of the leading ones.
-
-    Tokens of one set alone would come first and match nothing, so only their number, in ``size``, is kept.
-    """
-
-    def whole_sets(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for doc_id, text, copies in rows:
-            hashes = shingle_hashes(text, similarity.words)
-            yield doc_id, copies, len(hashes), similarity.least_overlap(len(hashes)), hashes
-
-    schema = "doc_id long, copies long, size long, least_overlap int, tokens array<long>"
-    with workspace(candidates.sparkSession, "shingle-order") as store_briefly:
-        sets = store_briefly(map_rows(candidates, whole_sets, schema))
-        tokens = spread(sets.select("doc_id", "tokens")).select("doc_id", F.explode("tokens").alias("token"))
-        counts = tokens.groupBy("token").agg(F.count("*").alias("frequency"), F.min("doc_id").alias("bucket"))
-        shared = (
-            tokens.join(store_briefly(counts.where("frequency > 1")), "token")
-            .groupBy("doc_id")
-            .agg(F.sort_array(F.collect_list(F.struct("frequency", "token", "bucket"))).alias("shared"))
-        )
-        n_leading = F.size("shared") - F.col("least_overlap") + 1
-        ordered = shared.join(sets.drop("tokens"), "doc_id").where(n_leading > 0)
-        return store(
-            ordered.select(
-                "doc_id",
-                "copies",
-                "size",
-                F.col("shared.token").alias("tokens"),
-                F.col("shared.frequency").alias("frequencies"),
-                F.slice("shared.bucket", 1, n_leading).alias("buckets"),
-            )
-        )
+        return stored(result if count_links else result.drop("n_links"), "near-duplicates")
 
 
-def _link_classes(ordered: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """``doc_id, component_id, n_links`` of the classes that link with another.
+def _link_classes(ordered: DataFrame, similarity: Similarity, count_links: bool, store: Store) -> DataFrame:
+    """``doc_id, component_id`` and, if counted, ``n_links`` of the classes that link with another.
 
     Twins have the same size and the same shared tokens. They all link with the same other sets, and either all or
     none of them link with each other, so only the first is joined.
@@ -206,83 +86,16 @@ def _link_classes(ordered: DataFrame, similarity: Similarity, store: Store) -> D
         )
     )
     firsts = store(described.groupBy(*likeness).agg(F.min("doc_id").alias("node"), F.sum("copies").alias("weight")))
-    sets = ordered.drop("copies").join(firsts.selectExpr("node AS doc_id", "weight AS copies"), "doc_id")
-    tiles = _tiles(store(sets), similarity, store)
-    links = store(map_rows(tiles, partial(_join_tiles, percent), "node long, root long, n_links long"))
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_others"))
-    outcomes = firsts.join(connected_components(links.select("node", "root"), store).join(degrees, "node"), "node", "left")
+    weights = firsts.selectExpr("node AS doc_id", "weight AS copies")
+    sets = store(ordered.drop("copies").join(weights, "doc_id"))
+    if count_links:
+        linked = bucket_join.counted_links(sets, similarity, store)
+    else:
+        linked = bucket_join.components(sets, similarity, store).withColumn("n_links", F.lit(None).cast("long"))
     n_twins = F.when(F.col("twins_link"), F.col("weight") - F.col("copies")).otherwise(0)
-    return (
-        described.join(outcomes, likeness)
-        .withColumn("n_links", F.coalesce("n_others", F.lit(0)) + n_twins)
-        .where("n_links > 0")
-        .select("doc_id", F.coalesce("component_id", "node").alias("component_id"), "n_links")
+    outcomes = described.join(firsts.join(linked, "node", "left"), likeness)
+    return outcomes.where(F.isnotnull("component_id") | (n_twins > 0)).select(
+        "doc_id",
+        F.coalesce("component_id", "node").alias("component_id"),
+        (F.coalesce("n_links", F.lit(0)) + n_twins).alias("n_links"),
     )
-
-
-class _Placement(NamedTuple):
-    """One set in one tile, a tile being a pair of blocks of a bucket."""
-
-    bucket: int
-    tile: int
-    block: int
-    other_block: int
-    doc_id: int
-    copies: int
-    size: int
-    tokens: np.ndarray
-    frequencies: np.ndarray
-    buckets: np.ndarray
-
-
-def _tiles(ordered: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
-    """Deal the placements so that each tile's rows are adjacent and a bucket's tiles go to different tasks."""
-    entries = ordered.withColumn("bucket", F.explode(F.array_distinct("buckets")))
-    load = F.greatest(F.count("*") / similarity.block_sets, F.sum("size") / similarity.block_tokens)
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("n_sets"), F.ceil(load).alias("n_blocks"))
-    low, high = F.least("block", "other_block"), F.greatest("block", "other_block")
-    placements = (
-        entries.join(store(sizes.where("n_sets > 1")), "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("n_blocks")))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumn("tile", F.shiftright(high * (high + 1), 1) + low)
-        .select(*_Placement._fields)
-    )
-    dealt = deal(placements, task_count(ordered.sparkSession), F.hash("bucket") + F.col("tile"))
-    return dealt.sortWithinPartitions("bucket", "tile")
-
-
-def _join_tiles(percent: int, rows: Iterator[tuple]) -> Iterator[tuple]:
-    """For each set that has links in a tile: the smallest id that it reaches there, and the documents it links."""
-    for _, tile in groupby(map(_Placement._make, rows), key=lambda row: (row.bucket, row.tile)):
-        placements = list(tile)
-        copies = {row.doc_id: row.copies for row in placements}
-        group = {doc_id: [doc_id] for doc_id in copies}
-        n_links: Counter[int] = Counter()
-        for a, b in _linked_pairs(placements, percent):
-            n_links[a] += copies[b]
-            n_links[b] += copies[a]
-            if group[a] is not group[b]:
-                united = sorted(group[a] + group[b])
-                group.update(dict.fromkeys(united, united))
-        yield from ((doc_id, group[doc_id][0], count) for doc_id, count in n_links.items())
-
-
-def _linked_pairs(placements: list[_Placement], percent: int) -> Iterator[tuple[int, int]]:
-    """The links of one tile whose first common token belongs to its bucket, so that none is found twice."""
-    _, first, inverse = np.unique(np.concatenate([row.tokens for row in placements]), True, True)
-    frequencies = np.concatenate([row.frequencies for row in placements])[first]
-    places = np.argsort(np.argsort(frequencies, kind="stable"))[inverse]
-    per_set = np.split(places, np.cumsum([len(row.tokens) for row in placements[:-1]], dtype=int))
-    kept, probes, openers = [], [], []
-    for row, tokens in zip(placements, per_set):
-        ordered = prefix_tree.OrderedSet(row.doc_id, row.size, tokens)
-        openers.append(tokens[: len(row.buckets)][row.buckets == row.bucket])
-        if row.block <= row.other_block:
-            kept.append(ordered)
-        if row.block >= row.other_block:
-            probes.append(ordered)
-    if kept and probes:
-        one_block = placements[0].block == placements[0].other_block
-        opener_mask = prefix_tree.bit_mask(np.concatenate(openers))
-        yield from prefix_tree.similar_pairs(prefix_tree.build(kept), probes, percent, opener_mask, one_block)

@@ -38,8 +38,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, its component and links at a Jaccard similarity of 0.75 on five-word shingles."""
-    return near_duplicates(corpus_table(spark, data_dir, "documents"))
+    """For each document, its component at a Jaccard similarity of 0.75 on five-word shingles."""
+    return near_duplicates(corpus_table(spark, data_dir, "documents"), count_links=False)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
