@@ -29,8 +29,10 @@ LAYOUTS = {
     "no hints": f"""<div>The Daily Site</div><ul>{LINKS}</ul><div>{STORY}</div><ul>{LINKS}</ul>
         <div>Copyright 2024</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Contact us</table>",
-    "wrapped": f'<form><nav>{LINKS}</nav><div class="with-sidebar">{STORY}</div></form>',
+    "wrapped": f'<form><nav>{LINKS}</nav><div class="sidebar-layout">{STORY}</div></form>',
     "link list": f"<article>{STORY}<h3>Read also</h3><ul>{LINKS}</ul></article>",
+    "within main": f'<main><p>{COMMENT}</p><article class="tag-social">{STORY}</article><p>{COMMENT}</p></main>',
+    "title above": f"<nav>{LINKS}</nav>" + STORY.replace("</h1>", '</h1><div class="article__body">'),
     "teaser": f"<div>{STORY}</div><ul>{LINKS}</ul><article><p>Other news</p></article>",
 }
 
@@ -48,6 +50,11 @@ def test_references_white_space_and_broken_markup():
     assert main_text(page).split("\n\n") == ["A &amp; B", "unclosed <p> é😀 same", "next", "$$$ | ###", "one", "two"]
 
 
+def test_names_of_headings_and_in_code_mark_no_furniture():
+    page = '<article><h2 id="related-work">Related work</h2><pre>x = 1 <span class="comment"># one</span></pre>'
+    assert main_text(page) == "Related work\n\nx = 1 # one"
+
+
 def test_pages_without_an_article_and_very_large_ones():
     assert main_text("") == main_text(f"<nav>{LINKS}</nav><article></article><footer>{COMMENT}</footer>") == ""
     assert main_text("<div>" * 20_000 + f"<p>{FIRST}" * 5_000 + "</span>" * 20_000) == "\n\n".join([FIRST] * 5_000)

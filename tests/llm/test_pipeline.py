@@ -6,10 +6,10 @@ from tests.llm.test_jaccard_join import brute_force
 from tillcast.llm import queries
 
 
-def test_planted_documents_go_and_clean_ones_reach_the_mix(spark, small_data_dir, tmp_path):
-    labels, benchmark = (queries.corpus_table(spark, small_data_dir, name) for name in ("labels", "benchmark"))
+def test_planted_documents_go_and_clean_ones_reach_the_mix(spark, data_dir, tmp_path):
+    labels, benchmark = (queries.corpus_table(spark, data_dir, name) for name in ("labels", "benchmark"))
     quality, items = dict(labels.select("doc_id", "quality").collect()), [row.text for row in benchmark.collect()]
-    texts = {doc_id: text for doc_id, text in texts_of(spark, small_data_dir).items() if doc_id in quality}
+    texts = {doc_id: text for doc_id, text in texts_of(spark, data_dir).items() if doc_id in quality}
     components = brute_force({doc_id: text for doc_id, text in texts.items() if quality[doc_id]})
     clean = {i for i, _, first, _ in components.values() if i == first and not any(item in texts[i] for item in items)}
     original = max((texts[doc_id] for doc_id in clean), key=len)

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
+from enum import IntEnum
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -28,15 +29,25 @@ _FURNITURE_NAMES = frozenset(
     signup social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_NAMES = frozenset("header masthead".split())
-_ARTICLE_NAME = re.compile(
-    r"(?<![\w-])(?:main|article|(?:article|entry|main|post|story)[-_]?(?:body|content|text))(?![\w-])"
-)
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+_MAIN_NAME = re.compile("main(?:[-_]?content)?", re.IGNORECASE)
+_ARTICLE_NAME = re.compile("article|(?:article|entry|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
+# Classes that name a topic or a layout, not the element's own part.
+_DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+_NAMED_FOR_OTHER_ENDS = _HEADINGS | {"html", "body"}
+_NAMING = ("class", "id", "role", "itemprop")
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
+class Region(IntEnum):
+    """How narrowly the markup places text in the article."""
+
+    PAGE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 @dataclass
 class Block:
     """A paragraph, heading, list item or cell. Elements are numbered from 1 in page order.
@@ -50,7 +61,7 @@ class Block:
     tag: str
     parent: int
     furniture: int
-    in_article: bool
+    region: Region
 
     @property
     def own_chars(self) -> float:
@@ -71,7 +82,8 @@ class _Context(NamedTuple):
     block: int = 0
     parent: int = 0
     furniture: int = 0
-    in_article: bool = False
+    region: Region = Region.PAGE
+    in_code: bool = False
     in_link: bool = False
     unread: bool = False
 
@@ -140,16 +152,18 @@ class _Segmenter(HTMLParser):
     def end_block(self) -> None:
         if context := self._begun_in:
             text = " ".join("".join(self._parts).split())
-            where = context.block_tag, context.parent, context.furniture, context.in_article
+            where = context.block_tag, context.parent, context.furniture, context.region
             self.blocks.append(Block(text, self._link_chars / len(text), *where))
         self._parts, self._link_chars, self._begun_in = [], 0, None
 
 
 def _enter(around: _Context, tag: str, attributes: dict[str, str | None], number: int) -> _Context:
     """The context inside an element. A header is furniture only outside an article, where it is the site's."""
-    names = " ".join(attributes.get(name) or "" for name in _NAMING_ATTRIBUTES) if tag not in ("html", "body") else ""
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    is_header = (tag == "header" or not _HEADER_NAMES.isdisjoint(words)) and not around.in_article
+    in_code = around.in_code or tag in ("code", "pre")
+    listed = "" if in_code or tag in _NAMED_FOR_OTHER_ENDS else " ".join(filter(None, map(attributes.get, _NAMING)))
+    names = [name for name in listed.split() if not name.startswith(_DESCRIPTIVE_PREFIXES)]
+    words = {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+    is_header = (tag == "header" or not _HEADER_NAMES.isdisjoint(words)) and around.region == Region.PAGE
     is_furniture = tag != "main" and (tag in _FURNITURE or is_header or not _FURNITURE_NAMES.isdisjoint(words))
     is_block = tag in _BLOCKS
     invisible = "hidden" in attributes or _INVISIBLE_STYLE.search(attributes.get("style") or "") is not None
@@ -159,7 +173,14 @@ def _enter(around: _Context, tag: str, attributes: dict[str, str | None], number
         block=number if is_block else around.block,
         parent=around.block if is_block else around.parent,
         furniture=number if is_furniture and is_block else around.furniture,
-        in_article=around.in_article or _ARTICLE_NAME.search(f"{tag} {names.lower()}") is not None,
+        region=max(around.region, *map(_region, (tag, *names))),
+        in_code=in_code,
         in_link=around.in_link or tag == "a" and "href" in attributes,
         unread=around.unread or tag in _UNREAD or invisible or is_furniture and not is_block,
     )
+
+
+def _region(name: str) -> Region:
+    if _ARTICLE_NAME.fullmatch(name):
+        return Region.ARTICLE
+    return Region.MAIN if _MAIN_NAME.fullmatch(name) else Region.PAGE

@@ -7,12 +7,13 @@ blocks that were too short or too plain to judge the label of their nearest deci
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.corpus import map_rows, valid_text
-from tillcast.llm.html_blocks import Block, page_blocks
+from tillcast.llm.html_blocks import Block, Region, page_blocks
 from tillcast.llm.wording import plain_words, stop_word_share
 from tillcast.session import spread
 
@@ -33,7 +34,7 @@ class BlockRules:
         is_prose = stop_word_share(plain_words(block.text)) >= self.min_stop_words
         if block.link_density > self.max_link_density:
             is_sentence = is_prose and block.tag == "p" and block.link_density < 1 and block.text.endswith(".")
-            return UNCLEAR if block.in_article and (block.tag == "h1" or is_sentence) else BAD
+            return UNCLEAR if block.region > Region.PAGE and (block.tag == "h1" or is_sentence) else BAD
         if len(block.text) < self.short:
             return UNCLEAR
         if len(block.text) < self.long:
@@ -67,19 +68,24 @@ def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
     """The blocks that the markup does not rule out, and whether it marks them as the article.
 
     Markup is doubted in two cases. Furniture that holds the title and more text than lies outside all furniture
-    is a wrapper around the page. An "article" without the title and with little of the text is a teaser.
+    is a wrapper around the page. An "article" without the title and with little of the text is a teaser; with
+    more of it, it gets the title above it.
     """
     chars: Counter[int] = Counter()
     for block in blocks:
         chars[block.furniture] += 0 if block.tag == "h1" else block.own_chars
     titled = {block.furniture for block in blocks if block.tag == "h1"}
-    has_own_article = 0 in titled or any(block.in_article and not block.furniture for block in blocks)
+    has_own_article = 0 in titled or any(block.region > Region.PAGE and not block.furniture for block in blocks)
     wrappers = set() if has_own_article else {element for element in titled if chars[element] > chars[0]}
     open_blocks = [block for block in blocks if not block.furniture or block.furniture in wrappers]
-    marked = [block for block in open_blocks if block.in_article]
-    n_marked, n_open = (sum(block.own_chars for block in some) for some in (marked, open_blocks))
-    if marked and (4 * n_marked >= n_open or any(block.tag == "h1" for block in marked)):
-        return marked, True
+    n_open = sum(block.own_chars for block in open_blocks)
+    for region in (Region.ARTICLE, Region.MAIN):
+        marked = [block for block in open_blocks if block.region >= region]
+        if any(block.tag == "h1" for block in marked):
+            return marked, True
+        if marked and 4 * sum(block.own_chars for block in marked) >= n_open:
+            above = takewhile(lambda block: block is not marked[0], open_blocks)
+            return [block for block in above if block.tag == "h1"][-1:] + marked, True
     return open_blocks, False
 
 
