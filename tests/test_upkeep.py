@@ -280,6 +280,24 @@ def test_a_running_stream_takes_in_new_files(spark, tmp_path, output):
     assert rows_of(running.result().table, "y", "n_late") == [(2, 1)]
 
 
+def test_a_running_inbox_takes_in_new_files(spark, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "_late.csv").write_text(f"{support.EXPORT_HEADER}\n1,2024-01-01,B,F,a,1,2.50\n")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.ingest_exports, spark, str(tmp_path / "inbox"), output, Pace(every_seconds=1))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,), deadline = spark.streams.active, time.monotonic() + 300
+        try:
+            (tmp_path / "inbox" / "_late.csv").hardlink_to(tmp_path / "_late.csv")
+            while StoredTable(spark, f"{output}/tally").version() < 2:
+                assert query.isActive and time.monotonic() < deadline
+                time.sleep(0.1)
+        finally:
+            query.stop()
+    assert rows_of(read_table(spark, f"{output}/tally")) == [("_late.csv", 1, 0, 0, 2.5)]
+
+
 def test_errors_pair_up_whichever_side_comes_first(spark, awkward_dir, tmp_path, output, monkeypatch):
     forecasts = deliver(spark, awkward_tables.issued_forecasts() * 2, support.FORECASTS, tmp_path / "forecasts")
     actuals = deliver(spark, awkward_tables.daily_history(), DAILY, tmp_path / "actuals", count=2)

@@ -7,6 +7,7 @@ produces the same positions, and a range may cut through a hot date or any other
 
 import bisect
 import itertools
+from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillcast.functions.numeric import count_at_most
-from tillcast.session import task_count
+from tillcast.session import local_table, task_count
 
 RANGE = "range_no"
 SHUFFLE_KEY = "shuffle_key"
@@ -47,14 +48,28 @@ def with_pooled_ranges(rows: DataFrame) -> DataFrame:
 
     Each day is a range. If any day would hold up its task, days are also cut by file name.
     """
-    n_rows, largest_day = rows.groupBy("ds").count().agg(F.sum("count"), F.max("count")).first()
+    return _ranged(rows, _crowded_rows(rows.sparkSession, _range_sizes(_ranged(rows))))
+
+
+def _ranged(rows: DataFrame, n_crowded: int = 0) -> DataFrame:
     range_no = F.shiftleft(F.unix_date("ds").cast("long"), _MAX_RANGE_BITS)
-    if n_rows and largest_day > _range_rows(rows.sparkSession, n_rows):
-        range_no += _quantile_number(rows.select(*POOLED_KEY), n_rows)
+    if n_crowded:
+        range_no += _quantile_number(rows.select(*POOLED_KEY), n_crowded)
     # Declaring the range non-null keeps joins from evaluating it again in a filter of their own.
     return rows.withColumn(RANGE, F.coalesce(range_no, F.lit(0)))
 
 
+def _range_sizes(ranged: DataFrame) -> list[tuple[str, int, int]]:
+    """Each split's ranges in order, with their sizes. The calendar and ``_MAX_RANGE_BITS`` bound their number."""
+    return sorted(ranged.groupBy("split", RANGE).count().collect())
+
+
+def _crowded_rows(spark: SparkSession, days: Sequence[tuple[str, int, int]]) -> int:
+    """The number of all rows if some day would hold up its task, and otherwise 0."""
+    sizes = [size for _, _, size in days]
+    return sum(sizes) if max(sizes, default=0) > _range_rows(spark, sum(sizes)) else 0
+
+
 def _quantile_number(keys: DataFrame, n_rows: int) -> Column:
     """Which of many equally full intervals a key lies in, by binary search among sampled bounds.
 
@@ -85,6 +100,10 @@ def number_rows(ranged: DataFrame, within: Sequence[str], order_by: Sequence[str
     piece = [RANGE, *within]
     earlier = Window.partitionBy(*within).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = ranged.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier).alias("offset"))
+    return _positions(ranged, offsets, piece, order_by)
+
+
+def _positions(ranged: DataFrame, offsets: DataFrame, piece: list[str], order_by: Sequence[str]) -> DataFrame:
     ranked = ranged.withColumn("pos", F.row_number().over(Window.partitionBy(*piece).orderBy(*order_by)))
     position = F.coalesce("offset", F.lit(0)) + F.col("pos") - 1
     return ranked.join(offsets, piece).withColumn("pos", position).drop(RANGE, "offset")
@@ -120,8 +139,21 @@ def block_number(ranged: DataFrame, order_by: Sequence[str], cuts: Callable[[int
 
 
 def pooled_order(rows: DataFrame) -> DataFrame:
-    """Stack all files of each split into one sequence, by date and then file name, numbered as ``pos``."""
-    return number_rows(with_pooled_ranges(rows), ["split"], POOLED_KEY)
+    """Stack all files of each split into one sequence, by date and then file name, numbered as ``pos``.
+
+    One count per split and day shows whether days must be cut, and unless they must, also where each begins.
+    """
+    ranged = _ranged(rows)
+    sizes = _range_sizes(ranged)
+    if n_crowded := _crowded_rows(rows.sparkSession, sizes):
+        ranged = _ranged(rows, n_crowded)
+        sizes = _range_sizes(ranged)
+    offsets, n_earlier = [], Counter()
+    for split, range_no, size in sizes:
+        offsets.append({RANGE: range_no, "split": split, "offset": n_earlier[split]})
+        n_earlier[split] += size
+    offsets = local_table(rows.sparkSession, offsets, f"{RANGE} bigint, split string, offset bigint")
+    return _positions(ranged, F.broadcast(offsets), [RANGE, "split"], POOLED_KEY)
 
 
 def pooled_blocks(ordered: DataFrame, before: int, after: int = 0, size: int = 2048) -> DataFrame:

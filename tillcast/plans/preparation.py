@@ -36,8 +36,7 @@ def load_exports(
 
     One pass fills three folders: ``outcome=typed`` for the ok lines, ``outcome=unkeyed`` for those without
     a series or date, and ``outcome=quarantine`` for bad ones. The last two keep the line's text. With
-    ``strict``, an unreadable date or header fails the job and leaves the earlier output current; so does, in any
-    case, an input in which no file has the four columns.
+    ``strict``, an unreadable date or header fails the job and leaves the earlier output current.
     """
     status, headers, counts = F.col("status"), None, Observation()
     if tables.holds_parquet(spark, source) and "body" not in tables.read_table(spark, source).columns:
@@ -57,7 +56,7 @@ def load_exports(
             raise InvalidInputError(f"{headers.get['foreign_file']} does not start with {exports.EXPORT_HEADER}")
         lines = dict(counts.get)
         first = lines.pop("first_bad_date")
-        if lines[exports.BAD_HEADER] and (strict or lines[exports.BAD_HEADER] == sum(lines.values())):
+        if strict and lines[exports.BAD_HEADER]:
             raise InvalidInputError(f"{source} holds files without the columns {', '.join(csv.headers.values())}")
         if strict and first:
             raise InvalidInputError(

@@ -46,11 +46,13 @@ def _list(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iter
         if top.is_file:
             found = [] if folder else [("", top.base_name, root.rpartition("/")[0], top.size)]
         else:
-            entries = store.get_file_info(FileSelector(f"{base}/{folder}".rstrip("/"), True, recursive))
+            selector = FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True, recursive=recursive)
+            entries = store.get_file_info(selector)
+            sizes = {entry.path[len(base) :].lstrip("/"): entry.size for entry in entries if entry.is_file}
             found = [
-                (*posixpath.split(entry.path[len(base) :].lstrip("/")), root, entry.size)
-                for entry in entries
-                if entry.is_file and entry.path.lower().endswith(".csv") and f"/{_UNFINISHED_WRITE}/" not in entry.path
+                (*posixpath.split(path), root, size)
+                for path, size in sizes.items()
+                if path.lower().endswith(".csv") and _UNFINISHED_WRITE not in path.split("/")
             ]
         if found:
             yield pa.record_batch(list(map(pa.array, zip(*found))), ["folder", "file_name", "root", "n_bytes"])
