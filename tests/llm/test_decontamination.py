@@ -1,5 +1,9 @@
+import os
 import random
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import numpy as np
 from hypothesis import given, settings
@@ -88,3 +92,19 @@ def test_edited_partial_and_reformatted_quotations_across_shards(spark):
     assert texts[4][leaks[4].start : leaks[4].end] == short and 0 < leaks[3].share < 1
     assert set(by_id(drop_contaminated(docs, benchmark))) == {5, 6, 7, 8, 9}
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
+
+
+COUNT_LEAKS = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from tillcast.llm.queries import benchmark_leaks
+from tillcast.session import build_session
+print(benchmark_leaks(build_session(master="local[2]"), sys.argv[2]).where("contaminated").count())
+"""
+
+
+def test_workers_need_not_have_the_package(small_data_dir, tmp_path):
+    command = [sys.executable, "-c", COUNT_LEAKS, Path(__file__).parents[2], os.path.abspath(small_data_dir)]
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    printed = subprocess.check_output(command, cwd=tmp_path, env=environment, timeout=600)
+    assert int(printed.split()[-1]) > 0

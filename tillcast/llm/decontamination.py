@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
-from pyspark import Broadcast
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,7 +97,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
             if passages := list(_passages(in_shard, alphabet, matching)):
                 labels, codes = zip(*passages)
                 index = QGramIndex(codes, [matching.budget(len(passage)) for passage in codes], matching.q)
-                shared = spark.sparkContext.broadcast((index, labels, alphabet))
+                # Pickled like a task function, the index brings its code along.
+                shared = spark.sparkContext.broadcast(cloudpickle.dumps((index, labels, alphabet)))
                 matches.append(store(map_rows(texts, partial(_search, shared), _MATCHES)))
                 shared.destroy()
         leaks = reduce(DataFrame.union, matches).groupBy("doc_id", "item_id")
@@ -163,7 +164,7 @@ def _stretches(texts: Iterator[tuple], index: QGramIndex, alphabet: np.ndarray)
 
 
 def _search(shared: Broadcast, texts: Iterator[tuple]) -> Iterator[tuple]:
-    index, labels, alphabet = shared.value
+    index, labels, alphabet = cloudpickle.loads(shared.value)
     for codes, positions, doc_ids in _stretches(texts, index, alphabet):
         for passage, start, end, edits in set(index.search(codes)):
             first, last = start + np.flatnonzero(codes[start:end] != GAP)[[0, -1]]
