@@ -76,7 +76,7 @@ def test_edited_partial_and_reformatted_quotations_across_shards(spark):
         0: f"Q: {item}",
         1: item.upper().replace(" ", " ,\n "),
         2: "".join(mutated(random.Random(0), item, 14, "xyz")),
-        3: f"{prose(4, 50)} {item[100:290]} {prose(5, 50)}",
+        3: f"{prose(4, 50)} {item[105:200]} {prose(5, 50)}",
         4: f"{filler[: (1 << 18) - 20]} {short} {filler}",
         5: short[:25],
         6: short[25:],

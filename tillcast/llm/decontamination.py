@@ -30,19 +30,19 @@ _MATCHES = "doc_id long, item_id long, passage_no int, n_passages int, start lon
 class Matching:
     """What counts as a quotation.
 
-    Passages have ``passage_chars`` characters, or are whole shorter items, and start every half passage. Up to
-    ``error_rate`` of their characters may be edited, as far as that leaves half of ``q`` shared q-grams. Items
-    under ``min_chars`` occur in any text by chance and are not searched for.
+    Passages have ``passage_chars`` characters, about 13 words, or are whole shorter items. One starts every
+    quarter passage. Up to ``error_rate`` of their characters may be edited, as far as that leaves half of ``q``
+    shared q-grams. Items under ``min_chars`` occur in any text by chance and are not searched for.
 
     The benchmark is indexed and broadcast in shards of about ``shard_chars`` characters, at one scan of the
     corpus each. That bounds memory and does not change the result.
     """
 
-    passage_chars: int = 100
+    passage_chars: int = 80
     error_rate: float = 0.08
     q: int = 10
     min_chars: int = 30
-    shard_chars: int = 1_000_000
+    shard_chars: int = 500_000
 
     def __post_init__(self) -> None:
         if not 0 < self.q <= self.min_chars <= self.passage_chars or self.error_rate < 0 or self.shard_chars < 1:
@@ -137,7 +137,7 @@ def _passages(items: Iterable[tuple], alphabet: np.ndarray, matching: Matching)
         codes = np.concatenate([stretch for stretch, _ in fold(f"{text} ", alphabet)])[:-1]
         if len(codes) >= matching.min_chars:
             last = max(len(codes) - matching.passage_chars, 0)
-            starts = [*range(0, last, max(matching.passage_chars // 2, 1)), last]
+            starts = [*range(0, last, max(matching.passage_chars // 4, 1)), last]
             for number, start in enumerate(starts):
                 yield (item_id, number, len(starts)), codes[start : start + matching.passage_chars]
 
