@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm import bucket_join
-from tillcast.llm.corpus import one_row_per_id, or_empty, without_ids
+from tillcast.llm.corpus import broadcast_if_few, one_row_per_id, or_empty, without_ids
 from tillcast.llm.scratch import Store, stored, workspace
 from tillcast.llm.shingles import Similarity, ordered_sets, screen
 from tillcast.session import spread
@@ -48,7 +48,7 @@ def _join(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataFra
             .groupBy("digest")
             .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.max("may_link").alias("may_link"))
         )
-        candidates = classes.where("may_link").select("doc_id", "copies")
+        candidates = broadcast_if_few(classes.where("may_link").select("doc_id", "copies"))
         ordered = ordered_sets(spread(texts).join(candidates, "doc_id"), similarity, store)
         by_class = (
             classes.join(_link_classes(ordered, similarity, count_links, store), "doc_id", "left")
@@ -86,7 +86,7 @@ def _link_classes(ordered: DataFrame, similarity: Similarity, count_links: bool,
         )
     )
     firsts = store(described.groupBy(*likeness).agg(F.min("doc_id").alias("node"), F.sum("copies").alias("weight")))
-    weights = firsts.selectExpr("node AS doc_id", "weight AS copies")
+    weights = broadcast_if_few(firsts.selectExpr("node AS doc_id", "weight AS copies"))
     sets = store(ordered.drop("copies").join(weights, "doc_id"))
     if count_links:
         linked = bucket_join.counted_links(sets, similarity, store)
