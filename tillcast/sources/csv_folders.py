@@ -28,15 +28,18 @@ _BYTES_AT_ONCE = 1 << 22
 
 
 def list_files(spark: SparkSession, location: str, folders: Sequence[str] | None = ("",)) -> DataFrame:
+    """The result of :func:`scan_files`, stored so that all passes of a job see the same files."""
+    return tables.write_table(scan_files(spark, location, folders), filesystem.scratch_folder(spark, "listing"))
+
+
+def scan_files(spark: SparkSession, location: str, folders: Sequence[str] | None = ("",)) -> DataFrame:
     """The CSV files directly in some ``folders`` of ``location``, or with None in its whole tree, or that one file.
 
-    Each row has the file's ``folder`` under ``root``, empty at the top, its ``file_name`` and ``n_bytes``. The
-    list is stored, so that all passes of a job see the same files.
+    Each row has the file's ``folder`` under ``root``, empty at the top, its ``file_name`` and ``n_bytes``.
     """
     root = filesystem.qualified(spark, current_path(spark, location))
     wanted = local_table(spark, [{"folder": folder} for folder in folders or ("",)], "folder string")
-    listing = wanted.mapInArrow(partial(_list, root, folders is None), _LISTING)
-    return tables.write_table(listing, filesystem.scratch_folder(spark, "listing"))
+    return wanted.mapInArrow(partial(_list, root, folders is None), _LISTING)
 
 
 def _list(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import InvalidInputError, MissingInputError
-from tillcast.sources import csv_folders, filesystem
+from tillcast.sources import csv_folders, filesystem, tables
 from tillcast.sources.stored_table import Load, StoredTable
 from tillcast.sources.versions import current_path
 
 _TICK = timedelta(microseconds=1)
 _UNSTAMPED = datetime(1900, 1, 1)
+_BROADCAST_FILES = 200_000
 
 
 class _Ledger:
@@ -50,13 +51,17 @@ class Inbox(_Ledger):
 
     def pending(self, table: StoredTable, max_files: int) -> Iterator[tuple[DataFrame, Load]]:
         """The lists of files that ``table`` lacks, new ones in loads of about ``max_files``."""
-        files = csv_folders.list_files(self.spark, self.source).where(F.col("n_bytes") > 0)
+        with filesystem.temporary_folder(self.spark, "inbox") as folder:
+            listing = csv_folders.scan_files(self.spark, self.source).where(F.col("n_bytes") > 0)
+            self._enter(tables.write_table(listing, folder), max_files)
+        return self._pending(table)
+
+    def _enter(self, files: DataFrame, max_files: int) -> None:
         if self.entries.exists():
             files = files.join(self.entries.read(), "file_name", "left_anti")
         if n_loads := max(math.ceil(files.count() / max_files), 0 if self.entries.exists() else 1):
             load_no = F.pmod(F.xxhash64("file_name"), F.lit(n_loads)) + self.n_loads() + 1
             self.entries.append(files.withColumn("load_no", load_no), Load(self.name, self.n_loads() + n_loads))
-        return self._pending(table)
 
 
 class Arrivals(_Ledger):
@@ -90,10 +95,13 @@ class Arrivals(_Ledger):
             yield rows.select(*self.rows.columns), load
 
     def _rows_of(self, files: DataFrame) -> DataFrame:
-        """The rows of some files, joined to them. Files older than all of these are not opened."""
-        oldest = files.agg(F.min("modified")).first()[0]
+        """The rows of some files, joined to them. Files older than all of these are not opened.
+
+        Unless the files are very many they are broadcast, so that no raw row is shuffled.
+        """
+        oldest, n_files = files.agg(F.min("modified"), F.count("*")).first()
         recent = self._stamped(self.rows.where(_file_identity()[1] >= F.lit(oldest)))
-        return recent.join(files.drop("modified"), "file")
+        return recent.join((F.broadcast(files) if n_files <= _BROADCAST_FILES else files).drop("modified"), "file")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         stamp = F.coalesce(F.col(self.name).cast("timestamp_ntz"), _time(_UNSTAMPED))
