@@ -21,9 +21,22 @@ from tillcast.llm.scratch import stored, workspace
 from tillcast.session import build_session, spread
 from tillcast.sources.tables import write_table
 
+# Spark's default batches hold tens of megabytes of text, which the JVM and every Python worker keep several times.
+_ARROW_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1024",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """The setting stays, since Spark reads it only when a stage's result is computed."""
+    for name, value in _ARROW_BATCHES.items():
+        spark.conf.set(name, value)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents rejected by a classifier that is trained on the folder's labelled documents."""
+    _use_small_batches(spark)
     model = train_quality(corpus_table(spark, sf_dir, "documents"), corpus_table(spark, sf_dir, "labels"))
     return keep_good(spread(docs), model)
 
@@ -35,11 +48,13 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents connected by a Jaccard similarity of 0.75 on five-word shingles, keep the smallest id."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote a passage of the folder's benchmark."""
+    _use_small_batches(spark)
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
