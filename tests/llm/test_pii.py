@@ -33,7 +33,7 @@ def plain_spans(text):
 
 
 PARTS = [*"a1.@ -+_(ſıİK\u200bо５", "255.", "256", "0000.", "4111 1111 ", "1111", "x@y.z"]
-PARTS += [" at ", " dot ", "six ", "ſix", "com"]
+PARTS += [" at ", " dot ", "six ", "ſix", "sıx ", "com"]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)

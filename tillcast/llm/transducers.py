@@ -5,7 +5,8 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
-from operator import attrgetter
+from itertools import groupby
+from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
 # Cyrillic and Greek letters and typographic marks, above the ASCII characters that they pass for.
@@ -25,10 +26,17 @@ _DIGIT_NAMES = (
     "null eins zwei drei vier fünf sechs sieben acht neun",
 )
 _DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
-_DIGIT = f"(?:{'|'.join(sorted(_DIGITS, key=len, reverse=True))})"
+# Grouped by first letter, so that most words are turned down after one comparison.
+_DIGIT = "(?:{})".format(
+    "|".join(
+        f"[{first}{first.upper()}](?i:{'|'.join(name[1:] for name in names)})"
+        for first, names in groupby(sorted(_DIGITS, reverse=True), itemgetter(0))
+    )
+)
 
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punto|point|punkt)"
 _OPEN, _CLOSE = r"(?: [\[({<]|[\[({<]) ?", r" ?[\])}>] ?"
+_HIDDEN_AT = rf"(?:{_OPEN}(?:{_AT}|@){_CLOSE}| @ |&#64;|%40|[ _-](?P<bare>{_AT})[ _-])"
 _HIDDEN_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}| {_DOT} |_dot_|-dot-| \. |&#46;)"
 _LABEL = "[a-z0-9-]{1,63}+"
 # The generic top-level domains in common use, and any country's.
@@ -99,7 +107,7 @@ def _plain_digits(match: re.Match) -> str:
     names = re.findall(_DIGIT, match[0].lower())
     around = match.string[max(match.start() - 6, 0) : match.end() + 6]
     if len(names) > 1 or re.search(rf"[0-9]|\b(?:{_DOT}|plus)\b", around, re.IGNORECASE):
-        return "".join(_DIGITS[name] for name in names)
+        return "".join(_DIGITS.get(name, name) for name in names)
     return match[0]
 
 
@@ -114,10 +122,8 @@ def _plain_at(match: re.Match) -> str:
 
 DEOBFUSCATION = (
     Transducer(re.compile("[^\x00-\x9f\xc0-\u024f]"), _plain_character),
-    Transducer(re.compile(rf"\b{_DIGIT}(?:(?:, |[ -])?{_DIGIT})*\b", re.IGNORECASE), _plain_digits),
+    Transducer(re.compile(rf"\b{_DIGIT}(?:(?:, |[ -])?{_DIGIT})*\b"), _plain_digits),
     Transducer(re.compile(r"(?:plus|Plus|PLUS)(?<!\w....) ?(?=[0-9])"), lambda _: "+"),
-    Transducer(
-        re.compile(rf"{_OPEN}(?:{_AT}|@){_CLOSE}| @ |&#64;|%40|[ _-](?P<bare>{_AT})[ _-]", re.IGNORECASE), _plain_at
-    ),
-    Transducer(re.compile(rf"{_HIDDEN_DOT}(?=[a-z0-9])", re.IGNORECASE), lambda _: "."),
+    Transducer(re.compile(_HIDDEN_AT, re.IGNORECASE), _plain_at),
+    Transducer(re.compile(f"{_HIDDEN_DOT}(?=[a-z0-9])", re.IGNORECASE), lambda _: "."),
 )
