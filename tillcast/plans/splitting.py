@@ -89,7 +89,7 @@ def build_split_dataset(
     which those still hold, so it resumes after a stop and redoes only what a new setting affects.
     """
     sales = exports.read_sales(spark, source, csv)
-    recipe = {"input": filesystem.fingerprint(spark, current_path(spark, source)), **asdict(csv)}
+    recipe = {"input": filesystem.fingerprint(spark, current_path(spark, source)), "layout": repr(csv)}
 
     def stage(name: str, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
         finished = latest_version(spark, f"{output}/{name}")
