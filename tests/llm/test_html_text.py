@@ -14,6 +14,7 @@ from tillcast.llm.html_text import main_text
 FIRST = ("The river rose in the night and by morning it had covered all of the lower fields. " * 3).strip()
 SECOND = ("It was the third flood of the year, and the farmers are now asking for a wall to be built. " * 3).strip()
 COMMENT = "I have lived here for a long time and I think that this is the worst that it has ever been for us. " * 3
+NOTICE = "We use cookies to improve your visit, and by staying on this site you agree to all of the terms that we set."
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a></li>' for n in range(5))
 STORY = f"<h1>Floods again</h1><p>{FIRST}</p><p>No one was hurt.</p><h2>What next</h2><p>{SECOND}</p><p>More soon.</p>"
 EXPECTED = f"Floods again\n\n{FIRST}\n\nNo one was hurt.\n\nWhat next\n\n{SECOND}\n\nMore soon."
@@ -34,6 +35,10 @@ LAYOUTS = {
     "within main": f'<main><p>{COMMENT}</p><article class="tag-social">{STORY}</article><p>{COMMENT}</p></main>',
     "title above": f"<nav>{LINKS}</nav>" + STORY.replace("</h1>", '</h1><div class="article__body">'),
     "teaser": f"<div>{STORY}</div><ul>{LINKS}</ul><article><p>Other news</p></article>",
+    "next story": f"<article>{STORY}</article><article><h2>Other news</h2><p>{COMMENT}</p></article>",
+    "plain notice": f"<div><p>{NOTICE}</p></div><div>{STORY}</div><div><p>{NOTICE} {NOTICE}</p></div>",
+    "plain comments": f"<div>{STORY}</div><div><h3>2 Comments</h3><h4>Jo</h4><p>{COMMENT}</p></div>",
+    "comments inside": f"<article>{STORY}<h2>Kommentare (1)</h2><p>{COMMENT}</p><h2>Leave a reply</h2></article>",
 }
 
 
@@ -42,6 +47,23 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ['<div class="content-with-sidebar"><article>{}</article></div>', "<form>{}</form>", '<div id="menu"><main>{}'],
+)
+def test_a_wrapped_article_is_found_without_a_top_heading(wrapper):
+    assert main_text(f"<nav>{LINKS}</nav>" + wrapper.format(STORY.replace("h1>", "h2>"))) == EXPECTED
+
+
+def test_an_article_may_speak_of_cookies_and_comments():
+    page = f"<div><h1>Syntax</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>Cookies</h2><p>{FIRST}<p>{NOTICE}</div>"
+    assert main_text(page).split("\n\n") == ["Syntax", FIRST, "Comments", SECOND, "Cookies", FIRST, NOTICE]
+
+
+def test_a_notice_or_a_form_alone_is_no_article():
+    assert main_text(f"<div>{NOTICE}</div>") == main_text("<form><h2>Sign in</h2><p>Your name<input></form>") == ""
+
+
 def test_references_white_space_and_broken_markup():
     page = """<title>Tab</title><script>var end = "</p>";</script>
         <article><header><h1><a href="/">A &amp;amp; B</a></h1></header>

@@ -32,7 +32,7 @@ _HEADER_NAMES = frozenset("header masthead".split())
 _MAIN_NAME = re.compile("main(?:[-_]?content)?", re.IGNORECASE)
 _ARTICLE_NAME = re.compile("article|(?:article|entry|post|story)[-_]*(?:body|content|text)", re.IGNORECASE)
 # Classes that name a topic or a layout, not the element's own part.
-_DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
+_DESCRIPTIVE_NAME = re.compile("^(?:category|tag)-|(?:^|[-_])(?:has|no|with|without)[-_]")
 _NAMED_FOR_OTHER_ENDS = _HEADINGS | {"html", "body"}
 _NAMING = ("class", "id", "role", "itemprop")
 # Eight digits already lie beyond Unicode, and Python refuses to convert thousands.
@@ -52,8 +52,9 @@ class Region(IntEnum):
 class Block:
     """A paragraph, heading, list item or cell. Elements are numbered from 1 in page order.
 
-    ``parent`` is the element around the block's own, and ``furniture`` the innermost menu, advert or the like
-    around it, or 0.
+    ``parent`` is the element around the block's own, ``furniture`` the innermost menu, advert or the like around
+    it, and ``story`` the outermost article element; each is 0 if there is none. ``in_form`` says that the furniture
+    is a form.
     """
 
     text: str
@@ -61,6 +62,8 @@ class Block:
     tag: str
     parent: int
     furniture: int
+    in_form: bool
+    story: int
     region: Region
 
     @property
@@ -82,6 +85,8 @@ class _Context(NamedTuple):
     block: int = 0
     parent: int = 0
     furniture: int = 0
+    in_form: bool = False
+    story: int = 0
     region: Region = Region.PAGE
     in_code: bool = False
     in_link: bool = False
@@ -152,16 +157,21 @@ class _Segmenter(HTMLParser):
     def end_block(self) -> None:
         if context := self._begun_in:
             text = " ".join("".join(self._parts).split())
-            where = context.block_tag, context.parent, context.furniture, context.region
+            where = context.block_tag, context.parent, context.furniture, context.in_form, context.story, context.region
             self.blocks.append(Block(text, self._link_chars / len(text), *where))
         self._parts, self._link_chars, self._begun_in = [], 0, None
 
 
 def _enter(around: _Context, tag: str, attributes: dict[str, str | None], number: int) -> _Context:
-    """The context inside an element. A header is furniture only outside an article, where it is the site's."""
+    """The context inside an element.
+
+    A header is furniture only outside an article, where it is the site's. Whatever holds the main element is a wrapper.
+    """
+    if tag == "main":
+        around = around._replace(furniture=0, in_form=False)
     in_code = around.in_code or tag in ("code", "pre")
     listed = "" if in_code or tag in _NAMED_FOR_OTHER_ENDS else " ".join(filter(None, map(attributes.get, _NAMING)))
-    names = [name for name in listed.split() if not name.startswith(_DESCRIPTIVE_PREFIXES)]
+    names = [name for name in listed.split() if not _DESCRIPTIVE_NAME.search(name)]
     words = {word.lower() for name in names for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
     is_header = (tag == "header" or not _HEADER_NAMES.isdisjoint(words)) and around.region == Region.PAGE
     is_furniture = tag != "main" and (tag in _FURNITURE or is_header or not _FURNITURE_NAMES.isdisjoint(words))
@@ -173,6 +183,8 @@ def _enter(around: _Context, tag: str, attributes: dict[str, str | None], number
         block=number if is_block else around.block,
         parent=around.block if is_block else around.parent,
         furniture=number if is_furniture and is_block else around.furniture,
+        in_form=tag == "form" if is_furniture and is_block else around.in_form,
+        story=around.story or (number if tag == "article" else 0),
         region=max(around.region, *map(_region, (tag, *names))),
         in_code=in_code,
         in_link=around.in_link or tag == "a" and "href" in attributes,

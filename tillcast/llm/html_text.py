@@ -4,6 +4,7 @@ The first pass judges each block alone, by its link density, length and stop-wor
 blocks that were too short or too plain to judge the label of their nearest decided neighbours.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -19,6 +20,19 @@ from tillcast.session import spread
 
 GOOD, BAD, LIKELY, UNCLEAR = "good", "bad", "likely", "unclear"
 
+# Wording of site notices, and headings of reader comments, in English, Spanish, French and German.
+_NOTICE_PHRASES = (
+    *("use cookies", "uses cookies", "all rights reserved", "our newsletter", "enable javascript"),
+    *("utiliza cookies", "utilizamos cookies", "todos los derechos reservados"),
+    *("utilise des cookies", "utilisons des cookies", "tous droits réservés"),
+    *("verwendet cookies", "verwenden cookies", "alle rechte vorbehalten"),
+)
+_COMMENTS_HEADING = re.compile(
+    r"(?:[0-9]+ |reader |user )?(?:comments?|comentarios?|commentaires?|kommentare?)(?: \([0-9]+\))?:?"
+    r"|[0-9]+ (?:replies|responses)|leave a (?:comment|reply)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -30,17 +44,25 @@ class BlockRules:
     min_stop_words: float = 0.15
 
     def classify(self, block: Block) -> str:
-        """Judge a block without its context. A title may be a link, and so may most of a sentence in an article."""
+        """Judge a block without its context.
+
+        A title may be a link, and so may most of a sentence in an article. A notice reads like prose, so outside a
+        marked article its wording leaves it to its neighbours.
+        """
         is_prose = stop_word_share(plain_words(block.text)) >= self.min_stop_words
         if block.link_density > self.max_link_density:
             is_sentence = is_prose and block.tag == "p" and block.link_density < 1 and block.text.endswith(".")
             return UNCLEAR if block.region > Region.PAGE and (block.tag == "h1" or is_sentence) else BAD
-        if len(block.text) < self.short:
+        if len(block.text) < self.short or self._is_notice(block):
             return UNCLEAR
         if len(block.text) < self.long:
             return LIKELY if is_prose else UNCLEAR
         return GOOD if is_prose else LIKELY
 
+    def _is_notice(self, block: Block) -> bool:
+        could_be = block.region == Region.PAGE and len(block.text) < 2 * self.long
+        return could_be and any(map(block.text.lower().__contains__, _NOTICE_PHRASES))
+
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
     """``page_id, url`` and the :func:`main_text` of every row, whatever its id. A null page has the empty text."""
@@ -54,7 +76,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The article of a page, as its blocks in order with an empty line between them."""
-    blocks, is_marked = _candidates(page_blocks(html))
+    blocks, is_marked = _article(_without_teasers(_without_furniture(page_blocks(html))))
+    blocks = _before_comments(blocks)
     labels = [rules.classify(block) for block in blocks]
     if not is_marked and GOOD not in labels:
         # A short article has no block that is good beyond doubt, so its best one anchors the others.
@@ -64,20 +87,40 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return "\n\n".join(block.text for block, kept in zip(blocks, _inherit(blocks, labels, is_marked)) if kept)
 
 
-def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
-    """The blocks that the markup does not rule out, and whether it marks them as the article.
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    """The blocks that the markup does not rule out.
 
-    Markup is doubted in two cases. Furniture that holds the title and more text than lies outside all furniture
-    is a wrapper around the page. An "article" without the title and with little of the text is a teaser; with
-    more of it, it gets the title above it.
+    On a page with no other article, furniture may be a mere wrapper. It is one if it holds the title and more text
+    than lies outside all furniture, or if it is a form with a heading and most of the page's text.
     """
     chars: Counter[int] = Counter()
     for block in blocks:
         chars[block.furniture] += 0 if block.tag == "h1" else block.own_chars
     titled = {block.furniture for block in blocks if block.tag == "h1"}
     has_own_article = 0 in titled or any(block.region > Region.PAGE and not block.furniture for block in blocks)
-    wrappers = set() if has_own_article else {element for element in titled if chars[element] > chars[0]}
-    open_blocks = [block for block in blocks if not block.furniture or block.furniture in wrappers]
+    forms = {block.furniture for block in blocks if block.in_form and block.is_heading}
+    opened, n_chars = {0}, chars.total()
+    if not has_own_article:
+        opened.update(element for element in titled if chars[element] > chars[0])
+        opened.update(form for form in forms if 2 * chars[form] > n_chars)
+    return [block for block in blocks if block.furniture in opened]
+
+
+def _without_teasers(blocks: list[Block]) -> list[Block]:
+    """Beside an article element with a title, shorter ones without any tell other stories."""
+    chars: Counter[int] = Counter()
+    for block in blocks:
+        chars[block.story] += block.own_chars
+    titled = {block.story for block in blocks if block.story and block.tag == "h1"}
+    longest = max((chars[story] for story in titled), default=0)
+    return [block for block in blocks if not block.story or block.story in titled or chars[block.story] >= longest]
+
+
+def _article(open_blocks: list[Block]) -> tuple[list[Block], bool]:
+    """The blocks that may belong to the article, and whether the markup says that they do.
+
+    An "article" without the title and with little of the text is a teaser; with more, it gets the title above it.
+    """
     n_open = sum(block.own_chars for block in open_blocks)
     for region in (Region.ARTICLE, Region.MAIN):
         marked = [block for block in open_blocks if block.region >= region]
@@ -89,6 +132,19 @@ def _candidates(blocks: list[Block]) -> tuple[list[Block], bool]:
     return open_blocks, False
 
 
+def _before_comments(blocks: list[Block]) -> list[Block]:
+    """Cut off the closing sections that are headed as reader comments. One that the article resumes after stays."""
+    end, next_section = len(blocks), None
+    for at in range(len(blocks) - 1, 0, -1):
+        block = blocks[at]
+        if block.is_heading and (next_section is None or block.tag < next_section):
+            if block.tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text):
+                end, next_section = at, None
+            else:
+                next_section = block.tag
+    return blocks[:end]
+
+
 def _nearest_decided(labels: Sequence[str], order: range) -> dict[int, int | None]:
     """For each block, the last good or bad block that comes before it in ``order``."""
     nearest, last = {}, None
