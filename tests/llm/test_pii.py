@@ -34,6 +34,7 @@ def plain_spans(text):
 
 PARTS = [*"a1.@ -+_(ſıİK\u200bо５", "255.", "256", "0000.", "4111 1111 ", "1111", "x@y.z"]
 PARTS += [" at ", " dot ", "six ", "ſix", "sıx ", "com"]
+PARTS += ["&#64;", "&#1;", "&#xD800;", "double ", "Oh ", "O", "l", "a b c @ "]
 
 
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
@@ -55,10 +56,21 @@ def test_plain_spans_are_those_of_the_plain_patterns(text):
         ("email", "jo @ example . com"),
         ("email", "jоhn＠exа\u200bmple.com"),
         ("email", "ﬁona&#64;example&#46;com"),
+        ("email", "&#106;o&#x40;example&period;com"),
+        ("email", "j o @ e x a m p l e . c o m"),
+        ("email", "jo  [at]  example  [dot]  com"),
+        ("email", "jo@ example.com"),
+        ("email", "jo AT example.com"),
+        ("ip", "l92.O.2.1O"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("card", "four one one one " + "1111 " * 2 + "one-one-one-one"),
         ("card", "４１１１ １１１１ １１１１ １１１１"),
+        ("card", "4lll 1111 1111 1111"),
+        ("card", "4111.1111.1111.1111"),
+        ("card", "4111 - 1111 - 1111 - 1111"),
+        ("phone", "+1 (2O2) 555-O143"),
+        ("phone", "plus one two oh two triple five oh one double four"),
         ("phone", "plus one (202) five five five-0143"),
         ("phone", "+٤٩ drei null eins zwei drei vier fünf sechs"),
     ],
@@ -70,6 +82,7 @@ def test_a_disguised_identifier_is_mapped_back_exactly(kind, disguise):
 
 def test_a_plain_span_stays_inside_a_longer_disguised_one():
     assert spans_in("jоhn@example.com") == [("email", 0, 16, True), ("email", 2, 16, False)]
+    assert spans_in("l92.0.2.1O") == [("ip", 0, 10, True), ("ip", 1, 9, False)]
 
 
 @pytest.mark.parametrize(
@@ -79,7 +92,14 @@ def test_ordinary_prose_is_left_alone(text):
     assert spans_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", " ", "one ", "+1 ", "a at ", "( "])
+@pytest.mark.parametrize(
+    "text", ["SEE IT AT EXAMPLE.COM", "oh, a double 6", "a b c d e f g @ noon", "lol +1 lol lol lol"]
+)
+def test_prose_that_resembles_a_disguise_is_left_alone(text):
+    assert spans_in(text) == []
+
+
+@pytest.mark.parametrize("unit", ["a", "1", "1.", " ", "one ", "+1 ", "a at ", "( ", "l", "a ", "&#", "1111."])
 def test_long_runs_take_linear_time(unit):
     text = f"{unit * 100_000}; @ jo@example.com"
     assert spans_in(text)[0] == ("email", len(text) - 14, len(text), False)

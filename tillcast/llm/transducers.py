@@ -1,5 +1,6 @@
 """Rewrites that undo the usual disguises of identifiers, and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
@@ -25,7 +26,10 @@ _DIGIT_NAMES = (
     "zéro un deux trois quatre cinq six sept huit neuf",
     "null eins zwei drei vier fünf sechs sieben acht neun",
 )
-_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_DIGITS = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+_REPEATS = {"double": 2, "triple": 3}
+_LETTERS_FOR_DIGITS = str.maketrans("OolI", "0011")
+_NUMERALS = tuple("0123456789")
 # Grouped by first letter, so that most words are turned down after one comparison.
 _DIGIT = "(?:{})".format(
     "|".join(
@@ -35,15 +39,19 @@ _DIGIT = "(?:{})".format(
 )
 
 _AT, _DOT = "(?:at|arroba|arobase)", "(?:dot|punto|point|punkt)"
-_OPEN, _CLOSE = r"(?: [\[({<]|[\[({<]) ?", r" ?[\])}>] ?"
-_HIDDEN_AT = rf"(?:{_OPEN}(?:{_AT}|@){_CLOSE}| @ |&#64;|%40|[ _-](?P<bare>{_AT})[ _-])"
-_HIDDEN_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}| {_DOT} |_dot_|-dot-| \. |&#46;)"
+_OPEN, _CLOSE = r"(?:  {0,2}[\[({<]|[\[({<]) ?", r" ?[\])}>] {0,3}"
+_HIDDEN_AT = rf"(?:{_OPEN}(?:{_AT}|@){_CLOSE}| @ |@ |%40|[ _-](?P<bare>{_AT})[ _-])"
+_HIDDEN_DOT = rf"(?:{_OPEN}(?:{_DOT}|\.){_CLOSE}| {_DOT} |_dot_|-dot-| \. )"
 _LABEL = "[a-z0-9-]{1,63}+"
 # The generic top-level domains in common use, and any country's.
 _TOP_LEVEL = "(?:com|org|net|edu|gov|mil|int|info|biz|dev|app|[a-z]{2})"
 _DOMAIN = re.compile(rf"(?:{_LABEL}(?:\.|(?P<hidden>{_HIDDEN_DOT}))){{1,8}}{_TOP_LEVEL}\b", re.IGNORECASE)
 _MAILBOX_END = re.compile(r"(?:[A-Za-z][._][A-Za-z0-9]|[A-Za-z][0-9])[A-Za-z0-9]*\Z")
 _LONGEST_MAILBOX = 64
+_CHARACTER_REFERENCE = re.compile("&(?:#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|commat|period|plus);")
+_SPACED_OUT = re.compile(r"(?<!\S)\w(?: [\w.@+-](?!\w)){5,}")
+_NUMBER_WITH_LETTERS = re.compile(r"[0-9OolI](?<!\w.)(?:\.?[0-9OolI])++(?P<goes_on>[\w@])?")
+_ODDLY_GROUPED_CARD = re.compile(r"[0-9](?<![0-9].)[0-9]{3}([./_*]| - |  )[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])")
 
 
 class Edit(NamedTuple):
@@ -77,13 +85,16 @@ class Rewritten:
 
 @dataclass(frozen=True)
 class Transducer:
-    """Replaces the matches of a pattern in one pass from left to right."""
+    """Replaces the matches of a pattern in one pass from left to right, in texts that hold one of ``telltales``."""
 
     pattern: re.Pattern
     replacement: Callable[[re.Match], str]
+    telltales: tuple[str, ...] = ("",)
 
     def apply(self, text: str) -> Rewritten:
         """Rewrite ``text``. Matches that would stay as they are leave no edit."""
+        if not any(telltale in text for telltale in self.telltales):
+            return Rewritten(text, [])
         parts, edits, copied, growth = [], [], 0, 0
         for match in self.pattern.finditer(text):
             if (plain := self.replacement(match)) != match[0]:
@@ -103,26 +114,43 @@ def _plain_character(match: re.Match) -> str:
 
 
 def _plain_digits(match: re.Match) -> str:
-    """A run of digit names becomes one number. A name alone does so only beside a digit or a disguised dot."""
+    """A run of digit names becomes one number. A name alone does so only beside other parts of a number."""
     names = re.findall(_DIGIT, match[0].lower())
-    around = match.string[max(match.start() - 6, 0) : match.end() + 6]
-    if len(names) > 1 or re.search(rf"[0-9]|\b(?:{_DOT}|plus)\b", around, re.IGNORECASE):
+    around = match.string[max(match.start() - 7, 0) : match.end() + 7]
+    if len(names) > 1 or re.search(rf"[0-9]|\b(?:{_DOT}|plus|double|triple)\b", around, re.IGNORECASE):
         return "".join(_DIGITS.get(name, name) for name in names)
     return match[0]
 
 
+def _plain_number(match: re.Match) -> str:
+    """O and l stand for digits only in a word that has a real one too, and no other letter."""
+    is_number = not match["goes_on"] and any(map(str.isdigit, match[0]))
+    return match[0].translate(_LETTERS_FOR_DIGITS) if is_number else match[0]
+
+
+def _closed_up(match: re.Match) -> str:
+    """Characters that stand apart are joined if they spell an address."""
+    return match[0].replace(" ", "") if "@" in match[0] else match[0]
+
+
 def _plain_at(match: re.Match) -> str:
-    """The bare word is ordinary prose, unless a domain follows and its dots or the name before give it away."""
+    """The bare word is prose, unless a domain follows and its dots, the name before or capitals give it away."""
     if not match["bare"]:
         return "@"
     domain = _DOMAIN.match(match.string, match.end())
     before = match.string[max(match.start() - _LONGEST_MAILBOX, 0) : match.start()]
-    return "@" if domain and (domain["hidden"] or _MAILBOX_END.search(before)) else match[0]
+    stands_out = match["bare"].isupper() and before[-1:].islower()
+    return "@" if domain and (domain["hidden"] or stands_out or _MAILBOX_END.search(before)) else match[0]
 
 
 DEOBFUSCATION = (
+    Transducer(_CHARACTER_REFERENCE, lambda match: html.unescape(match[0]), ("&",)),
     Transducer(re.compile("[^\x00-\x9f\xc0-\u024f]"), _plain_character),
     Transducer(re.compile(rf"\b{_DIGIT}(?:(?:, |[ -])?{_DIGIT})*\b"), _plain_digits),
+    Transducer(re.compile(r"\b(double|triple) ([0-9])"), lambda match: match[2] * _REPEATS[match[1]], tuple(_REPEATS)),
+    Transducer(_NUMBER_WITH_LETTERS, _plain_number, _NUMERALS),
+    Transducer(_ODDLY_GROUPED_CARD, lambda match: match[0].replace(match[1], " "), _NUMERALS),
+    Transducer(_SPACED_OUT, _closed_up, (" @ ",)),
     Transducer(re.compile(r"(?:plus|Plus|PLUS)(?<!\w....) ?(?=[0-9])"), lambda _: "+"),
     Transducer(re.compile(_HIDDEN_AT, re.IGNORECASE), _plain_at),
     Transducer(re.compile(f"{_HIDDEN_DOT}(?=[a-z0-9])", re.IGNORECASE), lambda _: "."),
