@@ -49,6 +49,12 @@ def test_hot_null_and_wordless_sources_under_any_partitioning(spark):
     assert {i: row.size for i, row in by_id(plan).items()} == {i: len((t or "").split()) for i, t in enumerate(texts)}
 
 
+def test_many_sources_of_very_unequal_sizes_are_ranked_and_filled_across_tasks(spark):
+    rng = random.Random(2)
+    texts = ["w " * round(rng.lognormvariate(3, 1.5)) for _ in range(3000)]
+    assert_on_target(plan_mix(documents(spark, texts, [f"site-{rng.randrange(1000)}" for _ in texts])))
+
+
 def test_inclusion_follows_the_priority_and_the_sample_size_is_fixed(spark):
     docs = documents(spark, ["one two"] * 4000)
     plan = by_id(plan_mix(docs, Mixture({"web": 1}, budget=0.3), priority=F.col("doc_id") % 4))

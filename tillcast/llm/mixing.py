@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tillcast.errors import InvalidInputError
 from tillcast.llm.corpus import broadcast_if_few, one_row_per_id, or_empty
 from tillcast.llm.scratch import Store, stored, workspace
+from tillcast.operators.ordering import RANGE, number_rows
+from tillcast.session import task_count
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _UNIFORM_STEPS = 2**52
@@ -66,7 +68,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture = Mixture(), priority: Column
 def _plan(docs: DataFrame, mixture: Mixture, priority: Column | None) -> DataFrame:
     with workspace(docs.sparkSession, "mixing") as store:
         sized = store(_sizes(docs, priority))
-        sources = store(_source_targets(sized, mixture))
+        sources = store(_source_targets(sized, mixture, store))
         ranked = store(_pareto_ranks(_join_by_source(sized, sources), mixture.seed))
         copies = (F.col("whole_copies") + F.col("drawn").cast("int")).cast("int")
         plan = _draw(ranked, store).select(
@@ -89,41 +91,54 @@ def _sizes(docs: DataFrame, priority: Column | None) -> DataFrame:
     return docs.select("doc_id", "source", size, usable.alias("priority"))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _source_targets(sized: DataFrame, mixture: Mixture, store: Store) -> DataFrame:
+    """Share the budget by water-filling. Sources may be as many as web domains, so no task ever holds them all."""
+    size = F.col("source_size")
+    totals = sized.groupBy("source").agg(
+        F.sum("size").alias("source_size"),
+        F.count("*").alias("n_docs"),
+        F.sum((F.col("priority") * F.col("size")).cast("decimal(38,12)")).cast("double").alias("priority_mass"),
+    )
+    sources = store(_with_weights(totals, mixture.weights, store).withColumn("cap", size * mixture.max_copies))
+    level = _water_level(sources, mixture.budget)
+    return (
+        sources.withColumn("target", F.least(F.col("cap").cast("double"), F.col("weight") * level))
+        .withColumn("whole_copies", F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0)))
+        .withColumn("sample_words", F.col("target") - F.col("whole_copies") * size)
+        .drop("weight", "cap")
+    )
+
+
+def _with_weights(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], store: Store) -> DataFrame:
+    """Add each source's ``weight``, by its name or by its place among all names, which are ranked range by range."""
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-        return F.coalesce(*named, F.lit(0.0))
-    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.get(F.lit([float(weight) for weight in weights]), place % len(weights))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    order, n_ranges = ("is_unnamed", "source"), task_count(sources.sparkSession)
+    ranged = sources.withColumn("is_unnamed", F.isnull("source")).repartitionByRange(n_ranges, *order)
+    numbered = number_rows(store(ranged.withColumn(RANGE, F.spark_partition_id())), [], order)
+    weight = F.get(F.lit([float(weight) for weight in weights]), (F.col("pos") % len(weights)).cast("int"))
+    return numbered.select(*sources.columns, weight.alias("weight"))
 
 
-def _source_targets(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    """Share the budget by water-filling. Its windows see one row per source.
+def _water_level(sources: DataFrame, budget: float) -> float:
+    """The words per unit of weight at which the sources, each stopping at its ``cap``, use up the budget.
 
-    Sources fill up in order of cap over weight. Supposing that those before a source are full gives the words
-    that are left per unit of weight, and the highest such level is the true one.
+    Each step shares what the full sources leave among the others, until no further one fills. That is Newton's
+    method on a concave function, so the steps are logarithmically few, and each fetches four numbers.
     """
-    size, weight = F.col("source_size"), F.col("weight")
-    cap = size * mixture.max_copies
-    by_fullness = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "source")
-    everyone = by_fullness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = by_fullness.rowsBetween(Window.unboundedPreceding, 0)
-    words_left = mixture.budget * F.sum(size).over(everyone) - (F.sum(cap).over(so_far) - cap)
-    weight_left = F.sum(weight).over(everyone) - F.sum(weight).over(so_far) + weight
-    return (
-        sized.groupBy("source")
-        .agg(
-            F.sum("size").alias("source_size"),
-            F.count("*").alias("n_docs"),
-            F.sum((F.col("priority") * F.col("size")).cast("decimal(38,12)")).cast("double").alias("priority_mass"),
-        )
-        .withColumn("weight", _weight(mixture.weights))
-        .withColumn("level", F.when(weight > 0, words_left / weight_left).otherwise(0.0))
-        .withColumn("target", F.least(cap.cast("double"), weight * F.max("level").over(everyone)))
-        .withColumn("whole_copies", F.coalesce(F.floor(F.try_divide("target", size)), F.lit(0)))
-        .withColumn("sample_words", F.col("target") - F.col("whole_copies") * size)
-        .drop("weight", "level")
-    )
+    level, n_full_before = 0.0, None
+    while True:
+        is_full = F.col("cap") <= F.col("weight") * level
+        n_words, n_full, given, open_weight = sources.agg(
+            F.sum("source_size"),
+            F.count_if(is_full),
+            F.sum(F.when(is_full, F.col("cap")).otherwise(0)),
+            F.sum(F.when(~is_full, F.col("weight").cast("decimal(38,18)"))),
+        ).first()
+        if n_full == n_full_before or not open_weight:
+            return level
+        level, n_full_before = max(level, (budget * n_words - given) / float(open_weight)), n_full
 
 
 def _join_by_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
