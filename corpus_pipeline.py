@@ -8,6 +8,8 @@ Run it as ``spark-submit corpus_pipeline.py DATA_DIR OUTPUT``.
 """
 
 import argparse
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,16 @@ def _use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+@contextmanager
+def _restoring_batches(spark: SparkSession) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in _ARROW_BATCHES}
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents rejected by a classifier that is trained on the folder's labelled documents."""
     _use_small_batches(spark)
@@ -76,7 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
     *filters, (_, last) = STAGES
-    with workspace(spark, "corpus-stages") as store:
+    with _restoring_batches(spark), workspace(spark, "corpus-stages") as store:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return stored(last(spark, docs, sf_dir), "training-mix")

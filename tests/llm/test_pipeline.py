@@ -23,7 +23,9 @@ def test_planted_documents_go_and_clean_ones_reach_the_mix(spark, data_dir, tmp_
     for name, rows in tables.items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
 
+    batch_rows = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == batch_rows
     copies = Counter(row.doc_id for row in mixed)
     assert set(copies) == clean and set(copies.values()) == {1, 2}
     assert all(row.text == texts[row.doc_id] for row in mixed)
