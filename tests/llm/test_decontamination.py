@@ -52,6 +52,38 @@ def test_the_filter_and_the_band_lose_no_match(seed):
     assert all(least_edits(passages[which], text[start:end], True) <= edits for which, start, end, edits in found)
 
 
+@settings(max_examples=150, deadline=None, database=None, derandomize=True)
+@given(st.integers(0, 10**6))
+def test_passages_at_all_offsets_match_the_full_table(seed):
+    rng, alphabet = random.Random(seed), range(1, 3 + seed % 8)
+    patterns = [rng.choices(alphabet, k=rng.randint(18, 40)) for _ in range(3)]
+    lengths, budgets = [rng.randint(12, 18) for _ in patterns], [rng.randint(0, 3) for _ in patterns]
+    texts = [mutated(rng, one[rng.randint(0, 9) :], rng.randint(0, 8), alphabet) for one in patterns]
+    texts += [patterns[0][:10], patterns[0][10:20]]
+    joined = [code for text in texts for code in (*text, qgrams.GAP)]
+    index = QGramIndex([np.array(one, np.uint32) for one in patterns], budgets, 3, lengths)
+    found = list(index.search(np.array(joined, np.uint32)))
+    passages = [(one[i : i + n], k) for one, n, k in zip(patterns, lengths, budgets) for i in range(len(one) - n + 1)]
+    for number, (passage, budget) in enumerate(passages):
+        least = min(least_edits(passage, text) for text in texts)
+        best = min((edits for which, _, _, edits in found if which == number), default=None)
+        assert best == (least if least <= budget else None)
+    assert all(least_edits(passages[which][0], joined[start:end], True) <= edits for which, start, end, edits in found)
+
+
+def test_quotations_at_any_offset_and_whole_items_get_their_full_budget(spark):
+    # The item and its corrupted quotations are made up for the test.
+    def spoiled(text, places):
+        return "".join("z" if at in places else char for at, char in enumerate(text))
+
+    item = prose(1, 60).replace(" ", "")[:120]
+    texts = {start: spoiled(item[start : start + 80], range(10, 70, 10)) for start in range(41)}
+    texts |= {100: spoiled(item, range(42, 78, 4)), 101: spoiled(item, range(42, 79, 4))}
+    leaks = by_id(find_leaks(documents(spark, texts), items(spark, [item])))
+    expected = dict.fromkeys(range(41), (1 / 41, 6)) | {100: (1, 9)}
+    assert {doc_id: (row.share, row.edits) for doc_id, row in leaks.items()} == expected
+
+
 def test_a_flood_of_hits_is_searched_in_parts(monkeypatch):
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", 500)
     passage = np.array([1] * 20 + [2, 3, 4, 5] * 5, np.uint32)

@@ -1,11 +1,13 @@
 """Find documents that quote a benchmark, even in part, reformatted or lightly edited.
 
 Texts are compared without case, and with each run of other characters than letters and digits as one space.
-Benchmark items are cut into overlapping passages, and every document is searched whole for each passage within
-its edit budget by :mod:`tillcast.llm.qgrams`. The corpus is scanned where it lies and only matches are shuffled.
+Every document is searched whole for each benchmark item, and for its passages at all offsets, each within its
+edit budget, by :mod:`tillcast.llm.qgrams`. The corpus is scanned where it lies and only matches are shuffled.
 """
 
 import math
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -23,16 +25,16 @@ from tillcast.session import local_table, spread
 
 _SPACE = ord(" ")
 _CHARS_AT_ONCE = 1 << 18
-_MATCHES = "doc_id long, item_id long, passage_no int, n_passages int, start long, end long, edits int"
+_MATCHES = "doc_id long, item_id long, share double, start long, end long, edits int"
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a quotation.
 
-    Passages have ``passage_chars`` characters, about 13 words, or are whole shorter items. One starts every
-    quarter passage. Up to ``error_rate`` of their characters may be edited, as far as that leaves half of ``q``
-    shared q-grams. Items under ``min_chars`` occur in any text by chance and are not searched for.
+    Passages have ``passage_chars`` characters, about 13 words, or are whole shorter items. One starts at every
+    character. Up to ``error_rate`` of a passage or of a whole item may be edited, as far as that leaves half of
+    ``q`` shared q-grams. Items under ``min_chars`` occur in any text by chance and are not searched for.
 
     The benchmark is indexed and broadcast in shards of about ``shard_chars`` characters, at one scan of the
     corpus each. That bounds memory and does not change the result.
@@ -56,8 +58,8 @@ class Matching:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row per document and quoted item: ``doc_id, item_id, share, edits, start, end``.
 
-    ``share`` is the part of the item's passages that were found and ``edits`` belongs to the closest. All lie
-    between the code points ``start`` and ``end`` of the original text.
+    ``share`` is the part of the item's passages that were found, or 1 if the item was found whole, and ``edits``
+    belongs to the closest match. All lie between the code points ``start`` and ``end`` of the original text.
 
     Null and empty texts match nothing on either side, and repeated items count once. Documents that share an
     id count once, and those without one are left out.
@@ -94,16 +96,16 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     with workspace(spark, "benchmark-matches") as store:
         for shard in range(n_shards):
             in_shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard).collect()
-            if passages := list(_passages(in_shard, alphabet, matching)):
-                labels, codes = zip(*passages)
-                index = QGramIndex(codes, [matching.budget(len(passage)) for passage in codes], matching.q)
+            if patterns := list(_patterns(in_shard, alphabet, matching)):
+                item_ids, codes, lengths = zip(*patterns)
+                index = QGramIndex(codes, list(map(matching.budget, lengths)), matching.q, lengths)
                 # Pickled like a task function, the index brings its code along.
-                shared = spark.sparkContext.broadcast(cloudpickle.dumps((index, labels, alphabet)))
+                shared = spark.sparkContext.broadcast(cloudpickle.dumps((index, item_ids, alphabet)))
                 matches.append(store(map_rows(texts, partial(_search, shared), _MATCHES)))
                 shared.destroy()
         leaks = reduce(DataFrame.union, matches).groupBy("doc_id", "item_id")
         summary = leaks.agg(
-            (F.count_distinct("passage_no") / F.max("n_passages")).alias("share"),
+            F.max("share").alias("share"),
             F.min("edits").alias("edits"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
@@ -131,23 +133,19 @@ def fold(text: str, alphabet: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarr
         yield codes[positions], positions + offset
 
 
-def _passages(items: Iterable[tuple], alphabet: np.ndarray, matching: Matching) -> Iterator[tuple[tuple, np.ndarray]]:
-    """Each passage's label ``(item_id, passage_no, n_passages)`` and its codes."""
+def _patterns(items: Iterable[tuple], alphabet: np.ndarray, matching: Matching) -> Iterator[tuple]:
+    """Each item's id and codes, with each length at which it is searched for: a passage's and its own."""
     for item_id, text in items:
         codes = np.concatenate([stretch for stretch, _ in fold(f"{text} ", alphabet)])[:-1]
+        if len(codes) > matching.passage_chars:
+            yield item_id, codes, matching.passage_chars
         if len(codes) >= matching.min_chars:
-            last = max(len(codes) - matching.passage_chars, 0)
-            starts = [*range(0, last, max(matching.passage_chars // 4, 1)), last]
-            for number, start in enumerate(starts):
-                yield (item_id, number, len(starts)), codes[start : start + matching.passage_chars]
+            yield item_id, codes, len(codes)
 
 
-def _stretches(texts: Iterator[tuple], index: QGramIndex, alphabet: np.ndarray) -> Iterator[list[np.ndarray]]:
-    """Lay texts end to end, as codes with their positions and ids, in stretches that overlap by a whole match.
-
-    The gap between two texts costs more edits than any budget allows.
-    """
-    gap = np.full(index.most_edits + 1, GAP, np.uint32)
+def _stretches(texts: Iterator[tuple], overlap: int, alphabet: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """Lay texts end to end, as codes with their positions and ids, in overlapping stretches. A gap ends each."""
+    gap = np.array([GAP], np.uint32)
     nowhere = np.zeros(len(gap), np.int64)
     parts, n_waiting = [(gap, nowhere, nowhere)], 0
     for doc_id, text in texts:
@@ -157,15 +155,37 @@ def _stretches(texts: Iterator[tuple], index: QGramIndex, alphabet: np.ndarray)
             if n_waiting >= _CHARS_AT_ONCE:
                 stretch = [np.concatenate(column) for column in zip(*parts)]
                 yield stretch
-                parts, n_waiting = [tuple(column[-index.longest_match :] for column in stretch)], 0
+                parts, n_waiting = [tuple(column[-overlap:] for column in stretch)], 0
         if text:
             parts.append((gap, nowhere, nowhere))
     yield [np.concatenate(column) for column in zip(*parts)]
 
 
+@dataclass
+class _Quotation:
+    """What one document holds of one pattern. ``passages`` has a bit for each offset that was found."""
+
+    passages: int = 0
+    start: float = math.inf
+    end: int = 0
+    edits: float = math.inf
+
+    def add(self, offset: int, start: int, end: int, edits: int) -> None:
+        self.passages |= 1 << offset
+        self.start, self.end, self.edits = min(self.start, start), max(self.end, end), min(self.edits, edits)
+
+
 def _search(shared: Broadcast, texts: Iterator[tuple]) -> Iterator[tuple]:
-    index, labels, alphabet = cloudpickle.loads(shared.value)
-    for codes, positions, doc_ids in _stretches(texts, index, alphabet):
-        for passage, start, end, edits in set(index.search(codes)):
-            first, last = start + np.flatnonzero(codes[start:end] != GAP)[[0, -1]]
-            yield doc_ids[first], *labels[passage], positions[first], positions[last] + 1, edits
+    """One row per document and pattern. A document that goes on in the next stretch waits for it."""
+    index, item_ids, alphabet = cloudpickle.loads(shared.value)
+    firsts = index.first_passages.tolist()
+    quoted: dict[tuple, _Quotation] = defaultdict(_Quotation)
+    for codes, positions, doc_ids in _stretches(texts, index.longest_match, alphabet):
+        for passage, start, end, edits in index.search(codes):
+            pattern = bisect_right(firsts, passage) - 1
+            quotation = quoted[doc_ids.item(start), pattern]
+            quotation.add(passage - firsts[pattern], positions.item(start), positions.item(end - 1) + 1, edits)
+        for doc_id, pattern in [key for key in quoted if codes[-1] == GAP or key[0] != doc_ids[-1]]:
+            found = quoted.pop((doc_id, pattern))
+            share = found.passages.bit_count() / index.n_passages[pattern]
+            yield doc_id, item_ids[pattern], share, found.start, found.end, found.edits

@@ -1,11 +1,13 @@
-"""Approximate search for short passages in a stretch of text; see Rasmussen, Stoye and Myers (2006).
+"""Approximate search for passages in a stretch of text; see Rasmussen, Stoye and Myers (2006).
 
 By the q-gram lemma, a passage of n characters and any text within k edits of it share at least
 ``n + 1 - q (k + 1)`` q-grams, all on k + 1 adjacent diagonals. Counting shared q-grams in overlapping bands of
-diagonals therefore loses no match, and only the bands that reach the bound are aligned.
+diagonals therefore loses no match, and only the bands that reach the bound are aligned. The count slides along
+each band, so a pattern is indexed once for its passages at all offsets.
 """
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,7 +16,7 @@ GAP = 0x110000
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _HITS_AT_ONCE = 1 << 21
-_BANDS_AT_ONCE = 4096
+_CODES_AT_ONCE = 1 << 18
 
 
 def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
@@ -26,30 +28,57 @@ def gram_hashes(codes: np.ndarray, q: int) -> np.ndarray:
     return hashes
 
 
+class _Candidates(NamedTuple):
+    """Passages to verify: where each starts on its band's first diagonal and on that of a hit, and in which text."""
+
+    pattern: np.ndarray
+    offset: np.ndarray
+    band_start: np.ndarray
+    hit_start: np.ndarray
+    text_start: np.ndarray
+    text_end: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Candidates":
+        return self._make(column[chosen] for column in self)
+
+    def read(self, codes: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The codes at a column of positions for each candidate, with ``GAP`` outside its text."""
+        return np.where((at >= self.text_start) & (at < self.text_end), codes.take(at, mode="clip"), GAP)
+
+
 class QGramIndex:
-    """The q-grams of one or more passages, each with an edit budget that leaves it a positive bound."""
+    """The q-grams of one or more patterns, each with an edit budget that leaves its passages a positive bound.
 
-    def __init__(self, passages: Sequence[np.ndarray], budgets: Sequence[int], q: int) -> None:
+    A pattern's passages are all its substrings of the length given in ``lengths``, by default just the whole
+    pattern. They are numbered by pattern and then by offset, from the pattern's entry in ``first_passages``.
+    """
+
+    def __init__(
+        self, patterns: Sequence[np.ndarray], budgets: Sequence[int], q: int, lengths: Sequence[int] | None = None
+    ) -> None:
         self.q = q
-        self.lengths = np.array([len(passage) for passage in passages])
+        self.sizes = np.array([len(pattern) for pattern in patterns])
+        self.lengths = self.sizes if lengths is None else np.array(lengths)
         self.budgets = np.array(budgets)
         self.bounds = self.lengths + 1 - q * (self.budgets + 1)
-        self.most_edits = int(self.budgets.max())
-        self.longest_match = int(self.lengths.max()) + self.most_edits
-        self.passages = np.zeros((len(passages), self.lengths.max()), np.uint32)
-        for row, passage in zip(self.passages, passages):
-            row[: len(passage)] = passage
+        self.longest_match = int((self.lengths + self.budgets).max())
+        self.n_passages = self.sizes - self.lengths + 1
+        self.first_passages = np.cumsum(self.n_passages) - self.n_passages
+        self.codes, self.first_codes = np.concatenate(patterns), np.cumsum(self.sizes) - self.sizes
 
-        hashes = np.concatenate([gram_hashes(passage, q) for passage in passages])
+        hashes = np.concatenate([gram_hashes(pattern, q) for pattern in patterns])
         order = np.argsort(hashes, kind="stable")
-        self.owners, self.offsets = (part[order].astype(np.int32) for part in _expand(self.lengths - q + 1))
+        self.owners, self.offsets = (part[order].astype(np.int32) for part in _expand(self.sizes - q + 1))
         self.grams, self.starts, self.counts = np.unique(hashes[order], return_index=True, return_counts=True)
         self.shift = np.uint32(max(28 - len(self.grams).bit_length(), 6))
         self.present = np.zeros(1 << (32 - int(self.shift)), bool)
         self.present[self.grams >> self.shift] = True
 
     def search(self, codes: np.ndarray, origin: int = 0) -> Iterator[tuple[int, int, int, int]]:
-        """Yield ``passage, start, end, edits`` for the best alignment of each band that holds a match."""
+        """Yield ``passage, start, end, edits`` for a passage's best alignment in each band that holds a match.
+
+        No match reaches across a ``GAP``.
+        """
         hashes = gram_hashes(codes, self.q)
         positions = np.flatnonzero(self.present.take(hashes >> self.shift))
         slots = np.searchsorted(self.grams, hashes[positions]).clip(max=len(self.grams) - 1)
@@ -60,44 +89,87 @@ class QGramIndex:
             yield from self.search(codes[: middle + self.longest_match], origin)
             yield from self.search(codes[middle:], origin + middle)
             return
-        passages, diagonals = self._promising_bands(positions, slots)
-        for first in range(0, len(passages), _BANDS_AT_ONCE):
-            some = slice(first, first + _BANDS_AT_ONCE)
-            for passage, start, end, edits in self._align(codes, passages[some], diagonals[some]).tolist():
-                yield passage, origin + max(start, 0), origin + min(end, len(codes)), edits
-
-    def _promising_bands(self, positions: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and first diagonal of each band that meets its bound. A band is two cells of k + 1 diagonals."""
+        candidates = self._candidates(codes, positions, slots)
+        size_classes = np.frexp(self.lengths[candidates.pattern])[1]
+        for size_class in np.unique(size_classes).tolist():
+            alike, at_once = np.flatnonzero(size_classes == size_class), max(_CODES_AT_ONCE >> size_class, 1)
+            for first in range(0, len(alike), at_once):
+                some = candidates.take(alike[first : first + at_once])
+                spans, edits = self._verify(codes, some)
+                passages = self.first_passages[some.pattern] + some.offset
+                found = np.vstack((passages, origin + spans.clip(some.text_start, some.text_end), edits))
+                yield from zip(*found[:, edits <= self.budgets[some.pattern]].tolist())
+
+    def _candidates(self, codes: np.ndarray, positions: np.ndarray, slots: np.ndarray) -> _Candidates:
+        """Each passage with each band in which it meets its bound. A band is two cells of k + 1 diagonals."""
         hit, nth = _expand(self.counts[slots])
         entries = self.starts[slots][hit] + nth
-        cell_width = self.most_edits + 1
-        cell = (positions[hit] - self.offsets[entries] + self.longest_match) // cell_width
-        cells, in_cell = np.unique(self.owners[entries].astype(np.int64) << 32 | cell, return_counts=True)
-        in_band = in_cell.copy()
-        in_band[:-1] += in_cell[1:] * (np.diff(cells) == 1)
-        cells = cells[in_band >= self.bounds[cells >> 32]]
-        return cells >> 32, (cells & 0xFFFFFFFF) * cell_width - self.longest_match
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Align each whole passage within its band, widened by k on both sides, and keep those within budget.
+        patterns, offsets = self.owners[entries], self.offsets[entries]
+        diagonals = positions[hit] - offsets
+        gaps = np.concatenate(([-1], np.flatnonzero(codes == GAP), [len(codes)]))
+        texts = np.searchsorted(gaps, positions)[hit]
+        pairs = np.unique(texts << 32 | patterns, return_inverse=True)[1]
+        cells = diagonals // (self.budgets[patterns] + 1)
+        hits, bands, in_second = _band_hits((pairs << 32) + cells, self.bounds[patterns])
+
+        # A passage is counted from its first hit: it starts after the hit before, and reaches the one that meets
+        # its bound. Hits of different bands lie too far apart for any passage.
+        places, order = np.unique(bands << 32 | offsets[hits], return_index=True)
+        hits, in_second = hits[order], in_second[order]
+        pattern, offset = patterns[hits], offsets[hits]
+        enough = np.append(places, 1 << 62).take(np.arange(len(places)) + self.bounds[pattern] - 1, mode="clip")
+        room = self.lengths[pattern] - self.q - (enough - places)
+        lowest = np.maximum(offset - np.minimum(room, np.diff(places, prepend=-1) - 1), 0)
+        highest = np.minimum(offset, self.n_passages[pattern] - 1)
+        chosen, nth = _expand(np.maximum(highest - lowest + 1, 0))
+
+        hits, pattern, offset = hits[chosen], pattern[chosen], lowest[chosen] + nth
+        band = (cells[hits] - in_second[chosen]) * (self.budgets[pattern] + 1)
+        text = texts[hits]
+        return _Candidates(pattern, offset, band + offset, diagonals[hits] + offset, gaps[text - 1] + 1, gaps[text])
+
+    def _verify(self, codes: np.ndarray, some: _Candidates) -> tuple[np.ndarray, np.ndarray]:
+        """The starts and ends, and the edits, of some candidates. A verbatim passage needs no alignment."""
+        lengths = self.lengths[some.pattern]
+        rows = np.arange(lengths.max())[:, None]
+        wanted = self.codes.take(self.first_codes[some.pattern] + some.offset + rows, mode="clip")
+        differs = ((some.read(codes, some.hit_start + rows) != wanted) & (rows < lengths)).any(axis=0)
+        found = np.vstack((some.hit_start, some.hit_start + lengths, np.zeros_like(lengths)))
+        if differs.any():
+            found[:, differs] = self._align(codes, some.take(differs), wanted.compress(differs, axis=1))
+        return found[:2], found[2]
+
+    def _align(self, codes: np.ndarray, some: _Candidates, wanted: np.ndarray) -> np.ndarray:
+        """The start, end and edits of each whole passage within its band, widened by k on both sides.
 
         A cell holds ``edits * width`` plus the diagonal on which its alignment began.
         """
-        width = 4 * self.most_edits + 2
-        lowest, lengths = diagonals - self.most_edits, self.lengths[passages]
-        at = lowest[:, None] + np.arange(lengths.max() + width)
-        text = np.where((at >= 0) & (at < len(codes)), codes.take(at, mode="clip"), GAP)
-        wanted = self.passages[passages]
-        skipped = np.arange(width) * width
-        cells = np.tile(np.arange(width), (len(passages), 1))
+        lengths, budgets = self.lengths[some.pattern], self.budgets[some.pattern]
+        width, lowest = 4 * int(budgets.max()) + 2, some.band_start - budgets
+        steps = np.arange(len(wanted) + width)[:, None]
+        text = np.where(steps <= lengths + 4 * budgets, some.read(codes, lowest + steps), GAP)
+        edit = np.min_scalar_type((len(steps) + 2) * width).type(width)
+        cells = np.tile(np.arange(width, dtype=edit.dtype)[:, None], len(lengths))
         for row in range(lengths.max()):
-            step = cells + width * (text[:, row : row + width] != wanted[:, row, None])
-            np.minimum(step[:, :-1], cells[:, 1:] + width, out=step[:, :-1])
-            step = np.minimum.accumulate(step - skipped, axis=1) + skipped
-            cells = np.where((row < lengths)[:, None], step, cells)
-        edits, began = np.divmod(cells.min(axis=1), width)
-        found = np.column_stack((passages, lowest + began, lowest + cells.argmin(axis=1) + lengths, edits))
-        return found[edits <= self.budgets[passages]]
+            step = cells + edit * (text[row : row + width] != wanted[row])
+            np.minimum(step[:-1], cells[1:] + edit, out=step[:-1])
+            for power in range(int(budgets.max()).bit_length()):
+                skipped = 1 << power
+                np.minimum(step[skipped:], step[:-skipped] + skipped * edit, out=step[skipped:])
+            cells = step if row < lengths.min() else np.where(row < lengths, step, cells)
+        edits, began = np.divmod(cells.min(axis=0).astype(np.int64), width)
+        return np.vstack((lowest + began, lowest + cells.argmin(axis=0) + lengths, edits))
+
+
+def _band_hits(cells: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hits of the bands that hold enough: each one's index, its band, and whether it lies in the second cell."""
+    distinct, cell, in_cell = np.unique(cells, return_inverse=True, return_counts=True)
+    follows = np.diff(distinct, prepend=distinct[:1]) == 1
+    in_band = in_cell + np.roll(in_cell * follows, -1)
+    first = np.flatnonzero(in_band[cell] >= bounds)
+    second = np.flatnonzero(follows[cell] & (in_band[cell - 1] >= bounds))
+    hits, in_second = np.concatenate((first, second)), np.repeat([0, 1], [len(first), len(second)])
+    return hits, cell[hits] - in_second, in_second
 
 
 def _expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
