@@ -126,6 +126,19 @@ def test_edited_partial_and_reformatted_quotations_across_shards(spark):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_items_are_found_whole_at_word_boundaries(spark, caplog):
+    # The questions and the texts that quote or garble them are made up for the test.
+    question = "Who wrote the play Hamlet?"
+    benchmark = items(spark, [question, "中国的首都是哪里？", "2 + 2", "photosynthesis", "yes", "?!"])
+    up_to_a_seam = "x" * ((1 << 18) - len(question)) + f" {question[:-1]}"
+    quoting = ["So, WHO wrote the play 'Hamlet'", "请问中国的首都是哪里呢", "2+2", "on photosynthesis", f"{up_to_a_seam} then"]
+    clean = ["who wrote the play hamlets", "who wrote the play hamlat", "12 + 2", "中国的首都是北京", f"{up_to_a_seam}s"]
+    leaks = by_id(find_leaks(documents(spark, quoting + clean), benchmark))
+    assert {doc_id: row.item_id for doc_id, row in leaks.items()} == {0: 0, 1: 1, 2: 2, 3: 3, 4: 0}
+    assert quoting[1][leaks[1].start : leaks[1].end] == "中国的首都是哪里"
+    assert "2 benchmark items are empty or one short word" in caplog.text
+
+
 COUNT_LEAKS = """
 import sys
 sys.path.insert(0, sys.argv[1])

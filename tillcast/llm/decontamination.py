@@ -5,7 +5,9 @@ Every document is searched whole for each benchmark item, and for its passages a
 edit budget, by :mod:`tillcast.llm.qgrams`. The corpus is scanned where it lies and only matches are shuffled.
 """
 
+import logging
 import math
+import unicodedata
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
@@ -23,7 +25,9 @@ from tillcast.llm.qgrams import GAP, QGramIndex
 from tillcast.llm.scratch import stored, workspace
 from tillcast.session import local_table, spread
 
+_LOG = logging.getLogger(__name__)
 _SPACE = ord(" ")
+_UNSPACED = ("HALFWIDTH", "KHMER", "LAO", "MYANMAR", "THAI", "TIBETAN")
 _CHARS_AT_ONCE = 1 << 18
 _MATCHES = "doc_id long, item_id long, share double, start long, end long, edits int"
 
@@ -34,7 +38,8 @@ class Matching:
 
     Passages have ``passage_chars`` characters, about 13 words, or are whole shorter items. One starts at every
     character. Up to ``error_rate`` of a passage or of a whole item may be edited, as far as that leaves half of
-    ``q`` shared q-grams. Items under ``min_chars`` occur in any text by chance and are not searched for.
+    ``q`` shared q-grams. Items under ``min_chars`` must occur whole and unedited, at word boundaries. An item
+    without any word, or of one word shorter than ``q`` such as "yes", cannot be quoted; a warning counts these.
 
     The benchmark is indexed and broadcast in shards of about ``shard_chars`` characters, at one scan of the
     corpus each. That bounds memory and does not change the result.
@@ -92,17 +97,19 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFra
     items = benchmark.select(F.col("item_id").cast("long"), valid_text("text").alias("text")).distinct()
     n_shards = math.ceil((items.agg(F.sum(F.length("text"))).first()[0] or 0) / matching.shard_chars)
     alphabet = folded_alphabet()
-    matches = [local_table(spark, [], _MATCHES)]
+    matches, n_unsearched = [local_table(spark, [], _MATCHES)], 0
     with workspace(spark, "benchmark-matches") as store:
         for shard in range(n_shards):
             in_shard = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard).collect()
-            if patterns := list(_patterns(in_shard, alphabet, matching)):
-                item_ids, codes, lengths = zip(*patterns)
-                index = QGramIndex(codes, list(map(matching.budget, lengths)), matching.q, lengths)
-                # Pickled like a task function, the index brings its code along.
-                shared = spark.sparkContext.broadcast(cloudpickle.dumps((index, item_ids, alphabet)))
-                matches.append(store(map_rows(texts, partial(_search, shared), _MATCHES)))
+            quotable = list(_quotable(in_shard, alphabet, matching))
+            n_unsearched += len(in_shard) - len(quotable)
+            if indexes := list(_indexes(quotable, matching)):
+                # Pickled like a task function, an index brings its code along.
+                shared = spark.sparkContext.broadcast(cloudpickle.dumps((indexes, alphabet)))
+                matches.append(store(map_rows(texts, partial(_search, shared, matching.min_chars), _MATCHES)))
                 shared.destroy()
+        if n_unsearched:
+            _LOG.warning("%d benchmark items are empty or one short word, and are not searched for", n_unsearched)
         leaks = reduce(DataFrame.union, matches).groupBy("doc_id", "item_id")
         summary = leaks.agg(
             F.max("share").alias("share"),
@@ -133,14 +140,34 @@ def fold(text: str, alphabet: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarr
         yield codes[positions], positions + offset
 
 
-def _patterns(items: Iterable[tuple], alphabet: np.ndarray, matching: Matching) -> Iterator[tuple]:
-    """Each item's id and codes, with each length at which it is searched for: a passage's and its own."""
+def _parts_words(code: int) -> bool:
+    """Whether a word may end beside this code. In a script that is written without spaces, it may anywhere."""
+    if code in (_SPACE, GAP):
+        return True
+    return unicodedata.east_asian_width(chr(code)) == "W" or unicodedata.name(chr(code), "").startswith(_UNSPACED)
+
+
+def _quotable(items: Iterable[tuple], alphabet: np.ndarray, matching: Matching) -> Iterator[tuple[int, np.ndarray]]:
+    """The id and codes of each item that is more than one short word."""
     for item_id, text in items:
         codes = np.concatenate([stretch for stretch, _ in fold(f"{text} ", alphabet)])[:-1]
-        if len(codes) > matching.passage_chars:
-            yield item_id, codes, matching.passage_chars
-        if len(codes) >= matching.min_chars:
-            yield item_id, codes, len(codes)
+        if len(codes) >= matching.q or len(codes) > 1 and any(map(_parts_words, codes.tolist())):
+            yield item_id, codes
+
+
+def _indexes(items: Iterable[tuple], matching: Matching) -> Iterator[tuple[QGramIndex, tuple]]:
+    """Indexes of the items, whole and in passages, with the item id of each pattern.
+
+    An item shorter than ``q`` is its own only gram, so each such length has an index of its own.
+    """
+    by_q = defaultdict(list)
+    for item_id, codes in items:
+        for length in {min(matching.passage_chars, len(codes)), len(codes)}:
+            budget = matching.budget(length) if length >= matching.min_chars else 0
+            by_q[min(matching.q, length)].append((item_id, codes, budget, length))
+    for q, patterns in by_q.items():
+        item_ids, codes, budgets, lengths = zip(*patterns)
+        yield QGramIndex(codes, budgets, q, lengths), item_ids
 
 
 def _stretches(texts: Iterator[tuple], overlap: int, alphabet: np.ndarray) -> Iterator[list[np.ndarray]]:
@@ -175,17 +202,26 @@ class _Quotation:
         self.start, self.end, self.edits = min(self.start, start), max(self.end, end), min(self.edits, edits)
 
 
-def _search(shared: Broadcast, texts: Iterator[tuple]) -> Iterator[tuple]:
+def _search(shared: Broadcast, min_chars: int, texts: Iterator[tuple]) -> Iterator[tuple]:
     """One row per document and pattern. A document that goes on in the next stretch waits for it."""
-    index, item_ids, alphabet = cloudpickle.loads(shared.value)
-    firsts = index.first_passages.tolist()
+    indexes, alphabet = cloudpickle.loads(shared.value)
+    # Some stretch holds each match together with the characters on both its sides.
+    overlap = max(index.longest_match for index, _ in indexes) + 1
     quoted: dict[tuple, _Quotation] = defaultdict(_Quotation)
-    for codes, positions, doc_ids in _stretches(texts, index.longest_match, alphabet):
-        for passage, start, end, edits in index.search(codes):
-            pattern = bisect_right(firsts, passage) - 1
-            quotation = quoted[doc_ids.item(start), pattern]
-            quotation.add(passage - firsts[pattern], positions.item(start), positions.item(end - 1) + 1, edits)
-        for doc_id, pattern in [key for key in quoted if codes[-1] == GAP or key[0] != doc_ids[-1]]:
-            found = quoted.pop((doc_id, pattern))
+    firsts = [index.first_passages.tolist() for index, _ in indexes]
+    for codes, positions, doc_ids in _stretches(texts, overlap, alphabet):
+        for number, (index, _) in enumerate(indexes):
+            for passage, start, end, edits in index.search(codes):
+                pattern = bisect_right(firsts[number], passage) - 1
+                if index.lengths.item(pattern) >= min_chars or _is_boundary(codes, start) and _is_boundary(codes, end):
+                    span = positions.item(start), positions.item(end - 1) + 1
+                    quoted[doc_ids.item(start), number, pattern].add(passage - firsts[number][pattern], *span, edits)
+        for doc_id, number, pattern in [key for key in quoted if codes[-1] == GAP or key[0] != doc_ids[-1]]:
+            found, (index, item_ids) = quoted.pop((doc_id, number, pattern)), indexes[number]
             share = found.passages.bit_count() / index.n_passages[pattern]
             yield doc_id, item_ids[pattern], share, found.start, found.end, found.edits
+
+
+def _is_boundary(codes: np.ndarray, at: int) -> bool:
+    """Whether a word may end just before ``at``. At the edge of a stretch, the neighbouring stretch decides."""
+    return 0 < at < len(codes) and any(map(_parts_words, codes[at - 1 : at + 1].tolist()))
