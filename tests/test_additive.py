@@ -110,6 +110,29 @@ def test_the_prior_search_keeps_the_lowest_backtest_error(spark, small_data_dir)
     assert_matches_brute_force(tuned.get_group(best[:2]), daily.get_group(best[:2]), best.best_prior_scale)
 
 
+def count_dealt_days(spark, monkeypatch):
+    """A list that receives the number of history entries in every table that is repartitioned from now on."""
+    frame, counts = type(spark.range(0)), []
+    repartition = frame.repartition
+
+    def counted(rows, *arguments):
+        arrays = [name for name, kind in rows.dtypes if kind.startswith("array<struct<ds")]
+        counts.extend(rows.selectExpr(f"sum(size({name}))").first()[0] for name in arrays)
+        return repartition(rows, *arguments)
+
+    monkeypatch.setattr(frame, "repartition", counted)
+    return counts
+
+
+@pytest.mark.parametrize(("period", "n_cutoffs", "copies"), [(90, 3, 1), (20, 13, 2), (3, 82, 8)])
+def test_the_prior_search_shuffles_few_copies_of_a_history(spark, monkeypatch, period, n_cutoffs, copies):
+    histories = additive.series_histories(table(spark, daily_on("a", "b", range(700), wavy), DAILY))
+    dealt = count_dealt_days(spark, monkeypatch)
+    search = additive.search_priors(histories, ObservedDaysBacktest(period=period))
+    assert rows_of(search, "n_cutoffs", "n_points") == [(n_cutoffs, 90 * n_cutoffs)]
+    assert sum(dealt) == 700 * copies
+
+
 def test_two_dates_are_the_least_that_can_be_fitted(spark):
     rows = table(spark, file_of("train", "a", [0.1, 0.1]) * 3, SPLIT_ROWS)
     assert rows_of(regression.fit_pooled_curve(rows), "yhat", "yearly", "weekly") == [(0.1, 0, 0)] * 2
