@@ -8,7 +8,7 @@ from pytest import approx
 
 from tests import brute_force
 from tests.awkward_tables import wavy
-from tests.support import DAILY, SPLIT_ROWS, daily_on, day, file_of, pandas_table, rows_of, table
+from tests.support import DAILY, SPLIT_ROWS, daily_on, day, file_of, pandas_table, rows_of, store, table
 from tillcast.errors import NotEnoughDataError
 from tillcast.models import additive
 from tillcast.operators.backtest import Backtest, ObservedDaysBacktest, plan_backtest
@@ -133,6 +133,13 @@ def test_the_prior_search_shuffles_few_copies_of_a_history(spark, monkeypatch, p
     assert sum(dealt) == 700 * copies
 
 
+def test_a_tuned_forecast_deals_each_history_once(spark, tmp_path, output, monkeypatch):
+    rows = daily_on("a", "b", range(700), wavy) + daily_on("too short to backtest", "b", range(400), wavy)
+    source, dealt = store(spark, rows, DAILY, tmp_path / "daily"), count_dealt_days(spark, monkeypatch)
+    assert regression.forecast_additive(spark, source, output, tune=True).report["series"] == 2
+    assert sum(dealt) == 700
+
+
 def test_two_dates_are_the_least_that_can_be_fitted(spark):
     rows = table(spark, file_of("train", "a", [0.1, 0.1]) * 3, SPLIT_ROWS)
     assert rows_of(regression.fit_pooled_curve(rows), "yhat", "yearly", "weekly") == [(0.1, 0, 0)] * 2
