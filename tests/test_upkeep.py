@@ -144,6 +144,18 @@ def test_one_night_writes_only_what_it_changes(spark, awkward_dir, tmp_path):
         assert target.table.read().count() == (60 if isinstance(target, maintained.FragmentCatalog) else 20)
 
 
+def test_a_larger_delivery_is_combined_in_more_tasks(spark, tmp_path):
+    cores, n_files = spark.sparkContext.defaultParallelism, []
+    for n_series in (20 * cores, 60 * cores):
+        eligible = maintained.EligibleSeries(spark, str(tmp_path / str(n_series)), more_than=2)
+        eligible.rows_per_task = 20 * 5
+        sales = [sale for n in range(n_series) for sale in support.sales_on(str(n), "b", range(5))]
+        eligible.apply(table(spark, sales, SALES), Load("night"))
+        assert rows_of(eligible.table.read()) == sorted((str(n), "b", moment(3, 2), 3, 5) for n in range(n_series))
+        n_files.append(len(eligible.state.read().inputFiles()))
+    assert n_files == [cores, 3 * cores]
+
+
 def test_one_actual_day_adds_one_row_to_the_state_of_the_errors(spark, awkward_dir, output):
     errors = maintained.MonthlyErrors(spark, output)
     issued = table(spark, awkward_tables.issued_forecasts(), support.FORECASTS)

@@ -18,7 +18,7 @@ from tillcast.operators import forecasts, fragments
 from tillcast.operators.daily import ELIGIBLE_AFTER_DAYS, combine_daily, daily_totals, dated_sales, latest_days
 from tillcast.operators.evaluation import errors_by
 from tillcast.operators.fragments import FragmentRule
-from tillcast.session import cached
+from tillcast.session import cached, partition_by_size
 from tillcast.sources.stored_table import Load, StoredTable, by_month
 
 
@@ -76,8 +76,12 @@ class DerivedTable(Maintained):
 
     Under a new ``recipe`` the whole table is published again. A new ``state_recipe`` would need rows that the
     state has let go, and is refused.
+
+    Series are combined in tasks of about ``rows_per_task`` rows, so more data makes more tasks, not larger ones.
     """
 
+    rows_per_task = 200_000
+
     def __init__(self, spark: SparkSession, location: str, recipe: str = "", state_recipe: str = ""):
         super().__init__(spark, location, recipe=recipe)
         self.state = StoredTable(spark, f"{location}/state", recipe=f"{state_recipe}, by delivery")
@@ -88,7 +92,9 @@ class DerivedTable(Maintained):
 
     def add(self, summary: DataFrame, load: Load) -> None:
         """Take in a delivery that has been reduced to rows of state."""
-        self.state.append(self.combine(summary), load, self.combine)
+        if not self.state.has_applied(load):
+            with cached(summary):
+                self.state.append(self._combine_by_series(summary), load, self._combine_by_series)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -100,7 +106,10 @@ class DerivedTable(Maintained):
         if published is not None:
             stale = self.state.read(self.state.changed_since(published)).select(*SERIES)
             state = state.join(stale, list(SERIES), "left_semi")
-        self.table.restate(self.publish(self.combine(state)), stale, latest)
+        self.table.restate(self.publish(self._combine_by_series(state)), stale, latest)
+
+    def _combine_by_series(self, state: DataFrame) -> DataFrame:
+        return self.combine(partition_by_size(state, SERIES, self.rows_per_task))
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:
@@ -151,7 +160,7 @@ class EligibleSeries(DerivedTable):
         return days.selectExpr(*SERIES, "ds AS start_ds", "ds AS end_ds", "known_at")
 
     def combine(self, state: DataFrame) -> DataFrame:
-        spans = state.repartition(*SERIES).groupBy(*SERIES, "start_ds", "end_ds")
+        spans = state.groupBy(*SERIES, "start_ds", "end_ds")
         arrival = F.rank().over(Window.partitionBy(*SERIES).orderBy(F.asc_nulls_last("known_at")))
         is_early = F.isnotnull("known_at") & (arrival <= self.more_than + 1)
         ranked = spans.agg(F.min("known_at").alias("known_at")).withColumn("is_early", is_early)
