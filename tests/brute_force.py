@@ -40,7 +40,8 @@ def coordinate_descent(gram: np.ndarray, target: np.ndarray, alpha: float, start
 
 class Lasso:
     def __init__(self, x: np.ndarray, y: np.ndarray, scale: np.ndarray | None = None):
-        self.mean, self.level = x.mean(axis=0), y.mean()
+        # The mean of equal values can round, which would leave only rounding noise to fit.
+        self.mean, self.level = x.mean(axis=0), y.mean() if np.ptp(y) > 0 else y[0]
         self.scale = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0), 1) if scale is None else scale
         z = (x - self.mean) / self.scale
         self.gram, self.target = z.T @ z / len(y), z.T @ (y - self.level) / len(y)
