@@ -20,7 +20,7 @@ from tillcast.operators.fragments import FragmentRule
 from tillcast.plans import incremental, maintained
 from tillcast.plans.feature_table import FeatureTable
 from tillcast.queries import upkeep_sql
-from tillcast.sources import filesystem
+from tillcast.sources import filesystem, tables
 from tillcast.sources.stored_table import Load, StoredTable, by_month
 from tillcast.sources.tables import read_table, table_location
 from tillcast.sources.versions import version_folder, version_numbers
@@ -208,6 +208,36 @@ def test_a_late_day_that_closes_a_gap_removes_the_later_fragment(spark, tmp_path
     assert rows_of(changes, "action", "old_total", "new_total") == [("changed", 100, 201), ("removed", 100, None)]
 
 
+def test_a_refresh_reads_new_sales_once_for_the_ledger_and_once_for_both_tables(spark, tmp_path, output, monkeypatch):
+    n_read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: n_read.add(1) or True, "boolean")
+    monkeypatch.setattr(tables, "read_table", lambda *arguments: read_table(*arguments).where(counted("family")))
+    for number, days in enumerate((range(100), range(100, 110))):
+        folder = store(spark, support.sales_on("a", "b", days), SALES, tmp_path / "sales" / f"night={number}")
+        for file in Path(folder).iterdir():
+            os.utime(file, (1.7e9 + number, 1.7e9 + number))
+
+    for until, expected in ((moment(101), 110 + 100), (None, 10 + 10), (None, 0)):
+        n_read.value = 0
+        result = incremental.refresh_fragments(spark, str(tmp_path / "sales"), output, until)
+        assert n_read.value == expected
+    assert rows_of(result.table, "action", "new_total") == [("same", 110)]
+
+
+def test_a_refresh_takes_odd_sales_and_enters_no_load_while_none_is_due(spark, tmp_path, output):
+    def refresh(until=None) -> tuple[int, list[tuple]]:
+        result = incremental.refresh_fragments(spark, source, output, until)
+        return result.report["loads"], rows_of(result.table, "action", "new_total")
+
+    source = store(spark, [], SALES, tmp_path / "sales")
+    assert refresh() == (1, [])
+    odd = [(None, "b", moment(0), 5, moment(1)), ("a", "b", None, 5, moment(1)), ("a", "b", moment(0), None, moment(1))]
+    store(spark, support.sales_on("a", "b", range(101)) * 2 + odd, SALES, source)
+    assert refresh(until=moment(0)) == (1, [])
+    store(spark, [("a", "b", moment(0), 7, None)], SALES, source)
+    assert refresh() == (2, [("added", 209)])
+
+
 def test_upserted_features_equal_a_rebuild(spark, awkward_dir, tmp_path, output):
     pieced, sales = FeatureTable(spark, output), awkward_tables.till_lines()
     first, *few = in_pieces(sales, 60)

@@ -88,13 +88,13 @@ class DerivedTable(Maintained):
         self.state.require_same_recipe()
 
     def apply(self, rows: DataFrame, load: Load) -> None:
-        self.add(self.summarize(rows), load)
+        with cached(self.summarize(rows)) as summary:
+            self.add(summary, load)
 
     def add(self, summary: DataFrame, load: Load) -> None:
-        """Take in a delivery that has been reduced to rows of state."""
+        """Take in a delivery that has been reduced to rows of state. They are read twice, so pass cached rows."""
         if not self.state.has_applied(load):
-            with cached(summary):
-                self.state.append(self._combine_by_series(summary), load, self._combine_by_series)
+            self.state.append(self._combine_by_series(summary), load, self._combine_by_series)
         self.catch_up()
 
     def catch_up(self) -> None:

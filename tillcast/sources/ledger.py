@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillcast.errors import InvalidInputError, MissingInputError
+from tillcast.session import cached
 from tillcast.sources import csv_folders, filesystem, tables
 from tillcast.sources.stored_table import Load, StoredTable
 from tillcast.sources.versions import current_path
@@ -95,13 +96,13 @@ class Arrivals(_Ledger):
             yield rows.select(*self.rows.columns), load
 
     def _rows_of(self, files: DataFrame) -> DataFrame:
-        """The rows of some files, joined to them. Files older than all of these are not opened.
+        """The rows of some files, joined to them. Files older or newer than all of these are not opened.
 
         Unless the files are very many they are broadcast, so that no raw row is shuffled.
         """
-        oldest, n_files = files.agg(F.min("modified"), F.count("*")).first()
-        recent = self._stamped(self.rows.where(_file_identity()[1] >= F.lit(oldest)))
-        return recent.join((F.broadcast(files) if n_files <= _BROADCAST_FILES else files).drop("modified"), "file")
+        oldest, newest, n_files = files.agg(F.min("modified"), F.max("modified"), F.count("*")).first()
+        rows = self._stamped(self.rows.where(_file_identity()[1].between(F.lit(oldest), F.lit(newest))))
+        return rows.join((F.broadcast(files) if n_files <= _BROADCAST_FILES else files).drop("modified"), "file")
 
     def _stamped(self, rows: DataFrame) -> DataFrame:
         stamp = F.coalesce(F.col(self.name).cast("timestamp_ntz"), _time(_UNSTAMPED))
@@ -115,7 +116,10 @@ class Arrivals(_Ledger):
         progress = entries.groupBy("file").agg(F.max("last").alias("taken"), F.bool_or("ends_file").alias("is_done"))
         unfinished = self.files.join(progress, "file", "left").where(~F.col("is_done").eqNullSafe(True))
         rows = self._rows_of(unfinished).where(F.isnull("taken") | (F.col("stamp") > F.col("taken")))
-        replaced = entries.join(self.files, "file", "left_anti").join(rows, "witness", "left_semi")
+        gone = entries.join(self.files, "file", "left_anti")
+        if gone.isEmpty():
+            return rows.withColumn("is_new", F.lit(True))
+        replaced = gone.join(rows, "witness", "left_semi")
         n_taken, last = replaced.agg(F.sum("n_rows"), F.max("last")).first()
         if n_taken and rows.where(F.col("stamp") <= _time(last)).count() != n_taken:
             raise InvalidInputError(
@@ -126,20 +130,27 @@ class Arrivals(_Ledger):
     def _enter(self, rows: DataFrame, until: datetime | None, n_loads: int) -> None:
         stamp = F.col("stamp")
         is_due = F.col("is_new") & (stamp < _time(until) if until else F.lit(True))
-        first, last = rows.where(is_due).agg(F.min(stamp), F.max(stamp)).first()
-        if first is None and self.entries.exists():
-            return
-        first, last = first or _UNSTAMPED, last or _UNSTAMPED
-        starts = (first + (last + _TICK - first) * number // n_loads for number in range(n_loads))
-        load_no = F.when(is_due, self.n_loads() + sum((stamp >= _time(start)).cast("int") for start in starts))
+        cuts = _cuts(rows.where(is_due), n_loads)
+        load_no = F.when(is_due, self.n_loads() + 1 + sum((stamp >= _time(cut)).cast("int") for cut in cuts))
         spans = rows.groupBy("file", "modified", load_no.when(~F.col("is_new"), 0).alias("load_no")).agg(
             F.min(stamp).alias("first"),
             F.max(stamp).alias("last"),
             F.count("*").alias("n_rows"),
             F.min(F.when(F.col("is_new"), F.col("witness"))).alias("witness"),
         )
-        entries = spans.withColumn("ends_file", F.col("last") == F.max("last").over(Window.partitionBy("file")))
-        self.entries.append(entries.where(F.isnotnull("load_no")), Load(self.name, self.n_loads() + n_loads))
+        with cached(spans):
+            if self.entries.exists() and spans.where(F.col("load_no") > 0).isEmpty():
+                return
+            entries = spans.withColumn("ends_file", F.col("last") == F.max("last").over(Window.partitionBy("file")))
+            self.entries.append(entries.where(F.isnotnull("load_no")), Load(self.name, self.n_loads() + n_loads))
+
+
+def _cuts(rows: DataFrame, n_loads: int) -> list[datetime]:
+    """The times that divide the stamps of ``rows`` into equally long spans. For one span no row is read."""
+    if n_loads == 1:
+        return []
+    first, last = (stamp or _UNSTAMPED for stamp in rows.agg(F.min("stamp"), F.max("stamp")).first())
+    return [first + (last + _TICK - first) * number // n_loads for number in range(1, n_loads)]
 
 
 def _file_identity() -> list[Column]:
