@@ -12,10 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests import awkward_tables, support
-from tests.support import DAILY, SALES, assert_matches_sql, daily_on, moment, rows_of, store, table
+from tests.support import DAILY, SALES, assert_matches_sql, daily_on, day, moment, rows_of, setting, store, table
 from tillcast.errors import InvalidInputError, MissingInputError
 from tillcast.models.linear import LinearModel
 from tillcast.operators.daily import combine_daily
+from tillcast.operators.features import FeatureSet
 from tillcast.operators.fragments import FragmentRule
 from tillcast.plans import incremental, maintained
 from tillcast.plans.feature_table import FeatureTable
@@ -56,6 +57,36 @@ def run_with_a_crash(job, monkeypatch, after_commits: int):
     return job()
 
 
+@pytest.fixture
+def plans_written_by(spark, monkeypatch, capsys):
+    """Run a job as if no table were small enough to broadcast, and give the plan of everything that it writes."""
+
+    def run(job) -> list[str]:
+        kind = type(spark.range(0))
+        with (
+            monkeypatch.context() as patch,
+            setting(spark, "spark.sql.adaptive.enabled", "false"),
+            setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        ):
+            writer_of = kind.write.fget
+            patch.setattr(kind, "write", property(lambda rows: rows.explain() or writer_of(rows)))
+            job()
+        return capsys.readouterr().out.split("== Physical Plan ==")[1:]
+
+    return run
+
+
+def test_an_upsert_keeps_null_keys_repeated_rows_and_other_months(spark, output):
+    stored, key = StoredTable(spark, output, by_month()), ["family", "branch", "ds"]
+    kept = daily_on(None, "b", [0]) + daily_on("a", "b", [1, 1, 40])
+    changes = daily_on(None, "b", [0], lambda _: 2) + daily_on("a", "b", [0, 0, 2, 70], lambda _: 2)
+    stored.replace(table(spark, kept + daily_on("a", "b", [0, 0]), DAILY))
+    for rows in (changes, []):
+        stored.upsert(table(spark, rows, DAILY), key)
+        assert rows_of(stored.read()) == rows_of(table(spark, kept + changes, DAILY))
+    assert sorted(stored.changed_since(1)) == [202401, 202403]
+
+
 def test_a_merge_rewrites_only_the_months_it_touches(spark, output):
     stored = StoredTable(spark, output, by_month())
     stored.replace(table(spark, daily_on("a", "b", range(91)), DAILY))
@@ -252,6 +283,32 @@ def test_upserted_features_equal_a_rebuild(spark, awkward_dir, tmp_path, output)
     assert rows_of(pieced.table.read()) == rows_of(read_table(spark, rebuilt))
 
 
+def test_late_sales_shuffle_the_stored_features_once_to_compare_and_once_to_upsert(spark, output, plans_written_by):
+    features = FeatureTable(spark, output)
+    features.apply(table(spark, support.sales_on("a", "b", range(60)), SALES), Load("on time"))
+    late = table(spark, support.sales_on("a", "b", [30]), SALES)
+    comparing, upserting = plans_written_by(lambda: features.apply(late, Load("late")))
+    # The second shuffle of the comparison sums the late sales.
+    assert [plan.count("- Exchange ") for plan in (comparing, upserting)] == [2, 1]
+
+
+def test_odd_late_sales_change_exactly_the_days_within_reach(spark, output):
+    features = FeatureTable(spark, output, FeatureSet(lags=(3,), means=()))
+    on_time = support.sales_on("a", "b", [*range(25, 40), *range(41, 50)]) + support.sales_on("other", "b", range(50))
+    features.apply(table(spark, on_time, SALES), Load("on time"))
+    odd = [(None, "b", moment(31), 5, moment(60)), ("a", "b", None, 5, moment(60)), ("a", "b", moment(40), None, None)]
+    changes = features.apply(table(spark, support.sales_on("a", "b", [31]) * 2 + odd, SALES), Load("late"))
+    assert rows_of(changes, "ds", "action", "y", "lag_3") == [
+        (day(31), "updated", 3, 1),
+        (day(34), "updated", 1, 3),
+        (day(40), "inserted", 0, 1),
+        (day(41), "updated", 1, 1),
+        (day(42), "updated", 1, 1),
+    ]
+    assert features.apply(table(spark, [], SALES), Load("none")).count() == 0
+    assert features.table.read().count() == 75
+
+
 def test_upserting_forecasts_again_changes_nothing(spark, awkward_dir, output):
     source = table_location(awkward_dir, "issued_forecasts")
     incremental.upsert_forecasts(spark, source, output, n_loads=4)

@@ -54,15 +54,17 @@ class FeatureTable:
         """Recompute only the neighbourhood of the days in ``added``.
 
         A changed day affects the ``lookback`` days after it, and those depend on nothing earlier than the
-        ``lookback`` days before it. Only the months of the touched series that hold such days are read.
+        ``lookback`` days before it. Only the months that hold such days are read. Stored and added days are
+        stacked rather than joined, so that matching them shares one shuffle by series with all the windows.
         """
         reach = self.features.lookback
         first, last = (F.trunc(F.date_add("ds", days), "month") for days in (-reach, reach))
-        months = added.select(*SERIES, F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("ds"))
-        stored = self.table.read(self.table.partitions_of(months)).withColumn("month", F.trunc("ds", "month"))
-        nearby = stored.join(months.withColumnRenamed("ds", "month").distinct(), [*SERIES, "month"], "left_semi")
+        months = added.select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("ds"))
+        stored = self.table.read(self.table.partitions_of(months)).select(*_KEY, F.struct(*self.values).alias("old"))
+        stacked = stored.unionByName(added, allowMissingColumns=True).repartition(*SERIES)
+        matched = stacked.groupBy(*_KEY).agg(F.max("old").alias("old"), F.max("added").alias("added"))
 
-        days = nearby.select(*_KEY, F.struct(*self.values).alias("old")).join(added, list(_KEY), "full")
+        days = _near_added(matched, reach)
         y = (F.coalesce("old.y", F.lit(0)) + F.coalesce("added", F.lit(0))).cast(MONEY)
         last_touched = F.max(F.when(F.isnotnull("added"), F.col("ds"))).over(in_day_order(FRAGMENT))
         fresh = self._with_features(days.withColumn("y", y)).withColumn("last_touched", last_touched)
@@ -71,3 +73,11 @@ class FeatureTable:
         difference = F.greatest(*(F.abs(F.col(name) - F.col(f"old.{name}")) for name in self.values))
         changed = fresh.where((F.datediff("ds", "last_touched") <= reach) & (is_new | (difference >= _TOLERANCE)))
         return self._labelled(changed, F.when(is_new, "inserted").otherwise("updated"))
+
+
+def _near_added(days: DataFrame, reach: int) -> DataFrame:
+    """The rows that lie at most ``reach`` days before or after a day of their series with an ``added`` amount."""
+    marked = days.withColumn("added_ds", F.when(F.isnotnull("added"), F.col("ds")))
+    since = F.datediff("ds", F.max("added_ds").over(in_day_order()))
+    until = F.datediff(F.expr("lead(added_ds) IGNORE NULLS").over(in_day_order()), "ds")
+    return marked.withColumn("distance", F.least(since, until)).where(F.col("distance") <= reach).select(days.columns)
