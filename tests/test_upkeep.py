@@ -197,6 +197,36 @@ def test_one_actual_day_adds_one_row_to_the_state_of_the_errors(spark, awkward_d
     assert_matches_sql(errors.table.read(), awkward_dir, upkeep_sql.STREAM_FORECAST_ERRORS)
 
 
+def test_a_first_delivery_is_grouped_and_cached_once(spark, output, plans_written_by):
+    errors = maintained.MonthlyErrors(spark, output)
+    issued = table(spark, [(1, "m", "a", "b", day(0), [3.0], moment(1))], support.FORECASTS)
+    delivery = errors.delivery(issued, table(spark, daily_on("a", "b", [1]), DAILY))
+    _, storing = plans_written_by(lambda: errors.apply(delivery, Load("night")))
+    # Spark plans one aggregation as a partial and a final step.
+    assert (storing.count("HashAggregate"), storing.count("InMemoryRelation")) == (2, 1)
+
+
+def test_odd_forecasts_and_actuals_pair_alike_in_first_and_later_deliveries(spark, output):
+    def forecast(number: int, family: str | None, *yhat: float | None) -> tuple:
+        return number, "m", family, "b", day(0), list(yhat), moment(1)
+
+    errors = maintained.MonthlyErrors(spark, output)
+    issued = [forecast(1, "a", 4.0, None, 4.0), forecast(2, None, 4.0), forecast(3, "a")] * 2
+    actuals = daily_on("a", "b", [1, 1, 2]) + daily_on("a", "b", [1], lambda _: 3) + daily_on(None, "b", [1])
+    for number, (forecasts, days, expected) in enumerate(
+        [
+            (issued, actuals, (2, 2.0)),
+            ([], [], (2, 2.0)),
+            (issued, actuals + daily_on("a", "b", [3, 3], lambda _: 9), (3, 3.0)),
+            ([forecast(4, "a", None, 8.0)] * 2, [], (4, 4.0)),
+        ]
+    ):
+        delivery = errors.delivery(table(spark, forecasts, support.FORECASTS), table(spark, days, DAILY))
+        errors.apply(delivery, Load("night", number))
+        assert rows_of(errors.table.read(), "n_pairs", "mae") == [expected]
+    assert errors.state.read().count() == 7
+
+
 def test_many_deliveries_are_united_into_few_partitions(spark, awkward_dir, output):
     eligible = maintained.EligibleSeries(spark, output)
     first, *few = in_pieces(awkward_tables.till_lines(), 40)

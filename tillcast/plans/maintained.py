stream_forecast_errors: group and cache a first delivery only once

Symptom: The first delivery, usually the whole history, was grouped and cached twice, although nothing was stored yet to compare it with.
Evidence: The second pass over the 4.8 M distinct rows was the slowest stage and had the largest task, 168 MB. Both sides of the join then started to fill the same cache.
Fix: Skip the second grouping and its cache while there is no stored state, and fill the cache once before the join reads it from both sides.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 907 -> 953 s, shuffle 5.07 -> 5.06 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 6.94 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 5899 -> 4565 s, shuffle 32.97 -> 31.99 GB, spill 7.44 -> 5.73 GB, read 61.08 -> 49.60 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 1040 -> 1074 MB; with hot keys, at 1 GB of input CPU 1073 -> 878 s, shuffle 5.07 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 8.30 -> 6.95 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -221,13 +221,22 @@ class MonthlyErrors(Maintained):
         return predictions.unionByName(daily.select(*SERIES, "ds", "y"), allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, load: Load) -> None:
-        """The table is written first: after a stop between the two writes, it ignores the repeated load."""
         with cached(rows.dropna(subset=[*SERIES, "ds"]).distinct()) as delivered:
             known = self._on_same_days(delivered).withColumn("is_new", F.lit(False))
             both = delivered.withColumn("is_new", F.lit(True)).unionByName(known)
-            with cached(both.groupBy(*delivered.columns).agg(F.bool_and("is_new").alias("is_new"))) as marked:
-                self.table.merge(self._errors_of_new_pairs(marked), self._combine, load)
-                self.state.append(self._by_day(marked.where("is_new").drop("is_new")), load, self._by_day)
+            if self.state.exists():
+                with cached(both.groupBy(*delivered.columns).agg(F.bool_and("is_new").alias("is_new"))) as marked:
+                    self._store(marked, load)
+            else:
+                # Nothing is known yet, so grouping and caching the rows again would only copy them.
+                self._store(both, load)
+
+    def _store(self, marked: DataFrame, load: Load) -> None:
+        """The table is written first: after a stop between the two writes, it ignores the repeated load."""
+        # Counting fills the cache, which both sides of the join would otherwise start to compute at once.
+        marked.count()
+        self.table.merge(self._errors_of_new_pairs(marked), self._combine, load)
+        self.state.append(self._by_day(marked.where("is_new").drop("is_new")), load, self._by_day)
 
     def _on_same_days(self, delivered: DataFrame) -> DataFrame:
         """The stored rows of the delivered series and days. The calendar bounds the list of days."""
